@@ -17,11 +17,14 @@ SELECT
   (price IS NOT NULL AND NOT price_ok) AS bad_price,
   (NOT disc_missing AND NOT disc_ok) AS bad_discount,
   (date IS NOT NULL AND sale_date IS NULL) AS bad_date
+  -- raw columns
 FROM (
   SELECT *,
     COALESCE(cents IS NOT NULL AND abs(cents) < 100000000, FALSE) AS price_ok
   FROM (
     SELECT s.*,
+      s.gasoline_consumption AS raw_consumption, s.price AS raw_price, s.discount AS raw_discount,
+      s.date AS raw_date, s.person_name AS raw_person_name, s.auto AS raw_auto, s.phone AS raw_phone,
       trim(split_part(auto, ' ', 1), ' ') AS brand_name,
       (gasoline_consumption IS NULL OR lower(trim(gasoline_consumption, ' ')) IN ('', 'null')) AS cons_missing,
       COALESCE(regexp_full_match(trim(gasoline_consumption, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')

@@ -12,11 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.operators import audits as A
+from motorlake.operators import diagnostics as D
 from motorlake.operators import normalize as N
 from motorlake.operators import reports as R
+from motorlake.operators import merges as M
 from motorlake.operators.denormalize import denormalize_sale_facts
 from motorlake.operators.parse import parse_staging
-from motorlake.sources.tables import read_published, read_staging, staging_path
+from motorlake.plans import load as L
+from motorlake.session import new_run_id, scratch_path
+from motorlake.sources.ingest import accepted_rows
+from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_staging, staging_path
+from motorlake.sources.warehouse import Warehouse
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +172,116 @@ def list_price_range_by_origin_from_staging_job(spark: SparkSession, data_dir: s
 
 def count_customers_by_prefix_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.count_customers_by_prefix(_natural(spark, data_dir).customers)
+
+
+# ------------------------------------------------------------------ audits of published tables
+def _published(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t: read_published(spark, data_dir, t) for t in PUBLISHED_FILES}
+
+
+def audit_primary_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = A.primary_key_violations(read_staging_job(spark, data_dir), "staging_sales", "id")
+    return A.audit_primary_keys(_published(spark, data_dir), PUBLISHED_FILES, extra=[staging])
+
+
+def audit_unique_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_unique_keys(_published(spark, data_dir), PUBLISHED_FILES)
+
+
+def audit_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_not_null(_published(spark, data_dir), PUBLISHED_FILES)
+
+
+def audit_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_foreign_keys(_published(spark, data_dir), PUBLISHED_FILES)
+
+
+def audit_lengths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_lengths(_published(spark, data_dir), PUBLISHED_FILES)
+
+
+def audit_check_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_check_rules(_published(spark, data_dir), PUBLISHED_FILES)
+
+
+def audit_check_rules_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_check_rules(_published(spark, data_dir), PUBLISHED_FILES, require_origin_rule=True)
+
+
+def audit_published_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_summary(_published(spark, data_dir))
+
+
+# ------------------------------------------------------------------ staging diagnostics
+def audit_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.audit_casts(read_staging_job(spark, data_dir))
+
+
+def dropped_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.dropped_sales_report(read_staging(spark, staging_path(data_dir), with_position=True))
+
+
+def collapsed_purchases_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.collapsed_purchases_report(_parsed(spark, data_dir))
+
+
+def staging_key_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.staging_key_conflicts(_parsed(spark, data_dir))
+
+
+def staging_completeness_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.staging_completeness_profile(read_staging_job(spark, data_dir))
+
+
+def quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.quarantine_staging_rows(read_staging_job(spark, data_dir))
+
+
+# ------------------------------------------------------------------ loads and merges
+def _scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A fresh warehouse folder under the shared checkpoint folder, for runs that only
+    demonstrate a load (production callers pass their own warehouse root)."""
+    return Warehouse(spark, scratch_path(spark, purpose, new_run_id()))
+
+
+def audit_staging_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_staging_job(spark, data_dir)
+    built = N.build_all(parse_staging(raw))
+    return L.staging_load_audit(raw, built)
+
+
+def _load_job(spark: SparkSession, data_dir: str, require_origin: bool) -> DataFrame:
+    raw = read_staging_job(spark, data_dir)
+    outcome = L.load_car_shop(raw, _scratch_warehouse(spark, "load_car_shop"), require_origin,
+                              raise_on_violation=False)
+    return outcome.audit.where(F.col("violations") > 0)
+
+
+def load_car_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violated rules of a full-refresh load (nothing is published when there are any)."""
+    return _load_job(spark, data_dir, require_origin=False)
+
+
+def load_car_shop_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load_job(spark, data_dir, require_origin=True)
+
+
+def run_car_shop_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_staging_job(spark, data_dir)
+    return L.run_car_shop_script(raw, _scratch_warehouse(spark, "car_shop_script"))
+
+
+def upsert_customers_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.upsert_customers(read_published(spark, data_dir, "customers"), _parsed(spark, data_dir))
+
+
+def merge_sales_into_published_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = _parsed(spark, data_dir)
+    sales, brands, models, colors, customers = _pub(spark, data_dir, "sales", "brands", "models", "colors", "customers")
+    merged_customers = M.upsert_customers(customers, parsed)
+    out = M.merge_sales(parsed, sales, brands, models, colors, merged_customers)
+    return out.select("sale_id", "model_id", "color_id", "phone", "price", "discount", "sale_date")
+
+
+def ingest_staging_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted_rows(read_staging_job(spark, data_dir))

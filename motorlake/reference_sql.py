@@ -2,7 +2,8 @@
 
 Each ``.sql`` file beside the operators computes one job's result from the raw tables,
 registered as views under their own names (``staging_sales``, ``brand_dim``, ...). Files
-that start from parsed staging rows use ``{parsed_staging}`` as that relation, and files
+that start from parsed staging rows use ``{parsed_staging}`` as that relation (or
+``{parsed_staging_raw}``, which also keeps the raw text as ``raw_*`` columns), and files
 over the tables built from the feed open with ``WITH {built_tables}`` (or
 ``{built_tables_v1}`` for the first script version), which defines ``brands``,
 ``models``, ``colors``, ``customers`` and ``sales`` with ids in natural-key order.
@@ -14,6 +15,9 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
+# Raw staging text kept next to the parsed fields by ``{parsed_staging_raw}``.
+RAW_COLUMNS = ["raw_consumption", "raw_price", "raw_discount", "raw_date", "raw_person_name", "raw_auto", "raw_phone"]
+
 
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
@@ -26,7 +30,10 @@ def reference_sql(name: str) -> str:
         placeholder = "{" + part + "}"
         if placeholder in text:
             text = text.replace(placeholder, (SQL_DIR / f"_{part}.part").read_text())
+    parsed = (SQL_DIR / "parsed_staging.sql").read_text()
+    if "{parsed_staging_raw}" in text:
+        with_raw = parsed.replace("  -- raw columns\n", ",\n  " + ", ".join(RAW_COLUMNS) + "\n")
+        text = text.replace("{parsed_staging_raw}", f"({with_raw})")
     if "{parsed_staging}" in text:
-        parsed = (SQL_DIR / "parsed_staging.sql").read_text()
         text = text.replace("{parsed_staging}", f"({parsed})")
     return text
