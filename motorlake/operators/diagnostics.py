@@ -207,6 +207,22 @@ def row_reasons(as_of: dt.date = DEFAULT_AS_OF) -> Column:
     ))
 
 
+def rows_with_reasons(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every raw row (original columns) with the row-level rules it breaks, as an array.
+
+    Rules that need other rows (``repeated_id``) are not included.
+    """
+    raw_cols = [f.name for f in STAGING_SCHEMA.fields]
+    marked = raw.select(*raw_cols, F.col("person_name").isNotNull().alias("_person_present"),
+                        *[F.col(c).alias(f"_raw_{c}") for c in raw_cols])
+    parsed = parse_staging(marked, keep=["_person_present"] + [f"_raw_{c}" for c in raw_cols])
+    return parsed.select(*[F.col(f"_raw_{c}").alias(c) for c in raw_cols], row_reasons(as_of).alias("reasons"))
+
+
+def add_reason(reasons: Column, flag: Column, name: str) -> Column:
+    return F.when(F.coalesce(flag, F.lit(False)), F.array_append(reasons, F.lit(name))).otherwise(reasons)
+
+
 def quarantine_reasons(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every raw row with the array of reasons it is set aside for (possibly empty).
 
@@ -214,16 +230,10 @@ def quarantine_reasons(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     joined back (adaptive execution splits a hot id's partition if one exists).
     """
     raw_cols = [f.name for f in STAGING_SCHEMA.fields]
-    marked = raw.select(*raw_cols, F.col("person_name").isNotNull().alias("_person_present"),
-                        *[F.col(c).alias(f"_raw_{c}") for c in raw_cols])
-    parsed = parse_staging(marked, keep=["_person_present"] + [f"_raw_{c}" for c in raw_cols])
-    with_reasons = parsed.select(*[F.col(f"_raw_{c}").alias(c) for c in raw_cols],
-                                 row_reasons(as_of).alias("reasons"))
     repeated = (raw.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
                 .select("id", F.lit(True).alias("_repeated")))
-    joined = with_reasons.join(repeated, "id", "left")
-    reasons = F.when(F.col("_repeated"), F.array_append(F.col("reasons"), F.lit("repeated_id"))).otherwise(F.col("reasons"))
-    return joined.select(*raw_cols, reasons.alias("reasons"))
+    joined = rows_with_reasons(raw, as_of).join(repeated, "id", "left")
+    return joined.select(*raw_cols, add_reason(F.col("reasons"), F.col("_repeated"), "repeated_id").alias("reasons"))
 
 
 def quarantine_staging_rows(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -20,9 +20,11 @@ from motorlake.operators import merges as M
 from motorlake.operators.denormalize import denormalize_sale_facts
 from motorlake.operators.parse import parse_staging
 from motorlake.plans import load as L
+from motorlake.streaming import jobs as SJ
+from motorlake.streaming.state import run_to_end, staging_stream
 from motorlake.session import new_run_id, scratch_path
 from motorlake.sources.ingest import accepted_rows
-from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_staging, staging_path
+from motorlake.sources.tables import PUBLISHED_FILES, STAGING_FILE, read_published, read_staging, staging_path
 from motorlake.sources.warehouse import Warehouse
 
 
@@ -285,3 +287,41 @@ def merge_sales_into_published_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def ingest_staging_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(read_staging_job(spark, data_dir))
+
+
+# ------------------------------------------------------------------ streaming
+def _stream(spark: SparkSession, data_dir: str, name: str, handler_factory, result_fn) -> DataFrame:
+    """Stream the feed through a job until it is consumed, then return the job's result.
+
+    The state and the stream checkpoint live in a fresh folder under the shared
+    checkpoint folder, so each call is a complete run from an empty state.
+    """
+    root = scratch_path(spark, "streams", name, new_run_id())
+    stream = staging_stream(spark, data_dir, file_glob=f"{STAGING_FILE}.parquet")
+    run_to_end(stream, handler_factory(spark, f"{root}/state"), f"{root}/checkpoint")
+    return result_fn(spark, f"{root}/state")
+
+
+def stream_audit_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "audit_casts", SJ.audit_casts_handler, SJ.audit_casts_result)
+
+
+def stream_quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "quarantine", SJ.quarantine_handler, SJ.quarantine_result)
+
+
+def stream_new_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "new_customers", SJ.new_customers_handler, SJ.new_customers_result)
+
+
+def stream_avg_price_by_brand_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "avg_brand_year", SJ.avg_price_by_brand_year_handler,
+                   SJ.avg_price_by_brand_year_result)
+
+
+def stream_avg_price_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "avg_month", SJ.avg_price_by_month_handler, SJ.avg_price_by_month_result)
+
+
+def stream_load_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir, "load", SJ.load_handler, SJ.load_result)

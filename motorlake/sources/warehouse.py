@@ -45,7 +45,7 @@ class Warehouse:
     def manifest(self, version: int | None = None) -> dict:
         versions = self.versions()
         if not versions:
-            return {"version": 0, "tables": {}}
+            return {"version": 0, "tables": {}, "meta": {}}
         v = versions[-1] if version is None else version
         stream = self._fs.open(self._Path(f"{self._manifest_dir()}/{v:010d}.json"))
         try:
@@ -54,10 +54,11 @@ class Warehouse:
             stream.close()
         return json.loads(text)
 
-    def _commit(self, base: dict, tables: dict[str, list[str]]) -> int:
+    def _commit(self, base: dict, tables: dict[str, list[str]], meta: dict | None = None) -> int:
         version = base["version"] + 1
         path = self._Path(f"{self._manifest_dir()}/{version:010d}.json")
-        body = json.dumps({"version": version, "tables": tables}, sort_keys=True).encode("utf-8")
+        merged_meta = {**base.get("meta", {}), **(meta or {})}
+        body = json.dumps({"version": version, "tables": tables, "meta": merged_meta}, sort_keys=True).encode("utf-8")
         try:
             out = self._fs.create(path, False)
         except Exception as exc:  # the file exists: someone else committed this version
@@ -72,8 +73,8 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self.manifest()["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        parts = self.manifest()["tables"].get(table)
+    def read(self, table: str, manifest: dict | None = None) -> DataFrame:
+        parts = (manifest or self.manifest())["tables"].get(table)
         if not parts:
             raise KeyError(f"table {table!r} is not published under {self.root}")
         schema = WAREHOUSE_SCHEMAS.get(table)
@@ -81,11 +82,29 @@ class Warehouse:
         return reader.parquet(*[f"{self.root}/{p}" for p in parts])
 
     # ----------------------------------------------------------------- writes
-    def _write(self, table: str, df: DataFrame) -> str:
+    def write_folder(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` to a fresh folder (invisible until committed); return its relative path."""
         rel = f"data/{table}/{new_run_id()}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
         return rel
 
+    def read_folder(self, rel: str, schema=None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.root}/{rel}")
+
+    def commit_folders(self, base: dict, append: dict[str, list[str]] | None = None,
+                       replace: dict[str, list[str]] | None = None, meta: dict | None = None) -> int:
+        """Commit folders written with ``write_folder`` on top of manifest ``base``."""
+        tables = dict(base["tables"])
+        for name, rels in (replace or {}).items():
+            tables[name] = list(rels)
+        for name, rels in (append or {}).items():
+            tables[name] = list(tables.get(name, [])) + list(rels)
+        return self._commit(base, tables, meta)
+
+    def _write(self, table: str, df: DataFrame) -> str:
+        return self.write_folder(table, df)
+
     def publish(self, tables: dict[str, DataFrame]) -> int:
         """Replace the given tables together (full refresh); one commit for all."""
         base = self.manifest()
@@ -93,12 +112,17 @@ class Warehouse:
         return self._commit(base, {**base["tables"], **written})
 
     def change(self, replace: dict[str, DataFrame] | None = None,
-               append: dict[str, DataFrame] | None = None) -> int:
-        """Replace some tables and append rows to others, in one commit."""
-        base = self.manifest()
+               append: dict[str, DataFrame] | None = None, meta: dict | None = None,
+               base: dict | None = None) -> int:
+        """Replace some tables and append rows to others, in one commit.
+
+        ``base`` is the manifest the change was computed from (default: the latest);
+        committing fails if another writer committed on top of it meanwhile.
+        """
+        base = base or self.manifest()
         tables = dict(base["tables"])
         for name, df in (replace or {}).items():
             tables[name] = [self._write(name, df)]
         for name, df in (append or {}).items():
             tables[name] = list(tables.get(name, [])) + [self._write(name, df)]
-        return self._commit(base, tables)
+        return self._commit(base, tables, meta)

@@ -1,0 +1,101 @@
+"""Micro-batch state kept in a manifest-backed store, committed once per batch id."""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from motorlake.schemas import STAGING_SCHEMA
+from motorlake.sources.tables import FEED_POSITION
+from motorlake.sources.warehouse import Warehouse
+
+
+class BatchState:
+    """The state tables of one streaming job and the changes staged by the running batch.
+
+    ``stage`` writes a change to a fresh folder at once and returns it read back from
+    there (short lineage); ``commit`` makes all staged changes visible together with
+    the batch id. Nothing staged is visible before the commit.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+        self.store = Warehouse(spark, root)
+        self.schemas = schemas
+        self.spark = spark
+        self._base: dict | None = None
+        self._append: dict[str, list[str]] = {}
+        self._replace: dict[str, list[str]] = {}
+
+    def last_batch(self) -> int:
+        return int(self.store.manifest().get("meta", {}).get("batch_id", -1))
+
+    def begin(self) -> None:
+        self._base = self.store.manifest()
+        self._append, self._replace = {}, {}
+
+    def table(self, name: str) -> DataFrame:
+        """The committed table as of the start of the batch (empty when absent)."""
+        manifest = self._base or self.store.manifest()
+        parts = manifest["tables"].get(name)
+        if parts:
+            return self.spark.read.schema(self.schemas[name]).parquet(
+                *[f"{self.store.root}/{p}" for p in parts])
+        return self.spark.createDataFrame([], self.schemas[name])
+
+    def stage(self, name: str, df: DataFrame, replace: bool = False) -> DataFrame:
+        rel = self.store.write_folder(name, df.select(*[f.name for f in self.schemas[name].fields]))
+        (self._replace if replace else self._append).setdefault(name, []).append(rel)
+        return self.store.read_folder(rel, self.schemas[name])
+
+    def commit(self, batch_id: int) -> None:
+        self.store.commit_folders(self._base, append=self._append, replace=self._replace,
+                                  meta={"batch_id": batch_id})
+        self._base = None
+
+
+def run_once(state: BatchState, batch_id: int, body: Callable[[], None]) -> None:
+    """Run ``body`` and commit, unless this batch id is already committed (a replay)."""
+    if batch_id <= state.last_batch():
+        return
+    state.begin()
+    body()
+    state.commit(batch_id)
+
+
+def only_new(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key (nulls equal) is not in ``existing``."""
+    ex = existing.select(*[F.col(k).alias(f"_x_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_x_{k}"))
+        cond = term if cond is None else cond & term
+    return df.join(ex, cond, "left_anti")
+
+
+def staging_stream(spark: SparkSession, directory: str, file_glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The staging feed as a stream of Parquet files (declared schema) arriving in ``directory``.
+
+    ``file_glob`` limits the stream to matching file names. Each row also carries
+    ``_feed_pos`` (file path, row index): its place in the feed.
+    """
+    reader = spark.readStream.schema(STAGING_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.parquet(directory)
+    return df.select(*STAGING_SCHEMA.names, F.struct(F.col("_metadata.file_path").alias("file"),
+                                                     F.col("_metadata.row_index").alias("row")).alias(FEED_POSITION))
+
+
+def run_to_end(stream: DataFrame, handler, checkpoint: str):
+    """Process everything available now, in as many micro-batches as the source makes,
+    then stop. Progress is kept in ``checkpoint`` for the next run."""
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
