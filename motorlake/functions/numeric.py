@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 _WIDE = "decimal(38,18)"
 
 
-def cents_from_double_15_digits(value: Column) -> Column:
+def cents_from_double_15_digits(value: Column, max_exponent: int = 7) -> Column:
     """Round a double to cents the way a 15-significant-digit decimal conversion does.
 
     The double is written with 15 significant digits and that decimal is rounded half
-    away from zero to two places. Values of 1e20 or more, NaN and infinities give null.
+    away from zero to two places. Significant digits are applied for magnitudes up to
+    ``10 ** max_exponent``; larger values (never valid money here) are rounded from
+    their shortest text. Values of 1e20 or more, NaN and infinities give null.
     """
     exact = value.try_cast(_WIDE)
     magnitude = F.floor(F.log10(F.abs(value)))
     # Below 0.001 the value rounds to zero cents whatever its significant digits are.
     rounded = F.when(F.abs(value) < F.lit(0.001), exact)
-    for exponent in range(-3, 20):
+    for exponent in range(-3, max_exponent + 1):
         rounded = rounded.when(magnitude == F.lit(exponent), F.round(exact, 14 - exponent))
-    return F.round(rounded, 2)
+    return F.round(rounded.otherwise(exact), 2)
 
 
 def decimal6(value: Column) -> Column:

@@ -59,7 +59,23 @@ def parse_date(text: Column) -> tuple[Column, Column]:
 
 def first_word(text: Column) -> Column:
     """Text before the first space (the whole text when it has none)."""
-    return F.split_part(text, F.lit(" "), F.lit(1))
+    return F.substring_index(text, " ", 1)
+
+
+def first_field(text: Column, delimiter: str) -> Column:
+    """Text before the first ``delimiter`` (the whole text when it has none)."""
+    return F.substring_index(text, delimiter, 1)
+
+
+def second_field(text: Column, delimiter: str) -> Column:
+    """Text between the first and second ``delimiter``; '' when there is no delimiter.
+
+    Unlike splitting the whole text into an array, this scans only up to the second
+    delimiter, which matters for long free-text values.
+    """
+    start = F.instr(text, delimiter)
+    rest = F.substr(text, start + F.lit(len(delimiter)))
+    return F.when(start > 0, F.substring_index(rest, delimiter, 1)).otherwise(F.when(text.isNotNull(), F.lit("")))
 
 
 def after_prefix(text: Column, prefix: Column) -> Column:

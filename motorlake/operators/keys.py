@@ -1,21 +1,23 @@
 """Dense surrogate keys 1..n that do not depend on partitioning or on reruns.
 
 A global ``row_number()`` window runs in one task, and ``monotonically_increasing_id``
-leaves gaps. Instead rows are range-partitioned and sorted on their natural key, the
-result is checkpointed to the shared checkpoint folder (sampled range bounds could
-otherwise change on recomputation, and a lost executor would replay the whole plan),
-each partition is counted, and every row gets its partition's starting offset plus
-its position inside the partition. Only one count per partition reaches the driver.
+leaves gaps. Instead rows are range-partitioned and sorted on their natural key, and
+each row is stored together with its partition index and its position inside the
+partition (a Parquet table in the shared checkpoint folder, so sampled range bounds
+cannot change on recomputation and a lost executor does not replay the plan). Each
+partition is counted, and every row gets its partition's starting offset plus its
+position. Only one count per partition reaches the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.session import default_partitions, reliable_checkpoint
+from motorlake.session import default_partitions, materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -37,19 +39,26 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_cols: list[str], start: i
     spark = df.sparkSession
     parts = num_partitions or default_partitions(spark)
     order = [F.col(c).asc_nulls_last() for c in order_cols]
-    ranged = reliable_checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
+    columns = [F.col(c) for c in df.columns]
+    # Range bounds are sampled from the input before it is shuffled; keeping the input
+    # (memory, then local disk) lets both passes share one computation of it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+        stored = materialize(ranged.select(*columns, F.spark_partition_id().alias("_pid"), position.alias("_pos")),
+                             "dense-ids")
+    finally:
+        source.unpersist()
 
-    counts = (ranged.groupBy(F.spark_partition_id().alias("pid")).count().collect())
-    sizes = {row["pid"]: row["count"] for row in counts}
+    sizes = {row["_pid"]: row["count"] for row in stored.groupBy("_pid").count().collect()}
     total = sum(sizes.values())
-    columns = [F.col(c) for c in df.columns]
     if total == 0:
-        return Keyed(ranged.select(F.lit(None).cast("long").alias(id_col), *columns), 0)
+        return Keyed(stored.select(F.lit(None).cast("long").alias(id_col), *columns), 0)
 
     offsets, running = [], start
     for pid in range(max(sizes) + 1):
         offsets.append(running)
         running += sizes.get(pid, 0)
-    base = F.element_at(F.lit(offsets).cast("array<bigint>"), F.spark_partition_id() + F.lit(1))
-    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return Keyed(ranged.select((base + position).alias(id_col), *columns), total)
+    base = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_pid") + F.lit(1))
+    return Keyed(stored.select((base + F.col("_pos")).alias(id_col), *columns), total)

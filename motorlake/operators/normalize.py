@@ -1,11 +1,15 @@
 """Normalize parsed staging rows into brands, models, colors, customers and sales.
 
-Each dimension is a ``distinct`` over the columns that identify it (map-side partial
-aggregation first, then one shuffle). Sales are deduplicated on their natural key
-*before* they are resolved against the dimensions, so repeated deliveries and
-identical purchases collapse map-side and the joins see each purchase once; the
-resolution joins then cannot create new repeats because every dimension row is
-determined by the columns it was joined on.
+One pass over the feed emits, per row, a tagged key for every table the row
+contributes to (brand, model key, color, customer, purchase); a single ``distinct``
+(partial aggregation map-side, then one shuffle) deduplicates all of them at once, and
+the result is checkpointed. Every table is then derived from that small, deduplicated
+key set instead of re-reading and re-parsing the feed once per table.
+
+Sales are deduplicated on their natural key *before* they are resolved against the
+dimensions, so repeated deliveries and identical purchases collapse map-side and the
+joins see each purchase once; the resolution joins cannot create new repeats because
+every dimension row is determined by the columns it was joined on.
 
 Two flavours exist. The ``*_rows`` functions return natural-key tables without ids:
 reports need nothing more, and skipping ids saves a checkpoint per table. The
@@ -25,7 +29,7 @@ from motorlake.operators.parse import (
     brand_usable, color_usable, model_usable, no_bad_flags, phone_usable,
 )
 from motorlake.schemas import SALE_NATURAL_KEY
-from motorlake.session import broadcast_max_rows
+from motorlake.session import broadcast_max_rows, materialize
 
 BRAND_KEY = ["brand_name", "origin_country"]
 MODEL_KEY = ["brand_name", "origin_country", "model_name", "gasoline_consumption"]
@@ -115,6 +119,54 @@ def resolve_sales(tuples: DataFrame, models: DataFrame, customers: DataFrame,
     return joined.select(*id_cols, *SALE_NATURAL_KEY)
 
 
+KEY_FIELDS = [
+    ("brand_name", "string"), ("origin_country", "string"), ("model_name", "string"),
+    ("gasoline_consumption", "double"), ("color_name", "string"), ("first_name", "string"),
+    ("last_name", "string"), ("phone", "string"), ("price", "decimal(10,2)"), ("discount", "double"),
+    ("sale_date", "date"),
+]
+
+
+def normalization_keys(parsed: DataFrame, require_origin: bool = False) -> DataFrame:
+    """The distinct keys of all five tables, tagged by ``kind``, from one pass.
+
+    Kinds: ``brand`` (brand_name, origin_country), ``model`` (brand_name, model_name,
+    consumption), ``color``, ``customer`` (first_name, last_name, phone) and ``sale``
+    (the purchase columns). Each row is turned into up to five tagged rows with the
+    ``stack`` generator, and one ``distinct`` deduplicates them all. The result is
+    written once to the shared checkpoint folder, so every table built from it reads a
+    small materialized set.
+    """
+    brand_ok = brand_usable()
+    if require_origin:
+        brand_ok = brand_ok & F.col("brand_origin").isNotNull()
+    sale_ok = no_bad_flags() & brand_usable() & model_usable() & color_usable() & phone_usable()
+    columns = {
+        "brand": (brand_ok, {"brand_name": "brand_name", "origin_country": "brand_origin"}),
+        "model": (brand_usable() & model_usable() & ~F.col("bad_consumption"),
+                  {"brand_name": "brand_name", "model_name": "model_name",
+                   "gasoline_consumption": "gasoline_consumption"}),
+        "color": (color_usable(), {"color_name": "color_name"}),
+        "customer": (phone_usable(), {"first_name": "first_name", "last_name": "last_name", "phone": "phone"}),
+        "sale": (sale_ok, {c: c for c in TUPLE_COLUMNS}),
+    }
+    flags = parsed.select("*", *[cond.alias(f"_ok_{kind}") for kind, (cond, _) in columns.items()])
+    args = []
+    for kind, (_, mapping) in columns.items():
+        args.append(f"'{kind}', _ok_{kind}")
+        for name, dtype in KEY_FIELDS:
+            source = mapping.get(name)
+            args.append(f"`{source}`" if source else f"CAST(NULL AS {dtype})")
+    names = ", ".join(["kind", "_ok"] + [n for n, _ in KEY_FIELDS])
+    stacked = flags.select(F.expr(f"stack({len(columns)}, {', '.join(args)}) AS ({names})"))
+    keys = stacked.where(F.col("_ok")).drop("_ok").distinct()
+    return materialize(keys, "normalization-keys")
+
+
+def _of(keys: DataFrame, kind: str, cols: list[str]) -> DataFrame:
+    return keys.where(F.col("kind") == kind).select(*cols)
+
+
 @dataclass
 class NaturalTables:
     """The five tables as natural-key rows, without ids."""
@@ -126,21 +178,29 @@ class NaturalTables:
 
 
 def natural_tables(parsed: DataFrame, require_origin: bool = False) -> NaturalTables:
-    brands = brand_rows(parsed, require_origin)
-    models = model_rows(model_keys(parsed), brands)
-    colors = color_rows(parsed)
-    customers = customer_rows(parsed)
-    sales = resolve_sales(sale_tuples(parsed), models, customers)
+    keys = normalization_keys(parsed, require_origin)
+    brands = _of(keys, "brand", BRAND_KEY)
+    models = model_rows(_of(keys, "model", ["brand_name", "model_name", "gasoline_consumption"]), brands)
+    colors = _of(keys, "color", COLOR_KEY)
+    customers = _of(keys, "customer", ["first_name", "last_name", "phone"])
+    sales = resolve_sales(_of(keys, "sale", TUPLE_COLUMNS), models, customers)
     return NaturalTables(brands, models, colors, customers, sales)
 
 
 # ------------------------------------------------------------------ tables with ids
+def _keys_or_parse(source: DataFrame, require_origin: bool = False) -> DataFrame:
+    """Accept either parsed rows or the output of ``normalization_keys``."""
+    return source if "kind" in source.columns else normalization_keys(source, require_origin)
+
+
 def build_brands(parsed: DataFrame, require_origin: bool = False) -> Keyed:
-    return assign_dense_ids(brand_rows(parsed, require_origin), "brand_id", BRAND_KEY)
+    keys = _keys_or_parse(parsed, require_origin)
+    return assign_dense_ids(_of(keys, "brand", BRAND_KEY), "brand_id", BRAND_KEY)
 
 
 def build_models(parsed: DataFrame, brands: Keyed) -> Keyed:
-    rows = model_rows(model_keys(parsed), brands.df, brands.rows)
+    keys = _keys_or_parse(parsed)
+    rows = model_rows(_of(keys, "model", ["brand_name", "model_name", "gasoline_consumption"]), brands.df, brands.rows)
     keyed = assign_dense_ids(rows, "model_id", MODEL_KEY)
     return Keyed(keyed.df.select("model_id", "model_name", "brand_id", "brand_name",
                                  "origin_country", "gasoline_consumption"), keyed.rows)
@@ -148,17 +208,19 @@ def build_models(parsed: DataFrame, brands: Keyed) -> Keyed:
 
 def build_colors(parsed: DataFrame) -> Keyed:
     """Colors numbered by their position in ascending code-point order."""
-    return assign_dense_ids(color_rows(parsed), "color_id", COLOR_KEY)
+    return assign_dense_ids(_of(_keys_or_parse(parsed), "color", COLOR_KEY), "color_id", COLOR_KEY)
 
 
 def build_customers(parsed: DataFrame) -> Keyed:
     """Customers numbered in (phone, first_name, last_name) order, nulls last."""
-    keyed = assign_dense_ids(customer_rows(parsed), "customer_id", CUSTOMER_ORDER)
+    rows = _of(_keys_or_parse(parsed), "customer", ["first_name", "last_name", "phone"])
+    keyed = assign_dense_ids(rows, "customer_id", CUSTOMER_ORDER)
     return Keyed(keyed.df.select("customer_id", "first_name", "last_name", "phone"), keyed.rows)
 
 
 def build_sales(parsed: DataFrame, models: Keyed, colors: Keyed, customers: Keyed) -> Keyed:
-    resolved = resolve_sales(sale_tuples(parsed), models.df, customers.df, colors.df,
+    tuples = _of(_keys_or_parse(parsed), "sale", TUPLE_COLUMNS)
+    resolved = resolve_sales(tuples, models.df, customers.df, colors.df,
                              model_count=models.rows, color_count=colors.rows)
     keyed = assign_dense_ids(resolved, "sale_id", SALE_NATURAL_KEY)
     return Keyed(keyed.df.select("sale_id", "model_id", "customer_id", "color_id", *SALE_NATURAL_KEY),
@@ -181,11 +243,12 @@ class BuiltTables:
 
 def build_all(parsed: DataFrame, require_origin: bool = False) -> BuiltTables:
     """Build the five tables in dependency order: brands, models, colors, customers, sales."""
-    brands = build_brands(parsed, require_origin)
-    models = build_models(parsed, brands)
-    colors = build_colors(parsed)
-    customers = build_customers(parsed)
-    sales = build_sales(parsed, models, colors, customers)
+    keys = normalization_keys(parsed, require_origin)
+    brands = build_brands(keys)
+    models = build_models(keys, brands)
+    colors = build_colors(keys)
+    customers = build_customers(keys)
+    sales = build_sales(keys, models, colors, customers)
     return BuiltTables(brands, models, colors, customers, sales)
 
 

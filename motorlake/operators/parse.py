@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.numeric import cents_from_double_15_digits
 from motorlake.functions.text import (
-    after_prefix, first_word, is_blank, is_null_text, parse_date, parse_number, trim_spaces,
+    after_prefix, first_field, first_word, is_blank, is_null_text, parse_date, parse_number, second_field,
+    trim_spaces,
 )
 
 PARSED_COLUMNS = [
@@ -34,12 +35,12 @@ def brand_expr(auto: Column) -> Column:
 
 def model_expr(auto: Column, brand: Column) -> Column:
     """Text before the first comma, after the brand and one separator, trimmed."""
-    return trim_spaces(after_prefix(F.split_part(auto, F.lit(","), F.lit(1)), brand))
+    return trim_spaces(after_prefix(first_field(auto, ","), brand))
 
 
 def color_expr(auto: Column) -> Column:
     """Second field of ``auto`` split on comma-space, trimmed ('' when absent)."""
-    return trim_spaces(F.split_part(auto, F.lit(", "), F.lit(2)))
+    return trim_spaces(second_field(auto, ", "))
 
 
 def parse_columns(raw: DataFrame) -> list[Column]:

@@ -21,7 +21,7 @@ from motorlake.operators.audits import DEFAULT_AS_OF, audit_summary, primary_key
 from motorlake.operators.diagnostics import audit_casts
 from motorlake.operators.normalize import BuiltTables, build_all, reference_columns
 from motorlake.operators.parse import parse_staging
-from motorlake.session import reliable_checkpoint
+from motorlake.session import materialize
 from motorlake.sources.warehouse import Warehouse
 
 CAST_RULES = ["gasoline_consumption", "price", "discount", "date"]
@@ -75,7 +75,7 @@ def load_car_shop(raw: DataFrame, warehouse: Warehouse | None, require_origin: b
     ``LoadRejected`` names the first violated rule.
     """
     built = build_all(parse_staging(raw), require_origin)
-    audit = reliable_checkpoint(staging_load_audit(raw, built, as_of, require_origin_rule=require_origin))
+    audit = materialize(staging_load_audit(raw, built, as_of, require_origin_rule=require_origin), "load-audit")
     violations = audit.where(F.col("violations") > 0).collect()  # at most one row per rule
     if violations:
         if raise_on_violation:

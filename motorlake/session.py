@@ -69,14 +69,19 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "motorlake", *parts])
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where a plan must not be recomputed differently (sampled range bounds) and
-    where a lost executor must not force a rerun of everything upstream.
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later reads never recompute the plan (whose sampled range
+    bounds could differ on recomputation), and a lost executor costs only its part of
+    the files. Unlike an RDD checkpoint, the plan runs once (an RDD checkpoint computes
+    it a second time to write it), the files are compressed and columnar, and the
+    planner sees their real size.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables", f"{purpose}-{new_run_id()}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
