@@ -127,15 +127,16 @@ KEY_FIELDS = [
 ]
 
 
-def normalization_keys(parsed: DataFrame, require_origin: bool = False) -> DataFrame:
+def normalization_keys(parsed: DataFrame, require_origin: bool = False, kinds: list[str] | None = None,
+                       store: bool = True) -> DataFrame:
     """The distinct keys of all five tables, tagged by ``kind``, from one pass.
 
     Kinds: ``brand`` (brand_name, origin_country), ``model`` (brand_name, model_name,
     consumption), ``color``, ``customer`` (first_name, last_name, phone) and ``sale``
     (the purchase columns). Each row is turned into up to five tagged rows with the
     ``stack`` generator, and one ``distinct`` deduplicates them all. The result is
-    written once to the shared checkpoint folder, so every table built from it reads a
-    small materialized set.
+    written once to the shared checkpoint folder (``store``), so every table built from
+    it reads a small materialized set. ``kinds`` limits the pass to some tables.
     """
     brand_ok = brand_usable()
     if require_origin:
@@ -150,6 +151,7 @@ def normalization_keys(parsed: DataFrame, require_origin: bool = False) -> DataF
         "customer": (phone_usable(), {"first_name": "first_name", "last_name": "last_name", "phone": "phone"}),
         "sale": (sale_ok, {c: c for c in TUPLE_COLUMNS}),
     }
+    columns = {k: v for k, v in columns.items() if kinds is None or k in kinds}
     flags = parsed.select("*", *[cond.alias(f"_ok_{kind}") for kind, (cond, _) in columns.items()])
     args = []
     for kind, (_, mapping) in columns.items():
@@ -160,7 +162,7 @@ def normalization_keys(parsed: DataFrame, require_origin: bool = False) -> DataF
     names = ", ".join(["kind", "_ok"] + [n for n, _ in KEY_FIELDS])
     stacked = flags.select(F.expr(f"stack({len(columns)}, {', '.join(args)}) AS ({names})"))
     keys = stacked.where(F.col("_ok")).drop("_ok").distinct()
-    return materialize(keys, "normalization-keys")
+    return materialize(keys, "normalization-keys") if store else keys
 
 
 def _of(keys: DataFrame, kind: str, cols: list[str]) -> DataFrame:
@@ -188,18 +190,21 @@ def natural_tables(parsed: DataFrame, require_origin: bool = False) -> NaturalTa
 
 
 # ------------------------------------------------------------------ tables with ids
-def _keys_or_parse(source: DataFrame, require_origin: bool = False) -> DataFrame:
-    """Accept either parsed rows or the output of ``normalization_keys``."""
-    return source if "kind" in source.columns else normalization_keys(source, require_origin)
+def _keys_or_parse(source: DataFrame, kind: str, require_origin: bool = False) -> DataFrame:
+    """Accept either the output of ``normalization_keys`` or parsed rows; from parsed rows
+    only the one kind is computed, without storing it (the id step stores its result)."""
+    if "kind" in source.columns:
+        return source
+    return normalization_keys(source, require_origin, kinds=[kind], store=False)
 
 
 def build_brands(parsed: DataFrame, require_origin: bool = False) -> Keyed:
-    keys = _keys_or_parse(parsed, require_origin)
+    keys = _keys_or_parse(parsed, "brand", require_origin)
     return assign_dense_ids(_of(keys, "brand", BRAND_KEY), "brand_id", BRAND_KEY)
 
 
 def build_models(parsed: DataFrame, brands: Keyed) -> Keyed:
-    keys = _keys_or_parse(parsed)
+    keys = _keys_or_parse(parsed, "model")
     rows = model_rows(_of(keys, "model", ["brand_name", "model_name", "gasoline_consumption"]), brands.df, brands.rows)
     keyed = assign_dense_ids(rows, "model_id", MODEL_KEY)
     return Keyed(keyed.df.select("model_id", "model_name", "brand_id", "brand_name",
@@ -208,18 +213,18 @@ def build_models(parsed: DataFrame, brands: Keyed) -> Keyed:
 
 def build_colors(parsed: DataFrame) -> Keyed:
     """Colors numbered by their position in ascending code-point order."""
-    return assign_dense_ids(_of(_keys_or_parse(parsed), "color", COLOR_KEY), "color_id", COLOR_KEY)
+    return assign_dense_ids(_of(_keys_or_parse(parsed, "color"), "color", COLOR_KEY), "color_id", COLOR_KEY)
 
 
 def build_customers(parsed: DataFrame) -> Keyed:
     """Customers numbered in (phone, first_name, last_name) order, nulls last."""
-    rows = _of(_keys_or_parse(parsed), "customer", ["first_name", "last_name", "phone"])
+    rows = _of(_keys_or_parse(parsed, "customer"), "customer", ["first_name", "last_name", "phone"])
     keyed = assign_dense_ids(rows, "customer_id", CUSTOMER_ORDER)
     return Keyed(keyed.df.select("customer_id", "first_name", "last_name", "phone"), keyed.rows)
 
 
 def build_sales(parsed: DataFrame, models: Keyed, colors: Keyed, customers: Keyed) -> Keyed:
-    tuples = _of(_keys_or_parse(parsed), "sale", TUPLE_COLUMNS)
+    tuples = _of(_keys_or_parse(parsed, "sale"), "sale", TUPLE_COLUMNS)
     resolved = resolve_sales(tuples, models.df, customers.df, colors.df,
                              model_count=models.rows, color_count=colors.rows)
     keyed = assign_dense_ids(resolved, "sale_id", SALE_NATURAL_KEY)

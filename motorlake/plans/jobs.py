@@ -55,8 +55,8 @@ def build_brands_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_models_job(spark: SparkSession, data_dir: str, require_origin: bool = False) -> DataFrame:
-    parsed = _parsed(spark, data_dir)
-    return N.build_models(parsed, N.build_brands(parsed, require_origin)).df
+    keys = N.normalization_keys(_parsed(spark, data_dir), require_origin, kinds=["brand", "model"])
+    return N.build_models(keys, N.build_brands(keys)).df
 
 
 def build_models_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,10 @@ def _natural(spark: SparkSession, data_dir: str, require_origin: bool = False) -
 
 
 def missing_consumption_pct_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.missing_consumption_pct(_natural(spark, data_dir).models)
+    keys = N.normalization_keys(_parsed(spark, data_dir), kinds=["brand", "model"], store=False)
+    brands = keys.where("kind = 'brand'").select(*N.BRAND_KEY)
+    model_keys = keys.where("kind = 'model'").select("brand_name", "model_name", "gasoline_consumption")
+    return R.missing_consumption_pct(N.model_rows(model_keys, brands))
 
 
 def avg_price_by_brand_year_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +176,7 @@ def list_price_range_by_origin_from_staging_job(spark: SparkSession, data_dir: s
 
 
 def count_customers_by_prefix_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.count_customers_by_prefix(_natural(spark, data_dir).customers)
+    return R.count_customers_by_prefix(N.customer_rows(_parsed(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ audits of published tables
