@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.session import default_partitions, materialize
+from motorlake.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -36,15 +36,16 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_cols: list[str], start: i
     Rows compare ascending with nulls last. Rows equal on ``order_cols`` are numbered
     in an arbitrary but fixed order, so callers pass a key that is unique.
     """
-    spark = df.sparkSession
-    parts = num_partitions or default_partitions(spark)
     order = [F.col(c).asc_nulls_last() for c in order_cols]
     columns = [F.col(c) for c in df.columns]
     # Range bounds are sampled from the input before it is shuffled; keeping the input
     # (memory, then local disk) lets both passes share one computation of it.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranged = source.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        # Without an explicit count, adaptive execution sizes the range partitions from
+        # the data (coalescing only merges neighbouring ranges, so order is kept).
+        ranged = (source.repartitionByRange(num_partitions, *order) if num_partitions
+                  else source.repartitionByRange(*order)).sortWithinPartitions(*order)
         position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
         stored = materialize(ranged.select(*columns, F.spark_partition_id().alias("_pid"), position.alias("_pos")),
                              "dense-ids")

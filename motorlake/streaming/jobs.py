@@ -191,10 +191,6 @@ LOAD_SCHEMAS = {
 }
 
 
-def _next_id(df: DataFrame, col: str) -> int:
-    return int(df.agg(F.max(col)).first()[0] or 0) + 1
-
-
 def load_handler(spark: SparkSession, root: str):
     """Maintain the five tables with ids that, once written, never change.
 
@@ -206,8 +202,11 @@ def load_handler(spark: SparkSession, root: str):
     state = BatchState(spark, root, LOAD_SCHEMAS)
 
     def keyed(name: str, df: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-        start = _next_id(state.table(name), id_col)
-        return state.stage(name, assign_dense_ids(df, id_col, order, start=start).df)
+        """Number new rows after the last id given (kept in the commit metadata)."""
+        start = int(state.meta(f"next_{id_col}", 1))
+        result = assign_dense_ids(df, id_col, order, start=start)
+        state.set_meta(f"next_{id_col}", start + result.rows)
+        return state.stage(name, result.df)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def body():

@@ -28,13 +28,23 @@ class BatchState:
         self._base: dict | None = None
         self._append: dict[str, list[str]] = {}
         self._replace: dict[str, list[str]] = {}
+        self._meta: dict = {}
 
     def last_batch(self) -> int:
         return int(self.store.manifest().get("meta", {}).get("batch_id", -1))
 
     def begin(self) -> None:
         self._base = self.store.manifest()
-        self._append, self._replace = {}, {}
+        self._append, self._replace, self._meta = {}, {}, {}
+
+    def meta(self, key: str, default=None):
+        """A value committed with an earlier batch (or staged by this one)."""
+        if key in self._meta:
+            return self._meta[key]
+        return (self._base or self.store.manifest()).get("meta", {}).get(key, default)
+
+    def set_meta(self, key: str, value) -> None:
+        self._meta[key] = value
 
     def table(self, name: str) -> DataFrame:
         """The committed table as of the start of the batch (empty when absent)."""
@@ -52,7 +62,7 @@ class BatchState:
 
     def commit(self, batch_id: int) -> None:
         self.store.commit_folders(self._base, append=self._append, replace=self._replace,
-                                  meta={"batch_id": batch_id})
+                                  meta={**self._meta, "batch_id": batch_id})
         self._base = None
 
 

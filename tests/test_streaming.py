@@ -83,3 +83,21 @@ def test_new_customers_first_sighting(spark):
     p = parse_staging(read_staging(spark, staging_path(sf_dir("sf0.001")))).where("phone IS NOT NULL")
     want = {r["phone"]: r["m"] for r in p.groupBy("phone").agg({"id": "min"}).withColumnRenamed("min(id)", "m").collect()}
     assert got == want
+
+
+def test_continuous_load_never_renumbers(spark):
+    folder, parts = _split_feed(4)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _release(folder, parts, 0, 2)
+    _run(spark, folder, root, SJ.load_handler)
+    before = {t: {tuple(str(v) for v in r[1:]): r[0] for r in df.collect()}
+              for t, df in SJ.load_tables(spark, f"{root}/state").items()}
+    _release(folder, parts, 2, 4)
+    _run(spark, folder, root, SJ.load_handler)
+    after = SJ.load_tables(spark, f"{root}/state")
+    for table, df in after.items():
+        rows = df.collect()
+        ids = [r[0] for r in rows]
+        assert len(ids) == len(set(ids)), table
+        now = {tuple(str(v) for v in r[1:]): r[0] for r in rows}
+        assert all(now[k] == v for k, v in before[table].items()), table
