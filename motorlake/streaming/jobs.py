@@ -37,6 +37,15 @@ def _persisted(batch: DataFrame) -> DataFrame:
     return batch.persist()
 
 
+def _batch_keys(batch: DataFrame, kinds: list[str]) -> DataFrame:
+    """The batch's distinct tagged keys (one parse, one pass), kept for the batch's reuse."""
+    return N.normalization_keys(parse_staging(batch), kinds=kinds, store=False).persist()
+
+
+def _kind(keys: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
+    return keys.where(F.col("kind") == kind).select(*schema.names)
+
+
 # ------------------------------------------------------------------ cast failures
 CASTS_SCHEMAS = {"bad_pairs": T.StructType([S("column_name", STR), S("id", LONG)])}
 
@@ -141,17 +150,20 @@ def _running_report_handler(spark: SparkSession, root: str, schemas, report):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def body():
-            p = parse_staging(_persisted(batch))
+            keys = _batch_keys(batch, ["brand", "customer", "sale"])
             tuples = state.table("tuples").unionByName(
-                state.stage("tuples", only_new(N.sale_tuples(p), state.table("tuples"), list(TUPLE_SCHEMA.names))))
+                state.stage("tuples", only_new(_kind(keys, "sale", TUPLE_SCHEMA), state.table("tuples"),
+                                               list(TUPLE_SCHEMA.names))))
             origins = state.table("origins").unionByName(
-                state.stage("origins", only_new(N.brand_rows(p), state.table("origins"), list(ORIGINS_SCHEMA.names))))
+                state.stage("origins", only_new(_kind(keys, "brand", ORIGINS_SCHEMA), state.table("origins"),
+                                                list(ORIGINS_SCHEMA.names))))
             names = state.table("names").unionByName(
-                state.stage("names", only_new(N.customer_rows(p), state.table("names"), list(NAMES_SCHEMA.names))))
+                state.stage("names", only_new(_kind(keys, "customer", NAMES_SCHEMA), state.table("names"),
+                                              list(NAMES_SCHEMA.names))))
             models = N.model_rows(tuples.select("brand_name", "model_name", "gasoline_consumption").distinct(), origins)
             sales = N.resolve_sales(tuples, models, names)
             state.stage("result", report(sales), replace=True)
-            batch.unpersist()
+            keys.unpersist()
         run_once(state, batch_id, body)
     return handle
 
@@ -210,29 +222,32 @@ def load_handler(spark: SparkSession, root: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def body():
-            p = parse_staging(_persisted(batch))
+            keys = _batch_keys(batch, ["brand", "model", "color", "customer", "sale"])
             old_brands, old_keys, old_models = state.table("brands"), state.table("model_keys"), state.table("models")
             old_colors, old_customers, old_tuples = state.table("colors"), state.table("customers"), state.table("tuples")
 
-            new_brands = keyed("brands", only_new(N.brand_rows(p), old_brands, ["brand_name", "origin_country"]),
-                               "brand_id", N.BRAND_KEY)
+            new_brands = keyed("brands", only_new(_kind(keys, "brand", ORIGINS_SCHEMA), old_brands,
+                                                  ["brand_name", "origin_country"]), "brand_id", N.BRAND_KEY)
             brands = old_brands.unionByName(new_brands)
-            new_keys = state.stage("model_keys", only_new(N.model_keys(p), old_keys, list(LOAD_SCHEMAS["model_keys"].names)))
+            new_keys = state.stage("model_keys", only_new(_kind(keys, "model", LOAD_SCHEMAS["model_keys"]), old_keys,
+                                                          list(LOAD_SCHEMAS["model_keys"].names)))
             model_rows = N.model_rows(new_keys, brands).unionByName(N.model_rows(old_keys, new_brands))
             new_models = keyed("models", model_rows, "model_id", N.MODEL_KEY)
             models = old_models.unionByName(new_models)
-            new_colors = keyed("colors", only_new(N.color_rows(p), old_colors, ["color_name"]), "color_id", N.COLOR_KEY)
+            new_colors = keyed("colors", only_new(_kind(keys, "color", T.StructType([S("color_name", STR)])),
+                                                  old_colors, ["color_name"]), "color_id", N.COLOR_KEY)
             colors = old_colors.unionByName(new_colors)
-            new_customers = keyed("customers", only_new(N.customer_rows(p), old_customers, list(NAMES_SCHEMA.names)),
-                                  "customer_id", N.CUSTOMER_ORDER)
+            new_customers = keyed("customers", only_new(_kind(keys, "customer", NAMES_SCHEMA), old_customers,
+                                                        list(NAMES_SCHEMA.names)), "customer_id", N.CUSTOMER_ORDER)
             customers = old_customers.unionByName(new_customers)
-            new_tuples = state.stage("tuples", only_new(N.sale_tuples(p), old_tuples, list(TUPLE_SCHEMA.names)))
+            new_tuples = state.stage("tuples", only_new(_kind(keys, "sale", TUPLE_SCHEMA), old_tuples,
+                                                        list(TUPLE_SCHEMA.names)))
 
             fresh = (N.resolve_sales(new_tuples, models, customers, colors)
                      .unionByName(N.resolve_sales(old_tuples, new_models, customers, colors))
                      .unionByName(N.resolve_sales(old_tuples, old_models, new_customers, colors)))
             keyed("sales", fresh, "sale_id", SALE_NATURAL_KEY)
-            batch.unpersist()
+            keys.unpersist()
         run_once(state, batch_id, body)
     return handle
 
