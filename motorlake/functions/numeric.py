@@ -32,6 +32,28 @@ def cents_from_double_15_digits(value: Column, max_exponent: int = 7) -> Column:
     return F.round(rounded.otherwise(exact), 2)
 
 
+def cents_of_price(value: Column, limit: float = 1e8) -> Column:
+    """A double price rounded to cents as ``cents_from_double_15_digits`` does, as a long.
+
+    Most values are far from a half cent, where plain double arithmetic rounds the same
+    way as any exact method; only values within 1e-3 cent of a tie (and values at or
+    above ``limit``) take the exact decimal path. Null for NaN, infinities and 1e20+.
+    """
+    magnitude = F.abs(value)
+    hundredths = magnitude * F.lit(100.0)
+    fraction = hundredths - F.floor(hundredths)
+    clear = (magnitude < F.lit(limit)) & (F.abs(fraction - F.lit(0.5)) >= F.lit(1e-3))
+    fast = F.signum(value).cast("long") * F.floor(hundredths + F.lit(0.5)).cast("long")
+    exact = (cents_from_double_15_digits(value) * F.lit(100)).try_cast("long")
+    return F.when(F.isnan(value) | (magnitude == F.lit(float("inf"))), F.lit(None).cast("long")) \
+        .when(clear, fast).otherwise(exact)
+
+
+def decimal_from_cents(cents: Column, precision: int = 10) -> Column:
+    """Cents (a long) as a decimal with two places."""
+    return (cents.cast(f"decimal({precision},0)") * F.expr("0.01BD")).cast(f"decimal({precision},2)")
+
+
 def decimal6(value: Column) -> Column:
     """A double as a decimal with six places.
 

@@ -45,9 +45,9 @@ def parse_number(text: Column) -> tuple[Column, Column]:
     gives a finite double; ``value`` is null otherwise.
     """
     t = trim_spaces(text)
-    parsed = t.try_cast("double")
-    ok = t.rlike(NUMBER_PATTERN) & parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf")))
-    ok = F.coalesce(ok, F.lit(False))
+    # Cast only text of the number form: a failing cast is far costlier than the check.
+    parsed = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    ok = F.coalesce(parsed.isNotNull() & (F.abs(parsed) < F.lit(float("inf"))), F.lit(False))
     return F.when(ok, parsed), ok
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.numeric import cents_from_double_15_digits
+from motorlake.functions.numeric import cents_of_price, decimal_from_cents
 from motorlake.functions.text import (
     after_prefix, first_field, first_word, is_blank, is_null_text, parse_date, parse_number, second_field,
     trim_spaces,
@@ -59,8 +59,8 @@ def parse_columns(raw: DataFrame) -> list[Column]:
     sale_date, date_ok = parse_date(date_text)
 
     price = F.col("price")
-    cents = cents_from_double_15_digits(price)
-    price_ok = cents.isNotNull() & (F.abs(cents) < F.lit(PRICE_LIMIT))
+    cents = cents_of_price(price, PRICE_LIMIT)
+    price_ok = cents.isNotNull() & (F.abs(cents) < F.lit(PRICE_LIMIT * 100))
 
     phone = trim_spaces(F.col("phone"))
     person = trim_spaces(F.col("person_name"))
@@ -75,7 +75,7 @@ def parse_columns(raw: DataFrame) -> list[Column]:
         first.alias("first_name"),
         trim_spaces(after_prefix(person, first)).alias("last_name"),
         F.when((phone != F.lit("")) & (phone != F.lit("null")), phone).alias("phone"),
-        F.when(price_ok, cents.cast("decimal(10,2)")).alias("price"),
+        F.when(price_ok, decimal_from_cents(cents)).alias("price"),
         F.when(discount_missing, F.lit(0.0)).when(discount_ok, discount).alias("discount"),
         sale_date.alias("sale_date"),
         F.col("brand_origin"),
