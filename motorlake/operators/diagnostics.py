@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.text import is_blank, is_null_text, rtrim_spaces
-from motorlake.operators.normalize import TUPLE_COLUMNS, customer_rows, model_keys, model_rows, brand_rows
+from motorlake.operators.normalize import TUPLE_COLUMNS, model_rows, normalization_keys
 from motorlake.operators.parse import (
     brand_usable, color_usable, model_usable, no_bad_flags, parse_staging, phone_usable,
 )
@@ -117,13 +117,17 @@ def collapsed_purchases_report(parsed: DataFrame) -> DataFrame:
     per_id = parsed.where(usable).groupBy(*TUPLE_COLUMNS, "id").agg(F.count(F.lit(1)).alias("_n"))
     per_tuple = per_id.groupBy(*TUPLE_COLUMNS).agg(F.sum("_n").alias("staging_rows"),
                                                     F.count(F.lit(1)).alias("distinct_ids"))
-    models = model_rows(model_keys(parsed), brand_rows(parsed))
+    keys = normalization_keys(parsed, kinds=["brand", "model", "customer"])
+    brands = keys.where(F.col("kind") == "brand").select("brand_name", "origin_country")
+    models = model_rows(keys.where(F.col("kind") == "model").select("brand_name", "model_name", "gasoline_consumption"),
+                        brands)
+    customers = keys.where(F.col("kind") == "customer").select("first_name", "last_name", "phone")
     m = models.select(F.col("brand_name").alias("_m_brand"), F.col("model_name").alias("_m_model"),
                       F.col("gasoline_consumption").alias("_m_cons"), "origin_country")
     resolved = (per_tuple.where(F.col("staging_rows") > 1)
                 .join(m, (F.col("brand_name") == F.col("_m_brand")) & (F.col("model_name") == F.col("_m_model"))
                       & F.col("gasoline_consumption").eqNullSafe(F.col("_m_cons")))
-                .join(customer_rows(parsed), "phone"))
+                .join(customers, "phone"))
     return resolved.select(*SALE_NATURAL_KEY, F.col("staging_rows").cast("long"), F.col("distinct_ids").cast("long"))
 
 

@@ -146,6 +146,21 @@ def count_customers_by_prefix(customers: DataFrame, prefix: str = "+1") -> DataF
             .agg(F.count(F.lit(1)).alias("persons_from_usa_count")))
 
 
+# ------------------------------------------------------------------- revenue
+def revenue_by_origin_and_year(matched: DataFrame) -> DataFrame:
+    """Sales count and net revenue per brand origin and sale year (nulls are groups),
+    with the exact mean discount, sorted by origin and year, nulls last."""
+    rows = matched.select(F.col("origin_country").alias("brand_origin"), F.year("sale_date").alias("year"),
+                          "price", "discount")
+    agg = rows.groupBy("brand_origin", "year").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue"),
+        F.sum(decimal6(F.col("discount"))).alias("_d"), F.count("discount").alias("_nd"))
+    return agg.select(
+        "brand_origin", "year", "sales", F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+        exact_mean(F.col("_d"), F.col("_nd"), 2, "decimal(7,2)").alias("avg_discount"),
+    ).orderBy(F.col("brand_origin").asc_nulls_last(), F.col("year").asc_nulls_last())
+
+
 # ------------------------------------------------------------------- approximate
 def approx_distinct_buyers_by_brand(parsed: DataFrame, relative_sd: float = 0.01,
                                     exact_below: int = 1000) -> DataFrame:

@@ -135,6 +135,10 @@ def count_customers_by_prefix_job(spark: SparkSession, data_dir: str) -> DataFra
     return R.count_customers_by_prefix(read_published(spark, data_dir, "customers"))
 
 
+def revenue_by_origin_and_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.revenue_by_origin_and_year(_matched_pub(spark, data_dir))
+
+
 def approx_list_price_quantiles_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_list_price_quantiles_by_origin(_matched_pub(spark, data_dir))
 
