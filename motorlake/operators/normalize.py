@@ -162,7 +162,8 @@ def normalization_keys(parsed: DataFrame, require_origin: bool = False, kinds: l
     names = ", ".join(["kind", "_ok"] + [n for n, _ in KEY_FIELDS])
     stacked = flags.select(F.expr(f"stack({len(columns)}, {', '.join(args)}) AS ({names})"))
     keys = stacked.where(F.col("_ok")).drop("_ok").distinct()
-    return materialize(keys, "normalization-keys") if store else keys
+    # Folders per kind: reading one table's keys prunes the others' files.
+    return materialize(keys, "normalization-keys", partition_by=["kind"]) if store else keys
 
 
 def _of(keys: DataFrame, kind: str, cols: list[str]) -> DataFrame:

@@ -69,18 +69,20 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "motorlake", *parts])
 
 
-def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "table", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
     This cuts the lineage: later reads never recompute the plan (whose sampled range
     bounds could differ on recomputation), and a lost executor costs only its part of
     the files. Unlike an RDD checkpoint, the plan runs once (an RDD checkpoint computes
     it a second time to write it), the files are compressed and columnar, and the
-    planner sees their real size.
+    planner sees their real size. ``partition_by`` lays the files out in folders by
+    those columns, so filters on them read only the matching folders.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "tables", f"{purpose}-{new_run_id()}")
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
