@@ -82,7 +82,7 @@ def _rules() -> dict[str, TableRules]:
 
 
 def table_rules(require_origin_rule: bool = False) -> dict[str, TableRules]:
-    """Constraints per table; the first script version adds a non-blank origin rule."""
+    """Constraints per table; the first rule version adds a non-blank origin rule."""
     rules = _rules()
     if require_origin_rule:
         brands = rules["brands"]

@@ -54,7 +54,7 @@ def sized(df: DataFrame, rows: int | None) -> DataFrame:
 def brand_rows(parsed: DataFrame, require_origin: bool = False) -> DataFrame:
     """Distinct (brand_name, origin_country) of rows with a usable brand.
 
-    With ``require_origin`` (first script version) rows without an origin are skipped.
+    With ``require_origin`` (first rule version) rows without an origin are skipped.
     """
     rows = parsed.where(brand_usable())
     if require_origin:
@@ -258,8 +258,8 @@ def build_all(parsed: DataFrame, require_origin: bool = False) -> BuiltTables:
     return BuiltTables(brands, models, colors, customers, sales)
 
 
-def reference_columns(built: BuiltTables) -> dict[str, DataFrame]:
-    """The built tables with only the published (reference) columns."""
+def published_columns(built: BuiltTables) -> dict[str, DataFrame]:
+    """The built tables with only the columns the warehouse publishes."""
     return {
         "brands": built.brands.df.select("brand_id", "brand_name", "origin_country"),
         "models": built.models.df.select("model_id", "model_name", "brand_id", "gasoline_consumption"),

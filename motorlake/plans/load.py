@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from motorlake.operators import reports as R
 from motorlake.operators.audits import DEFAULT_AS_OF, audit_summary, primary_key_violations
 from motorlake.operators.diagnostics import audit_casts
-from motorlake.operators.normalize import BuiltTables, build_all, reference_columns
+from motorlake.operators.normalize import BuiltTables, build_all, published_columns
 from motorlake.operators.parse import parse_staging
 from motorlake.session import materialize
 from motorlake.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def raw_sales_audit(raw: DataFrame) -> DataFrame:
 def staging_load_audit(raw: DataFrame, built: BuiltTables, as_of: dt.date = DEFAULT_AS_OF,
                        require_origin_rule: bool = False) -> DataFrame:
     """Violation counts of every rule of the built tables and of the feed, zeros included."""
-    summary = audit_summary(reference_columns(built), as_of, require_origin_rule)
+    summary = audit_summary(published_columns(built), as_of, require_origin_rule)
     return summary.unionByName(raw_sales_audit(raw))
 
 
@@ -70,7 +70,7 @@ def load_car_shop(raw: DataFrame, warehouse: Warehouse | None, require_origin: b
                   as_of: dt.date = DEFAULT_AS_OF, raise_on_violation: bool = True) -> LoadOutcome:
     """Normalize, audit, then publish all five tables only when clean.
 
-    ``require_origin`` selects the first script version: brands need an origin and a
+    ``require_origin`` selects the first rule version: brands need an origin and a
     blank origin violates a rule. On violations nothing is written; by default
     ``LoadRejected`` names the first violated rule.
     """
@@ -81,7 +81,7 @@ def load_car_shop(raw: DataFrame, warehouse: Warehouse | None, require_origin: b
         if raise_on_violation:
             raise LoadRejected(violations)
         return LoadOutcome(audit, violations, built, None)
-    version = warehouse.publish(reference_columns(built)) if warehouse is not None else None
+    version = warehouse.publish(published_columns(built)) if warehouse is not None else None
     return LoadOutcome(audit, [], built, version)
 
 
@@ -114,5 +114,5 @@ def run_car_shop_script(raw: DataFrame, warehouse: Warehouse, require_origin: bo
     if outcome.version is not None:
         tables = {t: warehouse.read(t) for t in ("brands", "models", "colors", "customers", "sales")}
     else:
-        tables = reference_columns(outcome.built)
+        tables = published_columns(outcome.built)
     return script_reports(tables).withColumn("published", F.lit(outcome.version is not None))

@@ -5,7 +5,7 @@ registered as views under their own names (``staging_sales``, ``brand_dim``, ...
 that start from parsed staging rows use ``{parsed_staging}`` as that relation (or
 ``{parsed_staging_raw}``, which also keeps the raw text as ``raw_*`` columns), and files
 over the tables built from the feed open with ``WITH {built_tables}`` (or
-``{built_tables_v1}`` for the first script version), which defines ``brands``,
+``{built_tables_v1}`` for the first rule version), which defines ``brands``,
 ``models``, ``colors``, ``customers`` and ``sales`` with ids in natural-key order.
 """
 
