@@ -1,4 +1,4 @@
--- Staging rows split and typed (reference semantics, DuckDB dialect).
+-- Staging rows split and typed (DuckDB dialect).
 -- trim(x, ' ') strips spaces only; numbers must match the strict number form.
 SELECT
   id,

@@ -12,12 +12,20 @@ TABLES = ["brands", "models", "colors", "customers", "sales"]
 
 
 def _clean(golden):
-    # Rows 6 (no origin under v2 makes two origins for nothing), 7 (bad discount text) and
-    # 8 (model without a color) are fine; the one-word-name and null-origin cases are not
-    # part of the golden rows, so the golden feed loads cleanly apart from rule-free rows.
+    # The golden rows break no rule: the bad discount text of row 7 never reaches the
+    # load (no phone), and row 8 has a model but no color.
     return golden
 
 
+@pytest.fixture(scope="module")
+def published(spark):
+    from motorlake.schemas import STAGING_SCHEMA
+    from tests.conftest import GOLDEN_ROWS
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    load_car_shop(spark.createDataFrame(GOLDEN_ROWS, STAGING_SCHEMA), wh)
+    return wh, _snapshot(wh)
+
+
 def _snapshot(wh):
     return {t: sorted(tuple(r) for r in wh.read(t).collect()) for t in TABLES}
 
@@ -60,10 +68,8 @@ def test_foreign_keys_of_published_tables_resolve(spark, golden):
     ("id", 2, "primary_key"),
     ("brand_origin", "Elsewhere", "unique_brand_name"),
 ])
-def test_violation_rejects_and_keeps_published(spark, golden, column, value, rule):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
-    load_car_shop(golden, wh)
-    before = _snapshot(wh)
+def test_violation_rejects_and_keeps_published(spark, golden, published, column, value, rule):
+    wh, before = published
     dirty = golden.withColumn(column, F.when(F.col("id") == 1, F.lit(value)).otherwise(F.col(column)))
     with pytest.raises(LoadRejected) as err:
         load_car_shop(dirty, wh)
