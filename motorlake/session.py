@@ -83,7 +83,8 @@ def materialize(df: DataFrame, purpose: str = "table", partition_by: list[str] |
     path = scratch_path(spark, "tables", f"{purpose}-{new_run_id()}")
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The known schema also covers an empty result, which leaves no files to read it from.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
