@@ -51,23 +51,6 @@ def sized(df: DataFrame, rows: int | None) -> DataFrame:
 
 
 # ----------------------------------------------------------------- natural-key rows
-def brand_rows(parsed: DataFrame, require_origin: bool = False) -> DataFrame:
-    """Distinct (brand_name, origin_country) of rows with a usable brand.
-
-    With ``require_origin`` (first rule version) rows without an origin are skipped.
-    """
-    rows = parsed.where(brand_usable())
-    if require_origin:
-        rows = rows.where(F.col("brand_origin").isNotNull())
-    return rows.select("brand_name", F.col("brand_origin").alias("origin_country")).distinct()
-
-
-def model_keys(parsed: DataFrame) -> DataFrame:
-    """Distinct (brand_name, model_name, consumption) of rows that can name a model."""
-    return (parsed.where(brand_usable() & model_usable() & ~F.col("bad_consumption"))
-            .select("brand_name", "model_name", "gasoline_consumption").distinct())
-
-
 def model_rows(keys: DataFrame, brands: DataFrame, brand_rows_count: int | None = None) -> DataFrame:
     """Attach every brand row of equal name to each model key (a brand with two origins
     gives its models twice). Carries ``brand_id`` when ``brands`` has it."""
@@ -75,23 +58,11 @@ def model_rows(keys: DataFrame, brands: DataFrame, brand_rows_count: int | None
     return keys.join(sized(brands.select(*brand_cols), brand_rows_count), "brand_name")
 
 
-def color_rows(parsed: DataFrame) -> DataFrame:
-    """Distinct non-empty color names, from every row whether or not its car resolves."""
-    return parsed.where(color_usable()).select("color_name").distinct()
-
-
 def customer_rows(parsed: DataFrame) -> DataFrame:
     """Distinct (first_name, last_name, phone) of rows with a usable phone."""
     return parsed.where(phone_usable()).select("first_name", "last_name", "phone").distinct()
 
 
-def sale_tuples(parsed: DataFrame) -> DataFrame:
-    """Distinct purchases of rows that can resolve: no parse error and usable brand,
-    model, color and phone. Identical purchases under different ids collapse here."""
-    usable = no_bad_flags() & brand_usable() & model_usable() & color_usable() & phone_usable()
-    return parsed.where(usable).select(*TUPLE_COLUMNS).distinct()
-
-
 def resolve_sales(tuples: DataFrame, models: DataFrame, customers: DataFrame,
                   colors: DataFrame | None = None, model_count: int | None = None,
                   color_count: int | None = None) -> DataFrame:

@@ -145,15 +145,18 @@ MONTH_RESULT = T.StructType([S("month", T.IntegerType()), S("year", T.IntegerTyp
                              S("price_avg", T.DecimalType(10, 2))])
 
 
-def _running_report_handler(spark: SparkSession, root: str, schemas, report):
+def _running_report_handler(spark: SparkSession, root: str, schemas, report, keep_sale=None):
+    """``keep_sale`` limits the purchases kept in state to those the report can use."""
     state = BatchState(spark, root, schemas)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def body():
             keys = _batch_keys(batch, ["brand", "customer", "sale"])
+            sales_in = _kind(keys, "sale", TUPLE_SCHEMA)
+            if keep_sale is not None:
+                sales_in = sales_in.where(keep_sale)
             tuples = state.table("tuples").unionByName(
-                state.stage("tuples", only_new(_kind(keys, "sale", TUPLE_SCHEMA), state.table("tuples"),
-                                               list(TUPLE_SCHEMA.names))))
+                state.stage("tuples", only_new(sales_in, state.table("tuples"), list(TUPLE_SCHEMA.names))))
             origins = state.table("origins").unionByName(
                 state.stage("origins", only_new(_kind(keys, "brand", ORIGINS_SCHEMA), state.table("origins"),
                                                 list(ORIGINS_SCHEMA.names))))
@@ -173,8 +176,9 @@ def avg_price_by_brand_year_handler(spark: SparkSession, root: str):
 
 
 def avg_price_by_month_handler(spark: SparkSession, root: str, year: int = 2022):
+    in_year = (F.col("sale_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("sale_date") < F.lit(dt.date(year + 1, 1, 1)))
     return _running_report_handler(spark, root, _avg_schemas(MONTH_RESULT),
-                                   lambda sales: R.avg_price_by_month(sales, year))
+                                   lambda sales: R.avg_price_by_month(sales, year), keep_sale=in_year)
 
 
 def avg_price_by_brand_year_result(spark: SparkSession, root: str) -> DataFrame:
