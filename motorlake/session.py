@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Broadcast a dimension only when its counted size is at most this many rows.
 BROADCAST_MAX_ROWS_KEY = "motorlake.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+DEFAULT_BROADCAST_MAX_ROWS = 250_000
 
 
 def build_session(master: str = "local[*]", app_name: str = "motorlake",
