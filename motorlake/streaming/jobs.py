@@ -76,36 +76,70 @@ def audit_casts_result(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ quarantine
 RAW_FIELDS = list(STAGING_SCHEMA.fields)
 QUARANTINE_SCHEMAS = {
-    "seen_ids": T.StructType([S("id", LONG)]),
+    # Each id's first delivery: where it sits in the feed (file and row index).
+    "seen_ids": T.StructType([S("id", LONG), S("file", STR), S("row", LONG)]),
     "reasons": T.StructType([S("id", LONG), S("reason", STR)]),
     "rows": T.StructType(RAW_FIELDS + [S("reasons", T.ArrayType(STR))]),
 }
 
 
+def _earlier_rows(spark: SparkSession, positions: DataFrame) -> DataFrame:
+    """Original rows at the given feed positions (file, row), read back from those files.
+
+    Only the files that hold such rows are read; their names (not their rows) come to
+    the driver.
+    """
+    files = [r["file"] for r in positions.select("file").distinct().collect()]
+    if not files:
+        return spark.createDataFrame([], STAGING_SCHEMA)
+    feed = spark.read.schema(STAGING_SCHEMA).parquet(*files).select(
+        *STAGING_SCHEMA.names, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return feed.join(positions, (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row")),
+                     "left_semi").select(*STAGING_SCHEMA.names)
+
+
 def quarantine_handler(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF):
+    """Set aside rows that break a row-level rule, and every delivery of a repeated id.
+
+    The first delivery of an id that repeats in a later micro-batch is read back from
+    its place in the feed, so it is quarantined with its original columns as well.
+    """
     state = BatchState(spark, root, QUARANTINE_SCHEMAS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def body():
-            b = _persisted(batch.select(*STAGING_SCHEMA.names))
-            ids = b.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+            has_pos = FEED_POSITION in batch.columns
+            b = _persisted(batch.select(*STAGING_SCHEMA.names, *([FEED_POSITION] if has_pos else [])))
+            first = (F.min(F.col(FEED_POSITION)) if has_pos
+                     else F.struct(F.lit(None).cast("string").alias("file"), F.lit(None).cast("long").alias("row")))
+            ids = b.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"))
             seen = state.table("seen_ids")
-            seen_before = ids.join(seen.select(F.col("id").alias("_sid")),
-                                   F.col("id").eqNullSafe(F.col("_sid")), "left_semi").select("id")
-            repeated = ids.where(F.col("_n") >= 2).select("id").unionByName(seen_before).distinct()
-            flagged = (rows_with_reasons(b, as_of)
-                       .join(repeated.select("id", F.lit(True).alias("_rep")), "id", "left"))
+            seen_pos = seen.select(F.col("id").alias("_sid"), "file", "row")
+            earlier = (ids.join(seen_pos, F.col("id").eqNullSafe(F.col("_sid")), "inner")
+                       .select(F.col("_sid").alias("id"), "file", "row"))
+            repeated = ids.where(F.col("_n") >= 2).select("id").unionByName(earlier.select("id")).distinct()
+            current = b.select(*STAGING_SCHEMA.names)
+            if has_pos:
+                current = current.unionByName(_earlier_rows(spark, earlier.where(F.col("file").isNotNull())))
+            flagged = rows_with_reasons(current, as_of).join(repeated.select("id", F.lit(True).alias("_rep")), "id", "left")
             rows = flagged.select(*[f.name for f in RAW_FIELDS],
                                   add_reason(F.col("reasons"), F.col("_rep"), "repeated_id").alias("reasons"))
             rows = state.stage("rows", rows.where(F.size("reasons") > 0))
             pairs = rows.select("id", F.explode("reasons").alias("reason")).distinct()
             state.stage("reasons", only_new(pairs, state.table("reasons"), ["id", "reason"]))
-            state.stage("seen_ids", only_new(ids.select("id"), seen, ["id"]))
+            fresh = only_new(ids.select("id", F.col("_first.file").alias("file"), F.col("_first.row").alias("row")),
+                             seen, ["id"])
+            state.stage("seen_ids", fresh)
             b.unpersist()
         run_once(state, batch_id, body)
     return handle
 
 
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined rows: original columns and the reasons they were set aside."""
+    return BatchState(spark, root, QUARANTINE_SCHEMAS).table("rows")
+
+
 def quarantine_result(spark: SparkSession, root: str) -> DataFrame:
     return BatchState(spark, root, QUARANTINE_SCHEMAS).table("reasons")
 

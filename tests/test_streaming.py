@@ -101,3 +101,15 @@ def test_continuous_load_never_renumbers(spark):
         assert len(ids) == len(set(ids)), table
         now = {tuple(str(v) for v in r[1:]): r[0] for r in rows}
         assert all(now[k] == v for k, v in before[table].items()), table
+
+
+def test_quarantine_copies_first_delivery_of_later_repeats(spark):
+    folder, parts = _split_feed(4)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _release(folder, parts, 0, 4)
+    _run(spark, folder, root, SJ.quarantine_handler)
+    rows = SJ.quarantine_rows(spark, f"{root}/state")
+    repeated = rows.where("array_contains(reasons, 'repeated_id')").groupBy("id").count()
+    raw = read_staging(spark, staging_path(sf_dir("sf0.001")))
+    want = {r["id"]: r["count"] for r in raw.groupBy("id").count().where("count >= 2").collect()}
+    assert {r["id"]: r["count"] for r in repeated.collect()} == want
