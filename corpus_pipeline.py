@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from motorlake.llm import ngram_join, quality_rules, token_files
+from motorlake.llm import decontaminate, ngram_join, quality_rules, source_mix, token_files
 from motorlake.session import materialize
 
 
@@ -25,6 +24,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return ngram_join.drop_near_duplicates(docs)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that hold an item of the benchmark table."""
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take or repeat parts of documents so that the sources have their target shares."""
+    return source_mix.mix_documents(docs)
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents' token files."""
     return token_files.encode_documents(spark, docs)
@@ -33,6 +42,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", keep_good),
     ("near duplicates", keep_one_of_each),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("source mix", mix),
     ("token files", write_tokens),
 ]
 

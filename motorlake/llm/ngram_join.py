@@ -12,8 +12,9 @@ Pairs are only compared where they can still matter:
 * a class needs that share of its n-grams in other classes which the threshold asks for;
 * within a class, blocks are ordered from rare to frequent, and two classes can only reach the
   threshold if the first block that they share leaves enough n-grams behind it;
-* every class is first compared with the smallest class that shares such a block. Only classes
-  that are still in different components after that are compared pair by pair.
+* every class is first compared with the most typical class that shares such a block, the one
+  whose n-grams are the most frequent. Only classes that are still in different components
+  after that are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -123,9 +124,10 @@ def _fold(table: pa.Table) -> pa.Table:
 
 
 def _shared_blocks(docs: DataFrame, sizes: DataFrame, text_column: str, n: int, fragments: int, percent: int) -> DataFrame:
-    """(set_key, n, block, weight, frequency, left) of every class that can have a partner.
+    """(set_key, n, block, weight, left, typical) of every class that can have a partner.
 
-    ``left`` is the number of n-grams in this block and in the class's more frequent ones.
+    ``left`` is the number of n-grams in this block and in the class's more frequent ones;
+    ``typical`` is the mean frequency of the class's n-grams.
     """
     pieces = _scatter(docs, text_column, n, fragments)
     folded = pieces.groupBy("fragment").applyInArrow(_fold, "block long, set_key long, weight long")
@@ -138,7 +140,8 @@ def _shared_blocks(docs: DataFrame, sizes: DataFrame, text_column: str, n: int,
     frequency = blocks.groupBy("block").agg(F.count("*").alias("frequency")).filter("frequency > 1")
     blocks = blocks.join(frequency, "block")
     by_set = "partition by set_key order by frequency desc, block rows between unbounded preceding and current row"
-    return materialize(blocks.selectExpr("set_key", "n", "block", "weight", "frequency", f"sum(weight) over ({by_set}) as left"), "ngram-classes")
+    typical = "sum(weight * frequency) over (partition by set_key) / n as typical"
+    return materialize(blocks.selectExpr("set_key", "n", "block", "weight", f"sum(weight) over ({by_set}) as left", typical), "ngram-classes")
 
 
 def _links(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
@@ -152,10 +155,10 @@ def _links(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
 def _set_components(blocks: DataFrame, percent: int) -> DataFrame:
     """(set_key, component) of every class that is linked with another."""
     # Ordered from rare to frequent, the first shared block of a pair leaves the pair's whole overlap.
-    heads = blocks.filter(F.col("left") * 100 >= F.col("n") * percent).select("set_key", "n", "block", "left")
+    heads = blocks.filter(F.col("left") * 100 >= F.col("n") * percent).select("set_key", "n", "block", "left", "typical")
     reach = f"least(left, left_b) * {100 + percent} >= (n + n_b) * {percent}"
-    centre = heads.groupBy("block").agg(F.min(F.struct("set_key", "n", "left")).alias("c")).selectExpr("block", "c.set_key as b", "c.n as n_b", "c.left as left_b")
-    star = heads.join(centre, "block").filter(f"set_key <> b and {reach}").selectExpr("set_key as a", "b").distinct()
+    centre = heads.groupBy("block").agg(F.max(F.struct("typical", "set_key", "n", "left")).alias("c")).selectExpr("block", "c.set_key as b", "c.n as n_b", "c.left as left_b")
+    star = heads.join(centre, "block").filter(f"set_key <> b and {reach}").selectExpr("least(set_key, b) as a", "greatest(set_key, b) as b").distinct()
     found = connected_components(_links(star, blocks, percent))
     # What is left: classes that share a block and are still apart. The block's largest component
     # only stands on one side of the join, so that members of one family never meet each other.
@@ -170,7 +173,7 @@ def _set_components(blocks: DataFrame, percent: int) -> DataFrame:
         "component_a <> component_b and (component_b = main or a < b)"
         f" and least(left_a, left_b) * {100 + percent} >= (n_a + n_b) * {percent}"
     )
-    late = _links(rest.select("a", "b").distinct(), blocks, percent)
+    late = _links(rest.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct(), blocks, percent)
     return connected_components(found.selectExpr("node as a", "component as b").union(late)).withColumnRenamed("node", "set_key")
 
 

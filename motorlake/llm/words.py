@@ -10,12 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACES = r"[ \x09-\x0D]+"
-
-
 def words(text: str | Column) -> Column:
     """The words of a text as an array; empty for null."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
+    text = F.coalesce(text, F.lit(""))
+    for space in "\t\n\v\f\r":  # splitting at one character takes no regular expression
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def count_words(text: str | Column) -> Column:
