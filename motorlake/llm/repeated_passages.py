@@ -44,6 +44,10 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 wide = min(NEIGHBOURS, len(own))
                 near = np.lib.stride_tricks.sliding_window_view(own, wide)
                 chosen = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+                # Where words repeat over and over, the first run stands for those close after it.
+                order = chosen[np.lexsort((chosen, own[chosen]))]
+                again = (own[order[1:]] == own[order[:-1]]) & (np.diff(order) <= NEIGHBOURS)
+                chosen = np.sort(order[np.r_[True, ~again]])
                 found.append(own[chosen])
                 place.append(chosen)
                 owner.append(np.full(len(chosen), first + row))
