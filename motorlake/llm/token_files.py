@@ -18,7 +18,7 @@ from motorlake.llm.text_arrays import text_slices
 from motorlake.session import new_run_id, scratch_path
 
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_200_000
 _SEGMENTS = "part int, segment int, first long, n_ids long, doc_ids binary, lengths binary, ids binary"
 
 
