@@ -29,7 +29,7 @@ from motorlake.operators.parse import (
     brand_usable, color_usable, model_usable, no_bad_flags, phone_usable,
 )
 from motorlake.schemas import SALE_NATURAL_KEY
-from motorlake.session import broadcast_max_rows, materialize
+from motorlake.session import materialize
 
 BRAND_KEY = ["brand_name", "origin_country"]
 MODEL_KEY = ["brand_name", "origin_country", "model_name", "gasoline_consumption"]
@@ -39,23 +39,12 @@ TUPLE_COLUMNS = ["brand_name", "model_name", "gasoline_consumption", "color_name
                  "price", "discount", "sale_date"]
 
 
-def sized(df: DataFrame, rows: int | None) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within the configured bound.
-
-    Without a count the join is left to the planner, which broadcasts from file
-    statistics or, under adaptive execution, from the measured shuffle size.
-    """
-    if rows is not None and rows <= broadcast_max_rows(df.sparkSession):
-        return F.broadcast(df)
-    return df
-
-
 # ----------------------------------------------------------------- natural-key rows
-def model_rows(keys: DataFrame, brands: DataFrame, brand_rows_count: int | None = None) -> DataFrame:
+def model_rows(keys: DataFrame, brands: DataFrame) -> DataFrame:
     """Attach every brand row of equal name to each model key (a brand with two origins
     gives its models twice). Carries ``brand_id`` when ``brands`` has it."""
     brand_cols = [c for c in ("brand_id", "brand_name", "origin_country") if c in brands.columns]
-    return keys.join(sized(brands.select(*brand_cols), brand_rows_count), "brand_name")
+    return keys.join(brands.select(*brand_cols), "brand_name")
 
 
 def customer_rows(parsed: DataFrame) -> DataFrame:
@@ -64,8 +53,7 @@ def customer_rows(parsed: DataFrame) -> DataFrame:
 
 
 def resolve_sales(tuples: DataFrame, models: DataFrame, customers: DataFrame,
-                  colors: DataFrame | None = None, model_count: int | None = None,
-                  color_count: int | None = None) -> DataFrame:
+                  colors: DataFrame | None = None) -> DataFrame:
     """Resolve purchases to model, color and customer rows (all inner joins).
 
     Models match on brand_name, model_name and consumption (nulls equal), colors on
@@ -77,12 +65,12 @@ def resolve_sales(tuples: DataFrame, models: DataFrame, customers: DataFrame,
     m = models.select(F.col("brand_name").alias("_m_brand"), F.col("model_name").alias("_m_model"),
                       F.col("gasoline_consumption").alias("_m_cons"), "origin_country", *m_ids)
     joined = tuples.join(
-        sized(m, model_count),
+        m,
         (F.col("brand_name") == F.col("_m_brand")) & (F.col("model_name") == F.col("_m_model"))
         & F.col("gasoline_consumption").eqNullSafe(F.col("_m_cons")),
     ).drop("_m_brand", "_m_model", "_m_cons")
     if colors is not None:
-        joined = joined.join(sized(colors, color_count), "color_name")
+        joined = joined.join(colors, "color_name")
     # The customer side is as large as the feed: a shuffled join, where adaptive
     # execution splits the partition of a hot phone (a fleet buyer) across tasks.
     joined = joined.join(customers, "phone")
@@ -197,8 +185,7 @@ def build_customers(parsed: DataFrame) -> Keyed:
 
 def build_sales(parsed: DataFrame, models: Keyed, colors: Keyed, customers: Keyed) -> Keyed:
     tuples = _of(_keys_or_parse(parsed, "sale"), "sale", TUPLE_COLUMNS)
-    resolved = resolve_sales(tuples, models.df, customers.df, colors.df,
-                             model_count=models.rows, color_count=colors.rows)
+    resolved = resolve_sales(tuples, models.df, customers.df, colors.df)
     keyed = assign_dense_ids(resolved, "sale_id", SALE_NATURAL_KEY)
     return Keyed(keyed.df.select("sale_id", "model_id", "customer_id", "color_id", *SALE_NATURAL_KEY),
                  keyed.rows)

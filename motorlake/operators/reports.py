@@ -162,28 +162,17 @@ def revenue_by_origin_and_year(matched: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------- approximate
-def approx_distinct_buyers_by_brand(parsed: DataFrame, relative_sd: float = 0.01,
-                                    exact_below: int = 1000) -> DataFrame:
-    """Rows and an estimate of distinct phones per brand.
-
-    Every brand gets a HyperLogLog++ estimate (1% standard error); sketches merge
-    map-side, so a hot brand costs one small sketch per task. Brands whose estimate is
-    under ``exact_below`` are then counted exactly, because a sketch cannot promise
-    exact answers for small sets: their distinct (brand, phone) pairs are few by
-    construction, and partial aggregation collapses repeats before the shuffle.
+def approx_distinct_buyers_by_brand(parsed: DataFrame, log_size: int = 14) -> DataFrame:
+    """Rows and an estimate of distinct phones per brand, in one pass.
+
+    A theta sketch keeps up to 2^``log_size`` hashed phones: it is exact for fewer buyers and
+    has a standard error under 1% beyond. Sketches merge before the shuffle, so a hot brand
+    costs one small sketch per task.
     """
     rows = parsed.where(F.col("brand_name").isNotNull() & (F.col("brand_name") != F.lit("null")))
-    estimates = rows.groupBy("brand_name").agg(
+    return rows.groupBy("brand_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("phone", relative_sd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select("brand_name")
-    exact = (rows.where(F.col("phone").isNotNull()).join(small, "brand_name", "left_semi")
-             .select("brand_name", "phone").distinct()
-             .groupBy("brand_name").agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimates.join(exact, "brand_name", "left")
-            .select("brand_name", "rows",
-                    F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_estimate")).cast("double").alias("buyers_estimate")))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("phone", log_size)), F.lit(0)).cast("double").alias("buyers_estimate"))
 
 
 def approx_list_price_quantiles_by_origin(matched: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -21,10 +21,10 @@ from motorlake.operators.denormalize import denormalize_sale_facts
 from motorlake.operators.parse import parse_staging
 from motorlake.plans import load as L
 from motorlake.streaming import jobs as SJ
-from motorlake.streaming.state import run_to_end, staging_stream
-from motorlake.session import new_run_id, scratch_path
-from motorlake.sources.ingest import accepted_rows
-from motorlake.sources.tables import PUBLISHED_FILES, STAGING_FILE, read_published, read_staging, staging_path
+from motorlake.streaming.state import run_to_end, table_stream
+from motorlake.session import materialize, new_run_id, scratch_path
+from motorlake.sources.ingest import ingest_feed
+from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_staging, staging_path
 from motorlake.sources.warehouse import Warehouse
 
 
@@ -115,8 +115,8 @@ def avg_price_by_brand_year_v1_job(spark: SparkSession, data_dir: str) -> DataFr
     return R.avg_price_by_brand_year(_matched_pub(spark, data_dir), apply_discount=True)
 
 
-def avg_price_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_price_by_month(read_published(spark, data_dir, "sales"))
+def avg_price_by_month_job(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    return R.avg_price_by_month(read_published(spark, data_dir, "sales"), year=year)
 
 
 def avg_price_by_month_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,8 @@ def list_price_range_by_origin_job(spark: SparkSession, data_dir: str) -> DataFr
     return R.list_price_range_by_origin(_matched_pub(spark, data_dir))
 
 
-def count_customers_by_prefix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.count_customers_by_prefix(read_published(spark, data_dir, "customers"))
+def count_customers_by_prefix_job(spark: SparkSession, data_dir: str, prefix: str = "+1") -> DataFrame:
+    return R.count_customers_by_prefix(read_published(spark, data_dir, "customers"), prefix)
 
 
 def revenue_by_origin_and_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +243,11 @@ def staging_completeness_profile_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.quarantine_staging_rows(read_staging_job(spark, data_dir))
+    """Write the rows that break a rule, with their reasons, and list (id, reason) from there."""
+    store = _scratch_warehouse(spark, "quarantine")
+    rows = D.quarantine_reasons(read_staging_job(spark, data_dir)).where(F.size("reasons") > 0)
+    store.publish({"staging_quarantine": rows})
+    return store.read("staging_quarantine").select("id", F.explode("reasons").alias("reason")).distinct()
 
 
 # ------------------------------------------------------------------ loads and merges
@@ -281,19 +285,28 @@ def run_car_shop_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_customers_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.upsert_customers(read_published(spark, data_dir, "customers"), _parsed(spark, data_dir))
+    """Merge the feed's customers and publish the merged table in place of the old one."""
+    merged = materialize(M.upsert_customers(read_published(spark, data_dir, "customers"), _parsed(spark, data_dir)), "customers")
+    _scratch_warehouse(spark, "customers").publish({"customers": merged.drop("is_new")})
+    return merged
 
 
 def merge_sales_into_published_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed(spark, data_dir)
     sales, brands, models, colors, customers = _pub(spark, data_dir, "sales", "brands", "models", "colors", "customers")
     merged_customers = M.upsert_customers(customers, parsed)
-    out = M.merge_sales(parsed, sales, brands, models, colors, merged_customers)
+    out = materialize(M.merge_sales(parsed, sales, brands, models, colors, merged_customers), "new-sales")
+    store = _scratch_warehouse(spark, "sales")
+    store.publish({"sales": sales})
+    store.change(append={"sales": out.select(*sales.columns)})
     return out.select("sale_id", "model_id", "color_id", "phone", "price", "discount", "sale_date")
 
 
 def ingest_staging_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_rows(read_staging_job(spark, data_dir))
+    """Ingest the feed into a staging table, with its conflicts in quarantine, and read it back."""
+    store = _scratch_warehouse(spark, "ingest")
+    ingest_feed(read_staging_job(spark, data_dir), store)
+    return store.read("staging_sales")
 
 
 # ------------------------------------------------------------------ streaming
@@ -304,7 +317,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str, handler_factory, resu
     checkpoint folder, so each call is a complete run from an empty state.
     """
     root = scratch_path(spark, "streams", name, new_run_id())
-    stream = staging_stream(spark, data_dir, file_glob=f"{STAGING_FILE}.parquet")
+    stream = table_stream(spark, staging_path(data_dir))
     run_to_end(stream, handler_factory(spark, f"{root}/state"), f"{root}/checkpoint")
     return result_fn(spark, f"{root}/state")
 

@@ -13,11 +13,6 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Broadcast a dimension only when its counted size is at most this many rows.
-BROADCAST_MAX_ROWS_KEY = "motorlake.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 250_000
-
-
 def build_session(master: str = "local[*]", app_name: str = "motorlake",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC dates."""
@@ -87,10 +82,6 @@ def materialize(df: DataFrame, purpose: str = "table", partition_by: list[str] |
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_MAX_ROWS_KEY, str(DEFAULT_BROADCAST_MAX_ROWS)))
-
-
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -41,8 +41,8 @@ def ingest_feed(raw: DataFrame, store: Warehouse, table: str = "staging_sales",
     """Append the feed's clean rows to the staging table and its conflicts to quarantine.
 
     Ids already staged are skipped when their row is unchanged and quarantined when it
-    differs, so a rerun with the same file leaves the staging table unchanged. One
-    commit covers both tables.
+    differs. An id in quarantine stays there with every new row that it gets. A rerun with
+    the same file changes neither table. One commit covers both.
     """
     accepted = accepted_rows(raw)
     conflicts = conflicting_rows(raw)
@@ -55,6 +55,11 @@ def ingest_feed(raw: DataFrame, store: Warehouse, table: str = "staging_sales",
         accepted = joined.where(F.col("_sid").isNull()).select(*RAW_COLUMNS)
         conflicts = conflicts.unionByName(changed)
     if store.has(quarantine):
-        seen = store.read(quarantine).select("id").distinct()
-        conflicts = conflicts.join(seen, "id", "left_anti")
+        held = store.read(quarantine).select(*RAW_COLUMNS)
+        ids = held.select("id").distinct()
+        conflicts = conflicts.unionByName(accepted.join(ids, "id", "left_semi").select(*RAW_COLUMNS))
+        accepted = accepted.join(ids, "id", "left_anti").select(*RAW_COLUMNS)
+        row = F.struct(*RAW_COLUMNS)
+        known = held.select(row.alias("_held")).distinct()
+        conflicts = conflicts.join(known, row.eqNullSafe(F.col("_held")), "left_anti")
     return store.change(append={table: accepted, quarantine: conflicts})

@@ -1,10 +1,10 @@
 """The published warehouse: five Parquet tables behind a commit manifest.
 
 Each write goes to a fresh folder that no reader sees yet. A change becomes visible
-only when a new manifest file is created next to the previous ones; the manifest lists
-the folders that make up each table. Creating a file that must not exist yet is the
-commit, so a failed or stopped job leaves the last committed tables intact, and a
-rerun starts from them again. Folders are never deleted by this module; folders of
+only when a new manifest file appears next to the previous ones; the manifest lists the
+folders that make up each table. It is written under a draft name first. Renaming the
+complete file to a name that must not exist yet is the commit, so a failed or stopped
+job leaves the last committed tables intact, and a rerun starts from them again. Folders are never deleted by this module; folders of
 uncommitted writes are left for the operator's retention policy.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.schemas import WAREHOUSE_SCHEMAS
@@ -59,16 +60,29 @@ class Warehouse:
         path = self._Path(f"{self._manifest_dir()}/{version:010d}.json")
         merged_meta = {**base.get("meta", {}), **(meta or {})}
         body = json.dumps({"version": version, "tables": tables, "meta": merged_meta}, sort_keys=True).encode("utf-8")
-        try:
-            out = self._fs.create(path, False)
-        except Exception as exc:  # the file exists: someone else committed this version
-            raise CommitConflict(f"manifest version {version} already exists") from exc
+        draft = self._Path(f"{self._manifest_dir()}/draft-{new_run_id()}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(body))
         finally:
             out.close()
+        self._publish_draft(draft, path, version)
         return version
 
+    def _publish_draft(self, draft, path, version: int) -> None:
+        """Give a complete manifest its final name, unless another writer has taken it."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        rename = getattr(hadoop, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.NONE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(path), options)
+        except Py4JJavaError as exc:
+            if "FileAlreadyExistsException" in str(exc.java_exception):
+                raise CommitConflict(f"manifest version {version} already exists") from exc
+            raise
+
     # ----------------------------------------------------------------- reads
     def has(self, table: str) -> bool:
         return table in self.manifest()["tables"]

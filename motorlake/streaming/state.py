@@ -102,6 +102,16 @@ def staging_stream(spark: SparkSession, directory: str, file_glob: str | None =
                                                      F.col("_metadata.row_index").alias("row")).alias(FEED_POSITION))
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The staging feed at ``path`` as a stream: a folder of part files, or a single file."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return staging_stream(spark, path)
+    # A stream reads folders only, so a single file is picked from its folder by name.
+    return staging_stream(spark, str(location.getParent()), file_glob=location.getName())
+
+
 def run_to_end(stream: DataFrame, handler, checkpoint: str):
     """Process everything available now, in as many micro-batches as the source makes,
     then stop. Progress is kept in ``checkpoint`` for the next run."""

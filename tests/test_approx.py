@@ -26,7 +26,7 @@ def test_distinct_buyers_within_bounds(spark):
 def test_distinct_buyers_on_large_groups_uses_sketch(spark):
     parsed = parse_staging(read_staging(spark, staging_path(sf_dir("sf0.01"))))
     got = {r["brand_name"]: r["buyers_estimate"]
-           for r in R.approx_distinct_buyers_by_brand(parsed, exact_below=10).collect()}
+           for r in R.approx_distinct_buyers_by_brand(parsed, log_size=10).collect()}
     exact = {r["brand_name"]: r["b"] for r in parsed.where("brand_name IS NOT NULL AND brand_name <> 'null'")
              .groupBy("brand_name").agg(F.count_distinct("phone").alias("b")).collect()}
     for brand, value in exact.items():
