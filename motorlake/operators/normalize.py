@@ -165,7 +165,7 @@ def build_brands(parsed: DataFrame, require_origin: bool = False) -> Keyed:
 
 def build_models(parsed: DataFrame, brands: Keyed) -> Keyed:
     keys = _keys_or_parse(parsed, "model")
-    rows = model_rows(_of(keys, "model", ["brand_name", "model_name", "gasoline_consumption"]), brands.df, brands.rows)
+    rows = model_rows(_of(keys, "model", ["brand_name", "model_name", "gasoline_consumption"]), brands.df)
     keyed = assign_dense_ids(rows, "model_id", MODEL_KEY)
     return Keyed(keyed.df.select("model_id", "model_name", "brand_id", "brand_name",
                                  "origin_country", "gasoline_consumption"), keyed.rows)
