@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from motorlake.functions.text import rtrim_spaces, trim_spaces
 from motorlake.schemas import LENGTH_LIMITS
 
-DEFAULT_AS_OF = dt.date(2025, 12, 31)
+
+def day(as_of: dt.date | None) -> Column:
+    """The given day, or else today."""
+    return F.current_date() if as_of is None else F.lit(as_of)
 
 
 def _c(name: str) -> Column:
@@ -35,7 +38,7 @@ class TableRules:
     not_null: list[str] = field(default_factory=list)
     foreign: list[tuple[str, str, str]] = field(default_factory=list)  # (column, parent, parent key)
     lengths: dict[str, int] = field(default_factory=dict)
-    checks: dict[str, Callable[[dt.date], Column]] = field(default_factory=dict)  # rule -> violated
+    checks: dict[str, Callable[[dt.date | None], Column]] = field(default_factory=dict)  # rule -> violated
     order: list[str] = field(default_factory=list)
 
 
@@ -75,7 +78,7 @@ def _rules() -> dict[str, TableRules]:
                                 ("color_id", "colors", "color_id")],
             checks={"chk_price_positive": lambda _: _c("price") <= 0,
                     "chk_discount_range": lambda _: (_c("discount") < 0) | (_c("discount") > 100),
-                    "chk_sale_date_not_future": lambda as_of: _c("sale_date") > F.lit(as_of)},
+                    "chk_sale_date_not_future": lambda as_of: _c("sale_date") > day(as_of)},
             order=["primary_key", "foreign_key_model_id", "foreign_key_customer_id", "foreign_key_color_id",
                    "chk_price_positive", "chk_discount_range", "chk_sale_date_not_future"]),
     }
@@ -140,7 +143,7 @@ def length_violations(df: DataFrame, table_name: str, id_col: str, limits: dict[
 
 
 def check_violations(df: DataFrame, table_name: str, id_col: str,
-                     checks: dict[str, Callable[[dt.date], Column]], as_of: dt.date) -> DataFrame:
+                     checks: dict[str, Callable[[dt.date | None], Column]], as_of: dt.date | None) -> DataFrame:
     """Rows breaking named rules (only a true violation predicate counts)."""
     broken = F.array_compact(F.array(*[F.when(pred(as_of), F.lit(rule)) for rule, pred in checks.items()]))
     return (df.select(F.col(id_col).cast("long").alias("row_id"), F.explode(broken).alias("rule"))
@@ -181,7 +184,7 @@ def audit_lengths(tables: dict[str, DataFrame], names: dict[str, str]) -> DataFr
                    for t in rules if rules[t].lengths])
 
 
-def audit_check_rules(tables: dict[str, DataFrame], names: dict[str, str], as_of: dt.date = DEFAULT_AS_OF,
+def audit_check_rules(tables: dict[str, DataFrame], names: dict[str, str], as_of: dt.date | None = None,
                       require_origin_rule: bool = False) -> DataFrame:
     rules = table_rules(require_origin_rule)
     return _union([check_violations(tables[t], names[t], rules[t].id_col, rules[t].checks, as_of)
@@ -189,7 +192,7 @@ def audit_check_rules(tables: dict[str, DataFrame], names: dict[str, str], as_of
 
 
 # ---------------------------------------------------------------- summaries
-def _row_level_counts(df: DataFrame, table: str, r: TableRules, as_of: dt.date) -> DataFrame:
+def _row_level_counts(df: DataFrame, table: str, r: TableRules, as_of: dt.date | None) -> DataFrame:
     """One pass over the table: a conditional count per row-level rule."""
     counts = {}
     for c in r.not_null:
@@ -211,7 +214,7 @@ def _count(df: DataFrame, table: str, rule: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
-def audit_summary(tables: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
+def audit_summary(tables: dict[str, DataFrame], as_of: dt.date | None = None,
                   require_origin_rule: bool = False) -> DataFrame:
     """Violation counts per (table, rule) for every declared rule, zeros included.
 

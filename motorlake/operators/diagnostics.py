@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.text import is_blank, is_null_text, rtrim_spaces
+from motorlake.operators.audits import day
 from motorlake.operators.normalize import TUPLE_COLUMNS, model_rows, normalization_keys
 from motorlake.operators.parse import (
     brand_usable, color_usable, model_usable, no_bad_flags, parse_staging, phone_usable,
@@ -23,7 +24,6 @@ from motorlake.operators.parse import (
 from motorlake.schemas import SALE_NATURAL_KEY, STAGING_SCHEMA
 from motorlake.sources.tables import FEED_POSITION
 
-DEFAULT_AS_OF = dt.date(2025, 12, 31)
 RAW_TEXT = {"gasoline_consumption": "_raw_consumption", "discount": "_raw_discount", "date": "_raw_date",
             "price": "_raw_price"}
 
@@ -185,7 +185,7 @@ QUARANTINE_LIMITS = {"brand_name": 30, "brand_origin": 50, "model_name": 50, "co
                      "first_name": 50, "last_name": 50, "phone": 25}
 
 
-def row_reasons(as_of: dt.date = DEFAULT_AS_OF) -> Column:
+def row_reasons(as_of: dt.date | None = None) -> Column:
     """Row-level rules a parsed row breaks, as an array of reason names."""
     def flag(cond: Column, name: str) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
@@ -206,12 +206,12 @@ def row_reasons(as_of: dt.date = DEFAULT_AS_OF) -> Column:
         flag(blank_name, "name_blank"),
         flag(F.col("price") <= 0, "price_not_positive"),
         flag((F.col("discount") < 0) | (F.col("discount") > 100), "discount_out_of_range"),
-        flag(F.col("sale_date") > F.lit(as_of), "future_date"),
+        flag(F.col("sale_date") > day(as_of), "future_date"),
         flag(too_long, "too_long"),
     ))
 
 
-def rows_with_reasons(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def rows_with_reasons(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Every raw row (original columns) with the row-level rules it breaks, as an array.
 
     Rules that need other rows (``repeated_id``) are not included.
@@ -227,7 +227,7 @@ def add_reason(reasons: Column, flag: Column, name: str) -> Column:
     return F.when(F.coalesce(flag, F.lit(False)), F.array_append(reasons, F.lit(name))).otherwise(reasons)
 
 
-def quarantine_reasons(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def quarantine_reasons(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Every raw row with the array of reasons it is set aside for (possibly empty).
 
     ``repeated_id`` needs the whole feed: ids are counted in a grouped aggregation and
@@ -240,7 +240,7 @@ def quarantine_reasons(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     return joined.select(*raw_cols, add_reason(F.col("reasons"), F.col("_repeated"), "repeated_id").alias("reasons"))
 
 
-def quarantine_staging_rows(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def quarantine_staging_rows(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Distinct (id, reason) of staging rows that break a row-level rule."""
     rows = quarantine_reasons(raw, as_of)
     return rows.select("id", F.explode("reasons").alias("reason")).distinct()

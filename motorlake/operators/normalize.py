@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators.keys import Keyed, assign_dense_ids
 from motorlake.operators.parse import (
-    brand_usable, color_usable, model_usable, no_bad_flags, phone_usable,
+    brand_usable, color_usable, model_usable, phone_usable, sale_usable,
 )
 from motorlake.schemas import SALE_NATURAL_KEY
 from motorlake.session import materialize
@@ -87,7 +87,7 @@ KEY_FIELDS = [
 
 
 def normalization_keys(parsed: DataFrame, require_origin: bool = False, kinds: list[str] | None = None,
-                       store: bool = True) -> DataFrame:
+                       store: bool = True, keep_sale: Column | None = None) -> DataFrame:
     """The distinct keys of all five tables, tagged by ``kind``, from one pass.
 
     Kinds: ``brand`` (brand_name, origin_country), ``model`` (brand_name, model_name,
@@ -95,12 +95,13 @@ def normalization_keys(parsed: DataFrame, require_origin: bool = False, kinds: l
     (the purchase columns). Each row is turned into up to five tagged rows with the
     ``stack`` generator, and one ``distinct`` deduplicates them all. The result is
     written once to the shared checkpoint folder (``store``), so every table built from
-    it reads a small materialized set. ``kinds`` limits the pass to some tables.
+    it reads a small materialized set. ``kinds`` limits the pass to some tables, ``keep_sale``
+    the purchases to those of one report.
     """
     brand_ok = brand_usable()
     if require_origin:
         brand_ok = brand_ok & F.col("brand_origin").isNotNull()
-    sale_ok = no_bad_flags() & brand_usable() & model_usable() & color_usable() & phone_usable()
+    sale_ok = sale_usable() if keep_sale is None else sale_usable() & keep_sale
     columns = {
         "brand": (brand_ok, {"brand_name": "brand_name", "origin_country": "brand_origin"}),
         "model": (brand_usable() & model_usable() & ~F.col("bad_consumption"),
@@ -149,6 +150,25 @@ def natural_tables(parsed: DataFrame, require_origin: bool = False) -> NaturalTa
     return NaturalTables(brands, models, colors, customers, sales)
 
 
+def weighted_sales(purchases: DataFrame, brands: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct purchases with ``times``, the number of sales rows that each one gives.
+
+    A purchase gives one for every brand row of its name and every customer row of its
+    phone. Averages need only that number, so purchases are never multiplied out.
+    """
+    origins = brands.groupBy("brand_name").agg(F.count("*").alias("_origins"))
+    names = customers.groupBy("phone").agg(F.count("*").alias("_names"))
+    rows = purchases.join(origins, "brand_name").join(names, "phone")
+    return rows.withColumn("times", F.col("_origins") * F.col("_names")).drop("_origins", "_names")
+
+
+def feed_purchases(parsed: DataFrame, require_origin: bool = False, keep_sale: Column | None = None) -> DataFrame:
+    """The feed's ``weighted_sales``, for purchases that ``keep_sale`` selects."""
+    keys = normalization_keys(parsed, require_origin, kinds=["brand", "customer", "sale"], keep_sale=keep_sale)
+    return weighted_sales(_of(keys, "sale", TUPLE_COLUMNS), _of(keys, "brand", BRAND_KEY),
+                          _of(keys, "customer", ["first_name", "last_name", "phone"]))
+
+
 # ------------------------------------------------------------------ tables with ids
 def _keys_or_parse(source: DataFrame, kind: str, require_origin: bool = False) -> DataFrame:
     """Accept either the output of ``normalization_keys`` or parsed rows; from parsed rows

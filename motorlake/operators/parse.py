@@ -117,3 +117,8 @@ def phone_usable() -> Column:
 
 def no_bad_flags() -> Column:
     return ~(F.col("bad_consumption") | F.col("bad_price") | F.col("bad_discount") | F.col("bad_date"))
+
+
+def sale_usable() -> Column:
+    """Rows that become a sale: every part of the purchase is usable."""
+    return no_bad_flags() & brand_usable() & model_usable() & color_usable() & phone_usable()

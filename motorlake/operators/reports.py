@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.numeric import decimal6, exact_mean, round_ratio_half_away
+from motorlake.operators.parse import brand_usable, sale_usable
 
 
 def _raise(message: str):
@@ -54,9 +55,19 @@ def missing_consumption_pct(models: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------- A2 / A3
+def _weighted_totals(group_cols: list, rows: DataFrame, value: Column) -> DataFrame:
+    """Sum and number of the values, each counted ``times`` times."""
+    return rows.groupBy(*group_cols).agg(
+        F.sum(value * F.col("times")).alias("_total"),
+        F.sum(F.when(value.isNotNull(), F.col("times"))).alias("_n"))
+
+
+def _times(times: str | None) -> Column:
+    return (F.lit(1) if times is None else F.col(times)).alias("times")
+
+
 def _net_mean(group_cols: list, out_names: list[str], rows: DataFrame) -> DataFrame:
-    agg = rows.groupBy(*group_cols).agg(
-        F.sum("price").alias("_total"), F.count("price").alias("_n"))
+    agg = _weighted_totals(group_cols, rows, F.col("price"))
     return agg.select(*out_names, exact_mean(F.col("_total"), F.col("_n"), 2, "decimal(10,2)").alias("price_avg"))
 
 
@@ -65,31 +76,35 @@ def _discounted_mean(group_cols: list, out_names: list[str], rows: DataFrame) ->
     double precision and fixed to six decimals before an exact average, so the result
     does not depend on the order in which partitions are summed."""
     measure = decimal6(F.col("price").cast("double") * (F.lit(1.0) - F.col("discount") / F.lit(100.0)))
-    agg = rows.groupBy(*group_cols).agg(F.sum(measure).alias("_total"), F.count(measure).alias("_n"))
+    agg = _weighted_totals(group_cols, rows, measure)
     return agg.select(*out_names, exact_mean(F.col("_total"), F.col("_n"), 2, "decimal(12,2)").alias("price_avg"))
 
 
-def avg_price_by_brand_year(matched: DataFrame, apply_discount: bool = False) -> DataFrame:
+def avg_price_by_brand_year(matched: DataFrame, apply_discount: bool = False, times: str | None = None) -> DataFrame:
     """Mean net price per brand name and sale year, sorted by both (nulls last).
 
     Rows of equal brand name merge even under different brand ids. With
-    ``apply_discount`` the first version's doubly discounted measure is used.
+    ``apply_discount`` the first version's doubly discounted measure is used. ``times``
+    names a column with the number of sales that each row stands for.
     """
-    rows = matched.select("brand_name", F.year("sale_date").alias("year"), "price", "discount")
+    rows = matched.select("brand_name", F.year("sale_date").alias("year"), "price", "discount", _times(times))
     mean = _discounted_mean if apply_discount else _net_mean
     out = mean(["brand_name", "year"], ["brand_name", "year"], rows)
     return out.orderBy(F.col("brand_name").asc_nulls_last(), F.col("year").asc_nulls_last())
 
 
-def avg_price_by_month(sales: DataFrame, year: int = 2022, apply_discount: bool = False) -> DataFrame:
+def in_year(year: int) -> Column:
+    """Whether a sale is of that year, as a date range, which is pushed to the Parquet scan."""
+    return (F.col("sale_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("sale_date") < F.lit(dt.date(year + 1, 1, 1)))
+
+
+def avg_price_by_month(sales: DataFrame, year: int = 2022, apply_discount: bool = False, times: str | None = None) -> DataFrame:
     """Mean net price per month of one year; months without sales are absent.
 
-    The year is a half-open date range, which reaches the Parquet scan as a pushed
-    filter (``year(col) = n`` would not).
+    ``times`` names a column with the number of sales that each row stands for.
     """
-    start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
-    rows = (sales.where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end)))
-            .select(F.month("sale_date").alias("month"), F.year("sale_date").alias("year"), "price", "discount"))
+    rows = sales.where(in_year(year)).select(
+        F.month("sale_date").alias("month"), F.year("sale_date").alias("year"), "price", "discount", _times(times))
     mean = _discounted_mean if apply_discount else _net_mean
     return mean(["month", "year"], ["month", "year"], rows).orderBy("year", "month")
 
@@ -117,21 +132,43 @@ def cars_per_customer(matched: DataFrame, customer_key: list[str]) -> DataFrame:
 
 
 # ------------------------------------------------------------------- A5
-def list_price(matched: DataFrame) -> DataFrame:
+def _list_price() -> Column:
     """Price before discount, price / (1 - discount / 100), in double precision.
 
     A discount of exactly 100 fails the job with a division by zero.
     """
     divisor = F.lit(1.0) - F.col("discount") / F.lit(100.0)
-    value = F.when(divisor == 0, _raise("division by zero: a sale has a discount of 100")).otherwise(
+    return F.when(divisor == 0, _raise("division by zero: a sale has a discount of 100")).otherwise(
         F.col("price").cast("double") / divisor)
-    return matched.select(F.col("origin_country").alias("brand_origin"), value.alias("list_price"))
+
+
+def list_price(matched: DataFrame) -> DataFrame:
+    return matched.select(F.col("origin_country").alias("brand_origin"), _list_price().alias("list_price"))
 
 
 def list_price_range_by_origin(matched: DataFrame) -> DataFrame:
     """Highest and lowest list price per brand origin (null origin is a group)."""
-    agg = list_price(matched).groupBy("brand_origin").agg(
-        F.max("list_price").alias("_hi"), F.min("list_price").alias("_lo"))
+    prices = list_price(matched)
+    return _price_range(prices.select("brand_origin", F.col("list_price").alias("_hi"), F.col("list_price").alias("_lo")))
+
+
+def list_price_range_from_feed(parsed: DataFrame) -> DataFrame:
+    """The same over the sales in a parsed feed, in one pass and without its customers.
+
+    Neither customers nor repeats change a highest or lowest price. Prices are first put
+    together per brand and origin; every origin of a brand then has all the brand's sales.
+    """
+    rows = parsed.where(brand_usable()).select(
+        "brand_name", "brand_origin", sale_usable().alias("_sold"), F.when(sale_usable(), _list_price()).alias("_price"))
+    brands = rows.groupBy("brand_name", "brand_origin").agg(
+        F.max("_price").alias("_hi"), F.min("_price").alias("_lo"), F.bool_or("_sold").alias("_sold"))
+    whole = "over (partition by brand_name)"
+    ranges = brands.selectExpr("brand_origin", f"max(_hi) {whole} as _hi", f"min(_lo) {whole} as _lo", f"bool_or(_sold) {whole} as _sold")
+    return _price_range(ranges.where("_sold"))
+
+
+def _price_range(prices: DataFrame) -> DataFrame:
+    agg = prices.groupBy("brand_origin").agg(F.max("_hi").alias("_hi"), F.min("_lo").alias("_lo"))
     return agg.select(
         "brand_origin",
         F.round(decimal6(F.col("_hi")), 2).cast("decimal(20,2)").alias("price_max"),

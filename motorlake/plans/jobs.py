@@ -7,7 +7,8 @@ collected. ``data_dir`` holds ``staging_sales.parquet`` and the published tables
 
 from __future__ import annotations
 
-from functools import reduce
+import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from motorlake.sources.ingest import ingest_feed
 from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_staging, staging_path
 from motorlake.sources.warehouse import Warehouse
 
+#: The day on which the data was taken; later sales are in the future.
+SNAPSHOT_DAY = dt.date(2025, 12, 31)
+
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_staging(read_staging(spark, staging_path(data_dir)))
@@ -119,8 +123,8 @@ def avg_price_by_month_job(spark: SparkSession, data_dir: str, year: int = 2022)
     return R.avg_price_by_month(read_published(spark, data_dir, "sales"), year=year)
 
 
-def avg_price_by_month_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_price_by_month(read_published(spark, data_dir, "sales"), apply_discount=True)
+def avg_price_by_month_v1_job(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    return R.avg_price_by_month(read_published(spark, data_dir, "sales"), year, apply_discount=True)
 
 
 def cars_per_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +152,6 @@ def approx_distinct_buyers_by_brand_job(spark: SparkSession, data_dir: str) -> D
 
 
 # ------------------------------------------------------------------ reports from staging
-def _natural(spark: SparkSession, data_dir: str, require_origin: bool = False) -> N.NaturalTables:
-    return N.natural_tables(_parsed(spark, data_dir), require_origin)
-
-
 def missing_consumption_pct_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = N.normalization_keys(_parsed(spark, data_dir), kinds=["brand", "model"], store=False)
     brands = keys.where("kind = 'brand'").select(*N.BRAND_KEY)
@@ -160,23 +160,24 @@ def missing_consumption_pct_from_staging_job(spark: SparkSession, data_dir: str)
 
 
 def avg_price_by_brand_year_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_price_by_brand_year(_natural(spark, data_dir).sales)
+    return R.avg_price_by_brand_year(N.feed_purchases(_parsed(spark, data_dir)), times="times")
 
 
 def avg_price_by_brand_year_v1_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_price_by_brand_year(_natural(spark, data_dir, require_origin=True).sales, apply_discount=True)
+    return R.avg_price_by_brand_year(N.feed_purchases(_parsed(spark, data_dir), require_origin=True), apply_discount=True, times="times")
 
 
-def avg_price_by_month_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_price_by_month(_natural(spark, data_dir).sales)
+def avg_price_by_month_from_staging_job(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    purchases = N.feed_purchases(_parsed(spark, data_dir), keep_sale=R.in_year(year))
+    return R.avg_price_by_month(purchases, year, times="times")
 
 
 def cars_per_customer_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.cars_per_customer(_natural(spark, data_dir).sales, ["first_name", "last_name", "phone"])
+    return R.cars_per_customer(N.natural_tables(_parsed(spark, data_dir)).sales, ["first_name", "last_name", "phone"])
 
 
 def list_price_range_by_origin_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.list_price_range_by_origin(_natural(spark, data_dir).sales)
+    return R.list_price_range_from_feed(_parsed(spark, data_dir))
 
 
 def count_customers_by_prefix_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,15 +211,15 @@ def audit_lengths_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_check_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.audit_check_rules(_published(spark, data_dir), PUBLISHED_FILES)
+    return A.audit_check_rules(_published(spark, data_dir), PUBLISHED_FILES, SNAPSHOT_DAY)
 
 
 def audit_check_rules_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.audit_check_rules(_published(spark, data_dir), PUBLISHED_FILES, require_origin_rule=True)
+    return A.audit_check_rules(_published(spark, data_dir), PUBLISHED_FILES, SNAPSHOT_DAY, require_origin_rule=True)
 
 
 def audit_published_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.audit_summary(_published(spark, data_dir))
+    return A.audit_summary(_published(spark, data_dir), SNAPSHOT_DAY)
 
 
 # ------------------------------------------------------------------ staging diagnostics
@@ -245,7 +246,7 @@ def staging_completeness_profile_job(spark: SparkSession, data_dir: str) -> Data
 def quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that break a rule, with their reasons, and list (id, reason) from there."""
     store = _scratch_warehouse(spark, "quarantine")
-    rows = D.quarantine_reasons(read_staging_job(spark, data_dir)).where(F.size("reasons") > 0)
+    rows = D.quarantine_reasons(read_staging_job(spark, data_dir), SNAPSHOT_DAY).where(F.size("reasons") > 0)
     store.publish({"staging_quarantine": rows})
     return store.read("staging_quarantine").select("id", F.explode("reasons").alias("reason")).distinct()
 
@@ -260,13 +261,13 @@ def _scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 def audit_staging_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_staging_job(spark, data_dir)
     built = N.build_all(parse_staging(raw))
-    return L.staging_load_audit(raw, built)
+    return L.staging_load_audit(raw, built, SNAPSHOT_DAY)
 
 
 def _load_job(spark: SparkSession, data_dir: str, require_origin: bool) -> DataFrame:
     raw = read_staging_job(spark, data_dir)
     outcome = L.load_car_shop(raw, _scratch_warehouse(spark, "load_car_shop"), require_origin,
-                              raise_on_violation=False)
+                              SNAPSHOT_DAY, raise_on_violation=False)
     return outcome.audit.where(F.col("violations") > 0)
 
 
@@ -281,7 +282,7 @@ def load_car_shop_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_car_shop_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_staging_job(spark, data_dir)
-    return L.run_car_shop_script(raw, _scratch_warehouse(spark, "car_shop_script"))
+    return L.run_car_shop_script(raw, _scratch_warehouse(spark, "car_shop_script"), as_of=SNAPSHOT_DAY)
 
 
 def upsert_customers_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +328,8 @@ def stream_audit_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, "quarantine", SJ.quarantine_handler, SJ.quarantine_result)
+    handler = partial(SJ.quarantine_handler, as_of=SNAPSHOT_DAY)
+    return _stream(spark, data_dir, "quarantine", handler, SJ.quarantine_result)
 
 
 def stream_new_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from motorlake.operators import reports as R
-from motorlake.operators.audits import DEFAULT_AS_OF, audit_summary, primary_key_violations
+from motorlake.operators.audits import audit_summary, primary_key_violations
 from motorlake.operators.diagnostics import audit_casts
 from motorlake.operators.normalize import BuiltTables, build_all, published_columns
 from motorlake.operators.parse import parse_staging
@@ -51,7 +51,7 @@ def raw_sales_audit(raw: DataFrame) -> DataFrame:
     return pk.unionByName(cast_rows).select("table_name", "rule", F.col("violations").cast("long"))
 
 
-def staging_load_audit(raw: DataFrame, built: BuiltTables, as_of: dt.date = DEFAULT_AS_OF,
+def staging_load_audit(raw: DataFrame, built: BuiltTables, as_of: dt.date | None = None,
                        require_origin_rule: bool = False) -> DataFrame:
     """Violation counts of every rule of the built tables and of the feed, zeros included."""
     summary = audit_summary(published_columns(built), as_of, require_origin_rule)
@@ -67,11 +67,12 @@ class LoadOutcome:
 
 
 def load_car_shop(raw: DataFrame, warehouse: Warehouse | None, require_origin: bool = False,
-                  as_of: dt.date = DEFAULT_AS_OF, raise_on_violation: bool = True) -> LoadOutcome:
+                  as_of: dt.date | None = None, raise_on_violation: bool = True) -> LoadOutcome:
     """Normalize, audit, then publish all five tables only when clean.
 
     ``require_origin`` selects the first rule version: brands need an origin and a
-    blank origin violates a rule. On violations nothing is written; by default
+    blank origin violates a rule. Sales after ``as_of`` (today, if not given) violate one too.
+    On violations nothing is written; by default
     ``LoadRejected`` names the first violated rule.
     """
     built = build_all(parse_staging(raw), require_origin)
@@ -103,13 +104,14 @@ def script_reports(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_car_shop_script(raw: DataFrame, warehouse: Warehouse, require_origin: bool = False,
-                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: dt.date | None = None) -> DataFrame:
     """Create and load the tables, then answer the six reports.
 
     When the load is clean the reports read the published tables. When the audit
     rejects the feed nothing is published, and the reports describe the tables as
     built, flagged ``published = false``, so the run still shows what the feed holds.
     """
+    warehouse.create_tables()
     outcome = load_car_shop(raw, warehouse, require_origin, as_of, raise_on_violation=False)
     if outcome.version is not None:
         tables = {t: warehouse.read(t) for t in ("brands", "models", "colors", "customers", "sales")}

@@ -89,9 +89,11 @@ class Warehouse:
 
     def read(self, table: str, manifest: dict | None = None) -> DataFrame:
         parts = (manifest or self.manifest())["tables"].get(table)
-        if not parts:
+        if parts is None:
             raise KeyError(f"table {table!r} is not published under {self.root}")
         schema = WAREHOUSE_SCHEMAS.get(table)
+        if not parts:  # created, and not loaded yet
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*[f"{self.root}/{p}" for p in parts])
 
@@ -119,6 +121,12 @@ class Warehouse:
     def _write(self, table: str, df: DataFrame) -> str:
         return self.write_folder(table, df)
 
+    def create_tables(self) -> int:
+        """Publish those of the five tables that do not exist yet, without rows."""
+        base = self.manifest()
+        missing = {name: [] for name in WAREHOUSE_SCHEMAS if name not in base["tables"]}
+        return self._commit(base, {**base["tables"], **missing}) if missing else base["version"]
+
     def publish(self, tables: dict[str, DataFrame]) -> int:
         """Replace the given tables together (full refresh); one commit for all."""
         base = self.manifest()

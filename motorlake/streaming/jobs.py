@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from motorlake.operators import normalize as N
 from motorlake.operators import reports as R
-from motorlake.operators.diagnostics import DEFAULT_AS_OF, add_reason, rows_with_reasons
+from motorlake.operators.diagnostics import add_reason, rows_with_reasons
 from motorlake.operators.keys import assign_dense_ids
 from motorlake.operators.parse import parse_staging, phone_usable
 from motorlake.schemas import SALE_NATURAL_KEY, STAGING_SCHEMA
@@ -98,11 +98,11 @@ def _earlier_rows(spark: SparkSession, positions: DataFrame) -> DataFrame:
                      "left_semi").select(*STAGING_SCHEMA.names)
 
 
-def quarantine_handler(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF):
+def quarantine_handler(spark: SparkSession, root: str, as_of: dt.date | None = None):
     """Set aside rows that break a row-level rule, and every delivery of a repeated id.
 
     The first delivery of an id that repeats in a later micro-batch is read back from
-    its place in the feed, so it is quarantined with its original columns as well.
+    its place in the feed, so it is quarantined with its original columns as well, once.
     """
     state = BatchState(spark, root, QUARANTINE_SCHEMAS)
 
@@ -120,7 +120,9 @@ def quarantine_handler(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
             repeated = ids.where(F.col("_n") >= 2).select("id").unionByName(earlier.select("id")).distinct()
             current = b.select(*STAGING_SCHEMA.names)
             if has_pos:
-                current = current.unionByName(_earlier_rows(spark, earlier.where(F.col("file").isNotNull())))
+                # An id that was set aside before has its first delivery in quarantine already.
+                missing = only_new(earlier.where(F.col("file").isNotNull()), state.table("reasons"), ["id"])
+                current = current.unionByName(_earlier_rows(spark, missing))
             flagged = rows_with_reasons(current, as_of).join(repeated.select("id", F.lit(True).alias("_rep")), "id", "left")
             rows = flagged.select(*[f.name for f in RAW_FIELDS],
                                   add_reason(F.col("reasons"), F.col("_rep"), "repeated_id").alias("reasons"))
@@ -197,22 +199,20 @@ def _running_report_handler(spark: SparkSession, root: str, schemas, report, kee
             names = state.table("names").unionByName(
                 state.stage("names", only_new(_kind(keys, "customer", NAMES_SCHEMA), state.table("names"),
                                               list(NAMES_SCHEMA.names))))
-            models = N.model_rows(tuples.select("brand_name", "model_name", "gasoline_consumption").distinct(), origins)
-            sales = N.resolve_sales(tuples, models, names)
-            state.stage("result", report(sales), replace=True)
+            state.stage("result", report(N.weighted_sales(tuples, origins, names)), replace=True)
             keys.unpersist()
         run_once(state, batch_id, body)
     return handle
 
 
 def avg_price_by_brand_year_handler(spark: SparkSession, root: str):
-    return _running_report_handler(spark, root, _avg_schemas(BRAND_YEAR_RESULT), R.avg_price_by_brand_year)
+    return _running_report_handler(spark, root, _avg_schemas(BRAND_YEAR_RESULT),
+                                   lambda sales: R.avg_price_by_brand_year(sales, times="times"))
 
 
 def avg_price_by_month_handler(spark: SparkSession, root: str, year: int = 2022):
-    in_year = (F.col("sale_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("sale_date") < F.lit(dt.date(year + 1, 1, 1)))
     return _running_report_handler(spark, root, _avg_schemas(MONTH_RESULT),
-                                   lambda sales: R.avg_price_by_month(sales, year), keep_sale=in_year)
+                                   lambda sales: R.avg_price_by_month(sales, year, times="times"), keep_sale=R.in_year(year))
 
 
 def avg_price_by_brand_year_result(spark: SparkSession, root: str) -> DataFrame:

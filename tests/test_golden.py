@@ -72,10 +72,27 @@ def test_reports_v1(golden):
     assert a4["Cy Fox"] == "Land Rover Defender"
 
 
+def test_reports_count_every_name_and_origin(spark, golden):
+    """A phone with two names has each purchase twice, a brand with two origins likewise."""
+    rows = [(12, "BMW F80, black", "8.3", 30000.02, "2021-06-02", "Bo Kim", "001-555-0102", "0", "Germany"),
+            (13, "BMW F80, black", "8.3", 100.00, "2021-06-03", "Cy Fox", "+1-555-0104", "0", "Austria")]
+    parsed = parse_staging(golden.union(spark.createDataFrame(rows, golden.schema)))
+    means = {tuple(r)[:2]: r[2] for r in R.avg_price_by_brand_year(N.feed_purchases(parsed), times="times").collect()}
+    assert means["BMW", 2021] == Decimal("36020.02")  # (4 * 60000.02 + 4 * 30000.02 + 2 * 100) / 10
+    assert means["BMW", 2022] == Decimal("55000.00") and means["BMW", None] is None
+    march = N.feed_purchases(parsed, keep_sale=R.in_year(2022))
+    assert (3, 2022, Decimal("66666.67")) in [tuple(r) for r in R.avg_price_by_month(march, times="times").collect()]
+    ranges = [tuple(r) for r in R.list_price_range_from_feed(parsed).collect()]
+    assert ranges == [tuple(r) for r in R.list_price_range_by_origin(N.natural_tables(parsed).sales).collect()]
+    assert ranges[:2] == [(origin, Decimal("75000.03"), Decimal("100.00")) for origin in ("Austria", "Germany")]
+
+
 def test_full_discount_fails_list_price(spark, golden):
     rows = golden.withColumn("discount", F.when(F.col("id") == 3, F.lit("100")).otherwise(F.col("discount")))
     with pytest.raises(Exception, match="division by zero"):
         R.list_price_range_by_origin(_natural(rows).sales).collect()
+    with pytest.raises(Exception, match="division by zero"):
+        R.list_price_range_from_feed(parse_staging(rows)).collect()
 
 
 def test_no_rows(spark, golden):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.plans.load import LoadRejected, load_car_shop
+from motorlake.schemas import WAREHOUSE_SCHEMAS
 from motorlake.sources.warehouse import Warehouse
 
 TABLES = ["brands", "models", "colors", "customers", "sales"]
@@ -42,6 +43,14 @@ def test_clean_load_publishes_and_reruns_identically(spark, golden):
     assert second.version == 2 and _snapshot(wh) == snap
 
 
+def test_created_tables_are_empty_until_loaded(spark, golden):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    assert wh.create_tables() == wh.create_tables() == 1
+    assert all(wh.read(t).schema == WAREHOUSE_SCHEMAS[t] and wh.read(t).count() == 0 for t in TABLES)
+    load_car_shop(golden, wh)
+    assert wh.create_tables() == 2 and wh.read("sales").count() == 7
+
+
 def test_foreign_keys_of_published_tables_resolve(spark, golden):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
     load_car_shop(golden, wh)

@@ -113,3 +113,11 @@ def test_quarantine_copies_first_delivery_of_later_repeats(spark):
     raw = read_staging(spark, staging_path(sf_dir("sf0.001")))
     want = {r["id"]: r["count"] for r in raw.groupBy("id").count().where("count >= 2").collect()}
     assert {r["id"]: r["count"] for r in repeated.collect()} == want
+
+
+def test_quarantine_holds_each_delivery_once(spark):
+    _, parts = _split_feed(4)
+    folder, root = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("feed-", "stream-"))
+    _release(folder, [parts[0].slice(0, 1)] * 3, 0, 3)
+    _run(spark, folder, root, SJ.quarantine_handler)
+    assert SJ.quarantine_rows(spark, f"{root}/state").count() == 3
