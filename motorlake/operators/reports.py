@@ -198,6 +198,18 @@ def revenue_by_origin_and_year(matched: DataFrame) -> DataFrame:
     ).orderBy(F.col("brand_origin").asc_nulls_last(), F.col("year").asc_nulls_last())
 
 
+def repeat_buyers(sales: DataFrame, customers: DataFrame, min_purchases: int = 2) -> DataFrame:
+    """Customers with at least ``min_purchases`` purchases and their total spend.
+
+    Sales that differ in their id only are one purchase, as in the load.
+    """
+    purchases = sales.select("customer_id", "model_id", "color_id", "price", "discount", "sale_date").distinct()
+    totals = purchases.groupBy("customer_id").agg(
+        F.count("*").alias("purchases"), F.sum("price").cast("decimal(20,2)").alias("total_spend"))
+    return totals.where(F.col("purchases") >= min_purchases).join(customers, "customer_id").select(
+        "customer_id", "first_name", "last_name", "phone", "purchases", "total_spend")
+
+
 # ------------------------------------------------------------------- approximate
 def approx_distinct_buyers_by_brand(parsed: DataFrame, log_size: int = 14) -> DataFrame:
     """Rows and an estimate of distinct phones per brand, in one pass.

@@ -22,6 +22,7 @@ from motorlake.operators.denormalize import denormalize_sale_facts
 from motorlake.operators.parse import parse_staging
 from motorlake.plans import load as L
 from motorlake.streaming import jobs as SJ
+from motorlake.streaming.sightings import cast_failures, follow_cast_failures, follow_new_customers, new_customers
 from motorlake.streaming.state import run_to_end, table_stream
 from motorlake.session import materialize, new_run_id, scratch_path
 from motorlake.sources.ingest import ingest_feed
@@ -324,7 +325,9 @@ def _stream(spark: SparkSession, data_dir: str, name: str, handler_factory, resu
 
 
 def stream_audit_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, "audit_casts", SJ.audit_casts_handler, SJ.audit_casts_result)
+    root = scratch_path(spark, "streams", "cast-failures", new_run_id())
+    follow_cast_failures(table_stream(spark, staging_path(data_dir)), root)
+    return cast_failures(spark, root)
 
 
 def stream_quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +336,9 @@ def stream_quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def stream_new_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, "new_customers", SJ.new_customers_handler, SJ.new_customers_result)
+    root = scratch_path(spark, "streams", "new-customers", new_run_id())
+    follow_new_customers(table_stream(spark, staging_path(data_dir)), root)
+    return new_customers(spark, root)
 
 
 def stream_avg_price_by_brand_year_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import json
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorlake.schemas import WAREHOUSE_SCHEMAS
 from motorlake.session import new_run_id
@@ -100,6 +101,8 @@ class Warehouse:
     # ----------------------------------------------------------------- writes
     def write_folder(self, table: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh folder (invisible until committed); return its relative path."""
+        if table == "sales" and "discount" not in df.columns:  # the column's default
+            df = df.withColumn("discount", F.lit(0.0))
         rel = f"data/{table}/{new_run_id()}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
         return rel

@@ -1,4 +1,4 @@
-"""The streaming jobs: casts, quarantine, new customers, running averages, continuous load.
+"""Streaming jobs over micro-batches: quarantine, running averages, continuous load.
 
 Each ``*_handler`` returns a ``foreachBatch`` function bound to a state root; each
 ``*_result`` reads the job's current result from that root. ``run_*`` wires a staging
@@ -17,13 +17,11 @@ from motorlake.operators import normalize as N
 from motorlake.operators import reports as R
 from motorlake.operators.diagnostics import add_reason, rows_with_reasons
 from motorlake.operators.keys import assign_dense_ids
-from motorlake.operators.parse import parse_staging, phone_usable
+from motorlake.operators.parse import parse_staging
 from motorlake.schemas import SALE_NATURAL_KEY, STAGING_SCHEMA
 from motorlake.sources.tables import FEED_POSITION
 from motorlake.streaming.state import BatchState, only_new, run_once
 
-CAST_COLUMNS = ["gasoline_consumption", "price", "discount", "date"]
-
 S = T.StructField
 STR, LONG, DBL = T.StringType(), T.LongType(), T.DoubleType()
 TUPLE_SCHEMA = T.StructType([
@@ -46,33 +44,6 @@ def _kind(keys: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
     return keys.where(F.col("kind") == kind).select(*schema.names)
 
 
-# ------------------------------------------------------------------ cast failures
-CASTS_SCHEMAS = {"bad_pairs": T.StructType([S("column_name", STR), S("id", LONG)])}
-
-
-def audit_casts_handler(spark: SparkSession, root: str):
-    state = BatchState(spark, root, CASTS_SCHEMAS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def body():
-            p = parse_staging(batch)
-            flags = F.array_compact(F.array(*[
-                F.when(F.col(f"bad_{'consumption' if c == 'gasoline_consumption' else c}"), F.lit(c))
-                for c in CAST_COLUMNS]))
-            pairs = p.select(F.explode(flags).alias("column_name"), "id").distinct()
-            state.stage("bad_pairs", only_new(pairs, state.table("bad_pairs"), ["column_name", "id"]))
-        run_once(state, batch_id, body)
-    return handle
-
-
-def audit_casts_result(spark: SparkSession, root: str) -> DataFrame:
-    pairs = BatchState(spark, root, CASTS_SCHEMAS).table("bad_pairs")
-    counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    names = spark.createDataFrame([(c,) for c in CAST_COLUMNS], "column_name string")
-    return names.join(counts, "column_name", "left").select(
-        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("bad_ids"))
-
-
 # ------------------------------------------------------------------ quarantine
 RAW_FIELDS = list(STAGING_SCHEMA.fields)
 QUARANTINE_SCHEMAS = {
@@ -146,30 +117,6 @@ def quarantine_result(spark: SparkSession, root: str) -> DataFrame:
     return BatchState(spark, root, QUARANTINE_SCHEMAS).table("reasons")
 
 
-# ------------------------------------------------------------------ first sighting of a phone
-NEW_CUSTOMER_SCHEMAS = {"customers": T.StructType([S("phone", STR), S("first_id", LONG), S("first_name", STR),
-                                                    S("last_name", STR)])}
-
-
-def new_customers_handler(spark: SparkSession, root: str):
-    state = BatchState(spark, root, NEW_CUSTOMER_SCHEMAS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def body():
-            pos = F.col(FEED_POSITION) if FEED_POSITION in batch.columns else F.monotonically_increasing_id()
-            p = parse_staging(batch.withColumn("_pos", pos), keep=["_pos"])
-            first = (p.where(phone_usable()).groupBy("phone").agg(
-                F.min_by(F.struct("id", "first_name", "last_name"), F.struct("id", "_pos")).alias("f"))
-                .select("phone", F.col("f.id").alias("first_id"), "f.first_name", "f.last_name"))
-            state.stage("customers", only_new(first, state.table("customers"), ["phone"]))
-        run_once(state, batch_id, body)
-    return handle
-
-
-def new_customers_result(spark: SparkSession, root: str) -> DataFrame:
-    return BatchState(spark, root, NEW_CUSTOMER_SCHEMAS).table("customers")
-
-
 # ------------------------------------------------------------------ running averages
 def _avg_schemas(result: T.StructType) -> dict[str, T.StructType]:
     return {"tuples": TUPLE_SCHEMA, "origins": ORIGINS_SCHEMA, "names": NAMES_SCHEMA, "result": result}

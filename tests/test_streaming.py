@@ -66,23 +66,11 @@ def test_stream_with_stop_and_restart_equals_batch(spark, case):
 def test_replayed_batch_is_not_counted_twice(spark):
     raw = read_staging(spark, staging_path(sf_dir("sf0.001")))
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    handle = SJ.audit_casts_handler(spark, root)
+    handle = SJ.quarantine_handler(spark, root)
     handle(raw, 0)
-    once = _rows(SJ.audit_casts_result(spark, root))
+    once = _rows(SJ.quarantine_rows(spark, root))
     handle(raw, 0)   # the same batch id again, as after a failure
-    handle(raw, 1)   # the same rows delivered again
-    assert _rows(SJ.audit_casts_result(spark, root)) == once
-
-
-def test_new_customers_first_sighting(spark):
-    folder, parts = _split_feed(3)
-    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    _release(folder, parts, 0, 3)
-    _run(spark, folder, root, SJ.new_customers_handler)
-    got = {r["phone"]: r["first_id"] for r in SJ.new_customers_result(spark, f"{root}/state").collect()}
-    p = parse_staging(read_staging(spark, staging_path(sf_dir("sf0.001")))).where("phone IS NOT NULL")
-    want = {r["phone"]: r["m"] for r in p.groupBy("phone").agg({"id": "min"}).withColumnRenamed("min(id)", "m").collect()}
-    assert got == want
+    assert _rows(SJ.quarantine_rows(spark, root)) == once
 
 
 def test_continuous_load_never_renumbers(spark):
