@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,60 +19,74 @@ from motorlake.llm.text_arrays import text_slices
 from motorlake.session import new_run_id, scratch_path
 
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 400_000
+#: Text bytes that are encoded at once and make a segment.
+SEGMENT_BYTES = 4 << 20
 _SEGMENTS = "part int, segment int, first long, n_ids long, doc_ids binary, lengths binary, ids binary"
 
 
 class WordTokenizer:
-    """Encode whole texts, looking up the ids of words that were seen before.
+    """Encode whole texts, running the tokenizer only on words that were not seen before.
 
     It suits tokenizers that drop white space and never join characters across it: there, a
     text's ids are those of its words, one after the other.
     """
 
+    #: Stands between words that are encoded in one call; words that hold it are encoded alone.
+    MARK = "^"
+
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
         probe = "ab  c\n d, e"
-        if self._encode([probe]) != [b"".join(self._encode(probe.split()))]:
+        if self._encode_each([probe]) != [b"".join(self._encode_each(probe.split()))]:
             raise ValueError("this tokenizer's ids depend on white space")
-        self._fold = bytes.lower if self._encode(["Ab"]) == self._encode(["ab"]) else bytes
+        self._ignores_case = self._encode_each(["Ab"]) == self._encode_each(["ab"])
 
-    def _encode(self, words: list[str]) -> list[bytes]:
+    def _encode_each(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """The same for words of letters only, in one call: a digit between them marks the cuts."""
-        if not words:
-            return []
-        mark = np.frombuffer(self._encode(["0"])[0], "<u4")
-        ids = np.array(self._tokenizer.encode_batch_fast([" 0 ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """The same in one call, cut at the mark's id."""
+        mark = np.frombuffer(self._encode_each([self.MARK])[0], "<u4")
+        joined = f" {self.MARK} ".join(words)
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
         cuts = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
         if len(cuts) != len(words) - 1:
-            return self._encode(words)
-        return [ids[a:b].tobytes() for a, b in zip([0, *(cuts + 1)], [*cuts, len(ids)])]
+            return self._encode_each(words)
+        data = ids.tobytes()
+        return [data[4 * a : 4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
+    def _learn(self, words: list[str]) -> None:
         if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        known = self._known
-        fresh = set().union(*split) - known.keys()
-        # "Word," is "word" and a comma, as ASCII letters always end at a punctuation mark.
-        parts = {w: (self._fold(w[:-1]), w[-1:]) if w[-1:] in b".," and w[:-1].isalpha() else (self._fold(w) if w.isalnum() else w,) for w in fresh}
-        needed = sorted({p for ps in parts.values() for p in ps} - known.keys())
-        letters = [w for w in needed if w.isalpha()]
-        known.update(zip(letters, self._encode_letters([w.decode() for w in letters])))
-        others = [w for w in needed if not w.isalpha()]
-        known.update(zip(others, self._encode([w.decode() for w in others])))
-        for word, ps in parts.items():
-            known[word] = b"".join([known[p] for p in ps])
-        return [b"".join([known[w] for w in words]) for words in split]
+            self._known = {}
+        fresh = [w for w in words if w not in self._known]
+        plain = [w for w in fresh if self.MARK not in w]
+        marked = [w for w in fresh if self.MARK in w]
+        if plain:
+            self._known.update(zip(plain, self._encode_together(plain)))
+        self._known.update(zip(marked, self._encode_each(marked)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and the number of ids of each."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self._ignores_case else texts)
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        found = split.flatten().dictionary_encode()
+        words, places = found.dictionary.to_pylist(), found.indices.to_numpy()
+        self._learn(words)
+        coded = [self._known[w] for w in words]
+        pool = np.frombuffer(b"".join(coded), "<u4")
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # Each word of the texts takes its run of ids from the pool.
+        counts = sizes[places]
+        ends = np.r_[0, np.cumsum(counts)]
+        ids = pool[np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], counts)]
+        return ids, np.diff(ends[bounds])
 
 
 @lru_cache(maxsize=1)
@@ -90,13 +105,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment, first = TaskContext.get().partitionId(), 0, 0
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for row, rows, data, offsets in text_slices(batch.column(1)):
-                raw = data.tobytes()
-                coded = _tokenizer(tokenizer_path).encode([raw[a:b] for a, b in zip(offsets, offsets[1:])])
-                lengths = np.array([len(x) // 4 + 1 for x in coded], "<i8")
-                ids = np.frombuffer(end.join(coded) + end, "<u4")
+            for row, rows, _, _ in text_slices(batch.column(1), SEGMENT_BYTES):
+                ids, lengths = _tokenizer(tokenizer_path).encode(batch.column(1).slice(row, rows).fill_null(""))
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                lengths = (lengths + 1).astype("<i8")
                 # A document without an id is kept as the lowest possible number.
                 doc_ids = batch.column(0).slice(row, rows).fill_null(-(1 << 63)).to_numpy(zero_copy_only=False).astype("<i8")
                 yield pa.record_batch(
