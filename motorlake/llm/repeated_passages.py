@@ -2,8 +2,13 @@
 
 Runs of words that are the least by hash in their neighbourhood are seeds. Each seed is joined
 with its first occurrence, in the document with the smallest id that has it, so that the
-number of matches grows with the text and not with the square of a passage's copies. Matches
-between two documents that lie in the same order in both are chained, with a cost for the words
+number of matches grows with the text and not with the square of a passage's copies.
+
+The parts of a passage can have their first occurrences in other documents than the whole. So
+where seeds are shared, every run of as many words as a passage needs is joined with its own
+first occurrence too: each such run that an earlier document has is then found.
+
+Matches between two documents that lie in the same order in both are chained, with a cost for the words
 between them, by a Fenwick tree of best chains so far. The chains are aligned word by word.
 """
 
@@ -16,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm.text_arrays import hash_runs, hash_words, text_slices
+from motorlake.llm.text_arrays import hash_runs, hash_words, mix, text_slices
 from motorlake.session import materialize
 
 SEED_WORDS = 8
@@ -28,6 +33,8 @@ MIN_WORDS = 40
 MATCH_GAIN, GAP_COST = 12.0, 0.25
 #: Words around a chain that the alignment may add to it.
 MARGIN = 80
+#: Words whose runs are hashed at once.
+SLICE_WORDS = 1 << 18
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +43,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, _, bounds = hash_words(data, offsets)
             runs, at = hash_runs(words, bounds, SEED_WORDS)
             cuts = np.searchsorted(at, bounds)
-            found, owner, place = [], [], []
+            found, owner, place, until = [], [], [], []
             for row in range(rows):
                 own = runs[cuts[row] : cuts[row + 1]]
                 if len(own) == 0:
@@ -47,13 +54,15 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # Where words repeat over and over, the first run stands for those close after it.
                 order = chosen[np.lexsort((chosen, own[chosen]))]
                 again = (own[order[1:]] == own[order[:-1]]) & (np.diff(order) <= NEIGHBOURS)
-                chosen = np.sort(order[np.r_[True, ~again]])
+                chosen = order[np.r_[True, ~again]]
                 found.append(own[chosen])
                 place.append(chosen)
+                until.append(order[np.r_[~again, True]])
                 owner.append(np.full(len(chosen), first + row))
             if found:
                 doc_ids = batch.column(0).take(pa.array(np.concatenate(owner)))
-                yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), doc_ids, pa.array(np.concatenate(place).astype(np.int32))], ["seed", "doc_id", "at"])
+                places = [pa.array(np.concatenate(x).astype(np.int32)) for x in (place, until)]
+                yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), doc_ids, *places], ["seed", "doc_id", "at", "until"])
 
 
 def _short_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +74,68 @@ def _short_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column(0).slice(first, rows), pa.array([raw[2 * a : 2 * b] for a, b in zip(bounds, bounds[1:])], pa.binary())], ["doc_id", "words"])
 
 
+def run_keys(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """(key, first word) of every run of ``n`` words within the bounds.
+
+    Where a phrase repeats over and over, equal runs overlap. Their keys count them, so that a
+    long stretch meets the first one that is as long. Some also have the plain key, close enough
+    to cover a stretch that is longer than all before it.
+    """
+    runs, at = hash_runs(mix(words.astype(np.uint64) + np.uint64(1)), bounds, n)
+    if len(runs) == 0:
+        return runs, at
+    order = np.argsort(runs, kind="stable")
+    step = np.diff(at[order], prepend=at[order[0]])
+    again = np.r_[False, runs[order[1:]] == runs[order[:-1]]] & (step < n)
+    if not again.any():
+        return runs, at
+    rank = np.arange(len(order))
+    count, period = np.zeros(len(order), np.int64), np.ones(len(order), np.int64)
+    count[order] = rank - np.maximum.accumulate(np.where(again, 0, rank))
+    period[order[again]] = step[again]
+    last = np.r_[(count[1:] == 0) | (np.diff(at) > 1), True]
+    plain = (count > 0) & ((count % (n // period) == 0) | last)
+    counted = np.where(count > 0, mix(runs + mix(count.astype(np.uint64))), runs)
+    return np.r_[counted, runs[plain]], np.r_[at, at[plain]]
+
+
+def _shared_stretches(places: list[dict[str, int]], size: int) -> Iterator[tuple[int, int]]:
+    """The parts of a text of ``size`` words that can be in another one, given its shared seeds."""
+    start = end = None
+    for place in sorted(places, key=lambda p: p["at"]):
+        if end is not None and place["at"] > end + NEIGHBOURS:
+            yield max(0, start - NEIGHBOURS), min(size, end + SEED_WORDS + NEIGHBOURS)
+            start = end = None
+        start = place["at"] if start is None else start
+        end = place["until"] if end is None else max(end, place["until"])
+    if end is not None:
+        yield max(0, start - NEIGHBOURS), min(size, end + SEED_WORDS + NEIGHBOURS)
+
+
+def _shared_runs(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    def keys(parts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        doc_ids, starts, texts = zip(*parts)
+        bounds = np.cumsum([0, *map(len, texts)])
+        found, at = run_keys(np.concatenate(texts), bounds, n)
+        part = np.searchsorted(bounds, at, "right") - 1
+        at = at - bounds[part] + np.array(starts)[part]
+        return pa.record_batch([pa.array(found.view(np.int64)), pa.array(np.array(doc_ids, np.int64)[part]), pa.array(at.astype(np.int32))], ["seed", "doc_id", "at"])
+
+    parts, size = [], 0
+    for batch in batches:
+        for doc_id, places, words in zip(*(batch.column(k) for k in range(3))):
+            words = np.frombuffer(words.as_py(), "<u2")
+            for a, b in _shared_stretches(places.as_py(), len(words)):
+                if b - a >= n:
+                    parts.append((doc_id.as_py(), a, words[a:b]))
+                    size += b - a
+            if size >= SLICE_WORDS:
+                yield keys(parts)
+                parts, size = [], 0
+    if parts:
+        yield keys(parts)
+
+
 def chain_matches(at: list[int], ref_at: list[int]) -> list[list[int]]:
     """Group matches into chains that rise in both texts, the best ones first.
 
@@ -149,6 +220,13 @@ def align_chain(words: np.ndarray, others: np.ndarray, at: list[int], ref_at: li
 
 
 _PASSAGES = "doc_id long, start int, end int, ref_id long, ref_start int, ref_end int, edits int"
+_CHAINS = "doc_id long, ref_id long, at array<int>, ref_at array<int>"
+
+
+def _first_matches(seeds: DataFrame) -> DataFrame:
+    """Each seed that several documents have, with its first occurrence (ref_id, ref_at)."""
+    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
+    return seeds.join(first, "seed").withColumns({"ref_id": F.col("first.doc_id"), "ref_at": F.col("first.at")}).drop("seed", "first", "last")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -157,20 +235,27 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     The words ``start`` to ``end`` - 1 of a document are also in the document ``ref_id``, which
     has a smaller id, but for ``edits`` words. A-Z count as a-z. Passages have ``min_words`` words
     or more; those that lie within another one of the same document are left out. A passage in
-    many documents gives a row for each but the first of them.
+    many documents gives a row for each but the first of them. All words of a run of ``min_words``
+    or more that a document with a smaller id has unchanged are in a passage.
 
     Null and short texts have no passages. Rows without a doc_id are left out, and rows that
     share one count as one document. Other columns than doc_id and text are ignored.
     """
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seeds = docs.mapInArrow(_seeds, "seed long, doc_id long, at int")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
-    matches = seeds.join(first, "seed").filter("doc_id > first.doc_id")
-    matches = matches.selectExpr("doc_id", "first.doc_id as ref_id", "at", "first.at as ref_at")
+    seeds = docs.mapInArrow(_seeds, "seed long, doc_id long, at int, until int")
+    shared = materialize(_first_matches(seeds), "passage-seeds")
+    words = docs.mapInArrow(_short_words, "doc_id long, words binary")
+
+    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("at", "until")).alias("places"))
+    runs = places.join(words, "doc_id").mapInArrow(lambda batches: _shared_runs(batches, min_words), "seed long, doc_id long, at int")
+    whole = _first_matches(materialize(runs, "passage-runs")).filter("doc_id > ref_id")
+    # Runs on one diagonal with a changed word between them start more than min_words apart.
+    whole = whole.groupBy("doc_id", "ref_id", (F.col("at") - F.col("ref_at")).alias("shift"), F.floor(F.col("at") / min_words)).agg(F.min("at").alias("at"))
+
+    matches = shared.filter("doc_id > ref_id").select("doc_id", "ref_id", "at", "ref_at").union(whole.selectExpr("doc_id", "ref_id", "at", "at - shift"))
     pairs = matches.groupBy("doc_id", "ref_id").agg(F.collect_set(F.struct("at", "ref_at")).alias("matches"))
-    chains = materialize(pairs.mapInArrow(_chains, "doc_id long, ref_id long, at array<int>, ref_at array<int>"), "passage-chains")
+    chains = materialize(pairs.mapInArrow(_chains, _CHAINS), "passage-chains")
 
-    words = docs.mapInArrow(_short_words, "doc_id long, words binary")
     for key, places, side in (("doc_id", "at", "own"), ("ref_id", "ref_at", "ref")):
         begin = F.greatest(F.get(places, F.lit(0)) - MARGIN, F.lit(0))
         size = F.element_at(places, -1) + MARGIN + SEED_WORDS - begin

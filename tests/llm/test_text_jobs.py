@@ -166,6 +166,22 @@ def test_shared_passages_are_found(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def _numbered(a, b):
+    return [f"w{k}" for k in range(a, b)]
+
+
+def _passages(spark, texts):
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    return {(r.doc_id, r.start, r.end, r.ref_id, r.ref_start, r.ref_end, r.edits) for r in repeated_passages.repeated_passages(docs).collect()}
+
+
+def test_passages_are_found_whose_parts_came_earlier(spark):
+    parts = [_numbered(a, a + 35) + [f"own{a}"] for a in range(0, 90, 10)]
+    whole = _numbered(0, 120)
+    found = _passages(spark, [*parts, ["x", *whole, "y"], ["p", "q", *whole, "z"]])
+    assert found == {(10, 2, 122, 9, 1, 121, 0)}
+
+
 def test_shards_hold_every_record_once(spark, docs, empty):
     path = lambda: scratch_path(spark, "tests", new_run_id())
     runs = [shards.shuffle_to_shards(d, path(), 4, bucket_bytes=4000).collect() for d in (docs, docs.repartition(5))]
