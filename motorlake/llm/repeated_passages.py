@@ -31,7 +31,7 @@ NEIGHBOURS = 12
 MIN_WORDS = 40
 #: What a match adds to a chain, and what each word between matches costs, in either text.
 MATCH_GAIN, GAP_COST = 12.0, 0.25
-#: Words around a chain that the alignment may add to it.
+#: Words around a chain that are aligned at first; where they are alike to the edge, whole texts are.
 MARGIN = 80
 #: Words whose runs are hashed at once.
 SLICE_WORDS = 1 << 18
@@ -199,15 +199,12 @@ def _extend(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
     """(words, edits) that two sequences go on alike; a changed word needs four equal ones after it."""
     n = min(len(one), len(other))
     equal = one[:n] == other[:n]
-    end = edits = 0
-    while end < n:
-        if equal[end]:
-            end += 1
-        elif end + 5 <= n and equal[end + 1 : end + 5].all():
-            end, edits = end + 5, edits + 1
-        else:
-            break
-    return end, edits
+    edits = 0
+    for end in np.flatnonzero(~equal).tolist():
+        if end + 5 > n or not equal[end + 1 : end + 5].all():
+            return end, edits
+        edits += 1
+    return n, edits
 
 
 def align_chain(words: np.ndarray, others: np.ndarray, at: list[int], ref_at: list[int]) -> tuple[int, int, int, int, int]:
@@ -229,6 +226,42 @@ def _first_matches(seeds: DataFrame) -> DataFrame:
     return seeds.join(first, "seed").withColumns({"ref_id": F.col("first.doc_id"), "ref_at": F.col("first.at")}).drop("seed", "first", "last")
 
 
+def _align(chains: DataFrame, words: DataFrame, min_words: int, margin: int | None) -> DataFrame:
+    """The passages around chains, within ``margin`` words of them or in the whole texts.
+
+    Where the texts are still alike at the margin, the row has its chain in ``at`` and ``ref_at``.
+    """
+    for key, places, side in (("doc_id", "at", "own"), ("ref_id", "ref_at", "ref")):
+        begin, near = F.lit(0), F.col("words")
+        if margin is not None:
+            begin = F.greatest(F.get(places, F.lit(0)) - margin, F.lit(0))
+            size = F.element_at(places, -1) + margin + SEED_WORDS - begin
+            near = F.substring("words", begin * 2 + 1, size * 2)
+        chains = chains.join(words.withColumnRenamed("doc_id", key), key).withColumns({f"{side}_from": begin, f"{side}_words": near}).drop("words")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in zip(*batch.columns):
+                doc_id, ref_id, at, ref_at, own_from, own, ref_from, ref = (x.as_py() for x in row)
+                own, ref = np.frombuffer(own, "<u2"), np.frombuffer(ref, "<u2")
+                a, b, c, d, edits = align_chain(own, ref, [x - own_from for x in at], [x - ref_from for x in ref_at])
+                # A changed word is only told by the four after it, so the edge begins before them.
+                left = min(own_from, ref_from) > 0 and min(a, c) < 5
+                right = margin is not None and min(len(own) - b, len(ref) - d) < 5 and all(
+                    len(text) + begin >= places[-1] + margin + SEED_WORDS for text, begin, places in ((own, own_from, at), (ref, ref_from, ref_at))
+                )
+                if left or right or b - a >= min_words:
+                    chain = (at, ref_at) if left or right else (None, None)
+                    rows.append((doc_id, a + own_from, b + own_from, ref_id, c + ref_from, d + ref_from, edits, *chain))
+            columns = list(zip(*rows)) or [()] * 9
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], [*(x.split()[0] for x in _PASSAGES.split(", ")), "at", "ref_at"])
+
+    chains = chains.select("doc_id", "ref_id", "at", "ref_at", "own_from", "own_words", "ref_from", "ref_words")
+    return chains.mapInArrow(align, f"{_PASSAGES}, at array<int>, ref_at array<int>")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, start, end, ref_id, ref_start, ref_end, edits) of passages shared by documents.
 
@@ -256,26 +289,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     pairs = matches.groupBy("doc_id", "ref_id").agg(F.collect_set(F.struct("at", "ref_at")).alias("matches"))
     chains = materialize(pairs.mapInArrow(_chains, _CHAINS), "passage-chains")
 
-    for key, places, side in (("doc_id", "at", "own"), ("ref_id", "ref_at", "ref")):
-        begin = F.greatest(F.get(places, F.lit(0)) - MARGIN, F.lit(0))
-        size = F.element_at(places, -1) + MARGIN + SEED_WORDS - begin
-        near = F.substring("words", begin * 2 + 1, size * 2)
-        chains = chains.join(words.withColumnRenamed("doc_id", key), key).withColumns({f"{side}_from": begin, f"{side}_words": near}).drop("words")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, ref_id, at, ref_at, own_from, own, ref_from, ref in zip(*(c.to_pylist() for c in batch.columns)):
-                own, ref = np.frombuffer(own, "<u2"), np.frombuffer(ref, "<u2")
-                a, b, c, d, edits = align_chain(own, ref, [x - own_from for x in at], [x - ref_from for x in ref_at])
-                if b - a >= min_words:
-                    rows.append((doc_id, a + own_from, b + own_from, ref_id, c + ref_from, d + ref_from, edits))
-            columns = list(zip(*rows)) or [()] * 7
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], [x.split()[0] for x in _PASSAGES.split(", ")])
-
-    chains = chains.select("doc_id", "ref_id", "at", "ref_at", "own_from", "own_words", "ref_from", "ref_words")
-    found = chains.mapInArrow(align, _PASSAGES)
+    near = materialize(_align(chains, words, min_words, MARGIN), "passages")
+    far = _align(near.filter("at is not null").select("doc_id", "ref_id", "at", "ref_at"), words, min_words, None)
+    found = near.filter("at is null").union(far).drop("at", "ref_at")
     earlier = "partition by doc_id order by start, end desc, edits, ref_id, ref_start rows between unbounded preceding and 1 preceding"
     return found.withColumn("covered", F.expr(f"max(end) over ({earlier})")).filter("covered is null or end > covered").drop("covered")
 

@@ -182,6 +182,20 @@ def test_passages_are_found_whose_parts_came_earlier(spark):
     assert found == {(10, 2, 122, 9, 1, 121, 0)}
 
 
+def test_long_passages_are_found_to_their_end(spark):
+    middle, whole = _numbered(300, 900), _numbered(0, 1200)
+    found = _passages(spark, [["a", *middle, "b"], ["x", *whole, "y"], ["p", "q", *whole, "z"]])
+    assert (2, 2, 1202, 1, 1, 1201, 0) in found
+    # A stretch of one phrase meets the first that is as long; a longer one is covered in parts.
+    for phrase in (["ha"], ["one", "two", "three"]):
+        found = _passages(spark, [["a", *phrase * 60, "b"], ["c", *phrase * 252, "d"], ["e", "f", *phrase * 252, "g"], ["h", *phrase * 400]])
+        size = len(phrase)
+        assert (2, 2, 2 + 252 * size, 1, 1, 1 + 252 * size, 0) in found
+        for doc_id, n in ((1, 252), (3, 400)):
+            inside = {k for r in found if r[0] == doc_id for k in range(r[1], r[2])}
+            assert inside == set(range(1, 1 + n * size))
+
+
 def test_shards_hold_every_record_once(spark, docs, empty):
     path = lambda: scratch_path(spark, "tests", new_run_id())
     runs = [shards.shuffle_to_shards(d, path(), 4, bucket_bytes=4000).collect() for d in (docs, docs.repartition(5))]
