@@ -2,7 +2,8 @@
 
 An item within k edits of a passage, cut into k + 1 pieces, has at least one piece in it
 unchanged. All pieces are searched at once; where one is found, Myers' bit-parallel algorithm
-gives the distance of the whole item.
+gives the distance of the whole item. Short items, which a few edits would turn into other texts,
+are found as they are, between word boundaries.
 
 Items and texts are compared in lower case, with ASCII punctuation and white space as single
 spaces.
@@ -10,6 +11,8 @@ spaces.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Edits allowed in each hundred characters of an item.
 EDIT_PERCENT = 6
-#: Items shorter than this after normalization are not searched; they would occur by chance.
+#: Items shorter than this after normalization must occur unchanged, as whole words.
 MIN_CHARS = 40
 #: Characters of benchmark text that are searched at once; a larger benchmark takes more scans.
 BLOCK_CHARS = 8 << 20
@@ -32,6 +35,16 @@ def normalize(text: str | None) -> str:
     return b" ".join((text or "").lower().encode().translate(_PLAIN).split()).decode()
 
 
+#: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def _is_boundary(text: str, at: int) -> bool:
+    """Whether a word can end or begin before the character ``at``."""
+    around = text[max(0, at - 1) : at + 1]
+    return at in (0, len(text)) or bool(_UNSPACED.search(around)) or not all(unicodedata.category(c)[0] in "LMN" for c in around)
+
+
 def _symbols(pattern: str) -> dict[str, int]:
     places: dict[str, int] = defaultdict(int)
     for k, c in enumerate(pattern):
@@ -69,12 +82,13 @@ class ItemSearch:
         import ahocorasick
 
         self._items = []
+        self._min_chars = min_chars
         pieces = defaultdict(list)
         for item_id, text in items:
             text = normalize(text)
-            if len(text) < min_chars:
+            if not text:
                 continue
-            edits = len(text) * edit_percent // 100
+            edits = len(text) * edit_percent // 100 if len(text) >= min_chars else 0
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[text[a:b]].append((len(self._items), b))
@@ -99,6 +113,10 @@ class ItemSearch:
                 if found.get(k) == 0 or (k, start) in seen:
                     continue
                 seen.add((k, start))
+                if len(item) < self._min_chars:
+                    if _is_boundary(text, start) and _is_boundary(text, end + 1):
+                        found[k] = 0
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[k] = 0
                     continue
@@ -124,7 +142,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_percent: in
     """(doc_id, item_id, distance) for each document and each item of ``benchmark`` in it.
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text; other columns are ignored.
-    Whole texts are searched. Null and empty texts match nothing. Repeated documents each give
+    Whole texts are searched. Items under ``min_chars`` characters must occur unchanged, as whole
+    words; one common word is in many documents. Null and empty texts match nothing. Repeated documents each give
     rows; repeated items count once.
     """
     schema = "doc_id long, item_id long, distance int"
@@ -143,7 +162,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_percent: in
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT, min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The rows of ``docs`` whose text has no item of ``benchmark`` in it, with all columns."""
+    """The rows of ``docs`` whose text has no item of ``benchmark`` in it, with all columns.
+
+    Short items count as in ``find_benchmark_items``.
+    """
     at = docs.columns.index("text")
     for items in _blocks(benchmark, block_chars):
 

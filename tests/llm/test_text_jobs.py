@@ -149,6 +149,14 @@ def test_items_are_found_with_edits(spark, docs, empty):
     assert decontaminate.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Q: who wrote  HAMLET?", "Who wrote Hamlets", "who wrote a Hamlet", "我想知道水的沸点是多少度。", "水的沸点"]
+    own = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "水的沸点是多少"), (3, "?!"), (4, "")], "item_id long, text string")
+    assert sorted(tuple(r) for r in decontaminate.find_benchmark_items(own, bench).collect()) == [(0, 1, 0), (3, 2, 0)]
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(own, bench).collect()) == [1, 2, 4]
+
+
 def _next_row(row, i, x, t):
     out = [i]
     for j, y in enumerate(t, 1):
