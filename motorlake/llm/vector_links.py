@@ -33,7 +33,7 @@ def pivots(count: int, dimensions: int, seed: int = 0) -> np.ndarray:
 
 
 def _describe(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add the nearest pivots of each vector, nearest first."""
+    """Scale each vector to unit length and add its nearest pivots, nearest first."""
     schema = "key long, n long, size int, grp long, vector array<double>, near array<int>"
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,18 +41,22 @@ def _describe(vectors: DataFrame, count: int, seed: int) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(first, BLOCK)
-                sizes, flat = part["size"].to_numpy(), part["vector"].flatten().to_numpy()
+                sizes, flat = part["size"].to_numpy(), part["vector"].flatten().to_numpy(zero_copy_only=False).copy()
                 starts = np.cumsum(sizes) - sizes
                 near = np.zeros((len(sizes), NEAREST), np.int32)
                 for size in np.unique(sizes):
                     rows = np.flatnonzero(sizes == size)
                     if size not in known:
                         known[size] = pivots(count, size, seed)
-                    cosines = flat[starts[rows][:, None] + np.arange(size)] @ known[size]
+                    own = starts[rows][:, None] + np.arange(size)
+                    unit = flat[own] / np.abs(flat[own]).max(1, keepdims=True)  # or squares may be too large or too small
+                    flat[own] = unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+                    cosines = unit @ known[size]
                     top = np.argpartition(-cosines, NEAREST - 1, axis=1)[:, :NEAREST]
                     near[rows] = np.take_along_axis(top, np.argsort(-np.take_along_axis(cosines, top, 1), axis=1), 1)
                 offsets = np.arange(len(sizes) + 1, dtype=np.int32) * NEAREST
-                yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(near.ravel()))], [*part.schema.names, "near"])
+                units = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(flat))
+                yield pa.record_batch([*part.columns[:4], units, pa.ListArray.from_arrays(pa.array(offsets), pa.array(near.ravel()))], [*part.schema.names, "near"])
 
     return vectors.select("key", "n", "size", "grp", "vector").mapInArrow(nearest, schema)
 
@@ -126,13 +130,9 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     columns are ignored.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.xxhash64(group_column).alias("grp"), F.col(group_column).isNotNull().alias("usable"), F.col(vector_column).cast("array<double>").alias("vector"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    # Scaled by its largest part first, no square is too large or too small.
-    most = F.array_max(F.transform("vector", F.abs))
-    sound = F.col("usable") & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (most > 0)
-    rows = rows.withColumn("vector", F.when(sound, F.transform("vector", lambda x: x / most)))
-    rows = rows.withColumn("vector", F.transform("vector", lambda x: x / norm)).withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("grp", "vector")))
-    rows = materialize(rows.select("vec_id", "grp", "vector", "key"), "unit-vectors")
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.col("usable") & finite & F.exists("vector", lambda x: x != 0)
+    rows = rows.select("vec_id", "grp", "vector", F.when(sound, F.xxhash64("grp", "vector")).alias("key"))
 
     # Equal vectors are one class, which links all its members.
     classes = rows.filter("key is not null").groupBy("key").agg(F.count("*").alias("n"), F.min("vec_id").alias("low"), F.first("grp").alias("grp"), F.first("vector").alias("vector"))
