@@ -192,21 +192,32 @@ def audit_check_rules(tables: dict[str, DataFrame], names: dict[str, str], as_of
 
 
 # ---------------------------------------------------------------- summaries
-def _row_level_counts(df: DataFrame, table: str, r: TableRules, as_of: dt.date | None) -> DataFrame:
-    """One pass over the table: a conditional count per row-level rule."""
-    counts = {}
-    for c in r.not_null:
-        counts[f"not_null_{c}"] = F.count_if(F.col(c).isNull())
-    for c, n in r.lengths.items():
-        counts[f"length_{c}"] = F.count_if(F.length(rtrim_spaces(c)) > n)
-    for rule, pred in r.checks.items():
-        counts[rule] = F.count_if(F.coalesce(pred(as_of), F.lit(False)))
-    if not counts:
-        return None
-    agg = df.agg(*[expr.alias(rule) for rule, expr in counts.items()])
+def _row_rules(r: TableRules, as_of: dt.date | None) -> dict[str, Column]:
+    """Whether a row violates each rule that needs no other row."""
+    found = {f"not_null_{c}": F.col(c).isNull() for c in r.not_null}
+    found |= {f"length_{c}": F.length(rtrim_spaces(c)) > n for c, n in r.lengths.items()}
+    return found | {rule: violated(as_of) for rule, violated in r.checks.items()}
+
+
+def _table_counts(tables: dict[str, DataFrame], table: str, r: TableRules, as_of: dt.date | None) -> DataFrame:
+    """Violation counts of all rules of a table but the unique ones, in one pass over its rows.
+
+    Each row learns which of its references have no parent. Rows are then counted per id, which gives
+    repeated ids, and lets a repeated row with a missing parent count once.
+    """
+    rows = tables[table]
+    for column, parent, parent_id in r.foreign:
+        parents = tables[parent].select(F.col(parent_id).alias(f"_{column}")).distinct()
+        rows = rows.join(parents, F.col(column) == F.col(f"_{column}"), "left")
+    missing = {f"foreign_key_{c}": F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c, *_ in r.foreign}
+    per_id = rows.groupBy(F.col(r.id_col).alias("_id")).agg(
+        F.count("*").alias("_rows"), *[F.max(violated).cast("long").alias(rule) for rule, violated in missing.items()],
+        *[F.count_if(F.coalesce(violated, F.lit(False))).alias(rule) for rule, violated in _row_rules(r, as_of).items()])
+    counts = {"primary_key": F.count_if(F.col("_id").isNull() | (F.col("_rows") > 1))}
+    counts |= {rule: F.coalesce(F.sum(rule), F.lit(0)) for rule in per_id.columns[2:]}
     pairs = ", ".join(f"'{rule}', `{rule}`" for rule in counts)
-    return agg.select(F.lit(table).alias("table_name"),
-                      F.expr(f"stack({len(counts)}, {pairs}) AS (rule, violations)"))
+    return per_id.agg(*[total.alias(rule) for rule, total in counts.items()]).select(
+        F.lit(table).alias("table_name"), F.expr(f"stack({len(counts)}, {pairs}) AS (rule, violations)"))
 
 
 def _count(df: DataFrame, table: str, rule: str) -> DataFrame:
@@ -222,19 +233,9 @@ def audit_summary(tables: dict[str, DataFrame], as_of: dt.date | None = None,
     Tables are keyed by their short names: brands, models, colors, customers, sales.
     """
     rules = table_rules(require_origin_rule)
-    parts = []
-    for t, r in rules.items():
-        df = tables[t]
-        parts.append(_count(primary_key_violations(df, t, r.id_col), t, "primary_key"))
-        for rule, cols in r.unique:
-            parts.append(_count(unique_violations(df, t, cols), t, rule))
-        for col, parent, pkey in r.foreign:
-            parts.append(_count(foreign_key_violations(df, t, r.id_col, col, tables[parent], pkey), t,
-                                f"foreign_key_{col}"))
-        row_level = _row_level_counts(df, t, r, as_of)
-        if row_level is not None:
-            parts.append(row_level)
+    parts = [_table_counts(tables, t, r, as_of) for t, r in rules.items()]
+    parts += [_count(unique_violations(tables[t], t, cols), t, rule) for t, r in rules.items() for rule, cols in r.unique]
     summary = _union(parts).select("table_name", "rule", F.col("violations").cast("long"))
     order = [(t, rule, i) for i, (t, rule) in enumerate((t, rule) for t, r in rules.items() for rule in r.order)]
     ranks = summary.sparkSession.createDataFrame(order, "table_name string, rule string, _pos int")
-    return summary.join(F.broadcast(ranks), ["table_name", "rule"]).orderBy("_pos").drop("_pos")
+    return summary.join(ranks, ["table_name", "rule"]).orderBy("_pos").drop("_pos")

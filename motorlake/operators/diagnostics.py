@@ -22,18 +22,15 @@ from motorlake.operators.parse import (
     brand_usable, color_usable, model_usable, no_bad_flags, parse_staging, phone_usable,
 )
 from motorlake.schemas import SALE_NATURAL_KEY, STAGING_SCHEMA
-from motorlake.sources.tables import FEED_POSITION
 
 RAW_TEXT = {"gasoline_consumption": "_raw_consumption", "discount": "_raw_discount", "date": "_raw_date",
             "price": "_raw_price"}
 
 
 def parse_with_raw(raw: DataFrame) -> DataFrame:
-    """Parsed rows that also keep the raw text of the four typed columns (and the feed
-    position when the raw rows carry it)."""
-    keep = list(RAW_TEXT.values()) + ([FEED_POSITION] if FEED_POSITION in raw.columns else [])
+    """Parsed rows that also keep the raw text of the four typed columns."""
     renamed = raw.select("*", *[F.col(src).alias(dst) for src, dst in RAW_TEXT.items()])
-    return parse_staging(renamed, keep=keep)
+    return parse_staging(renamed, keep=list(RAW_TEXT.values()))
 
 
 def reaches_model_load() -> Column:
@@ -80,30 +77,32 @@ def audit_casts(raw: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ dropped sales
+def _drop_reasons() -> dict[str, Column]:
+    """Why a parsed row yields no sale; the first reason that applies counts."""
+    return {
+        "no_brand": ~brand_usable(), "no_model": ~model_usable(), "bad_consumption": F.col("bad_consumption"),
+        "no_color": ~color_usable(), "no_phone": ~phone_usable(),
+        "bad_value": F.col("bad_price") | F.col("bad_discount") | F.col("bad_date"),
+    }
+
+
+def _first(reasons: dict[str, Column]) -> Column:
+    return F.coalesce(*[F.when(applies, F.lit(reason)) for reason, applies in reasons.items()])
+
+
 def drop_reason() -> Column:
     """The first reason a parsed row yields no sale; null when it yields one."""
-    return (F.when(~brand_usable(), F.lit("no_brand"))
-            .when(~model_usable(), F.lit("no_model"))
-            .when(F.col("bad_consumption"), F.lit("bad_consumption"))
-            .when(~color_usable(), F.lit("no_color"))
-            .when(~phone_usable(), F.lit("no_phone"))
-            .when(F.col("bad_price") | F.col("bad_discount") | F.col("bad_date"), F.lit("bad_value")))
+    return _first(_drop_reasons())
 
 
-def dropped_sales_report(raw: DataFrame) -> DataFrame:
-    """One row per id that yields no sale, with the first reason that applies.
+def dropped_sales_report(parsed: DataFrame) -> DataFrame:
+    """One row per id that yields no sale, with the first reason that applies to any of its rows.
 
-    An id on several rows yields no sale only if none of its rows does; its reason is
-    that of its first row in the feed (``_feed_pos`` when present, else the row
-    content's order).
+    An id on several rows yields no sale only if none of its rows does.
     """
-    p = parse_with_raw(raw)
-    order = F.col(FEED_POSITION) if FEED_POSITION in p.columns else F.struct(*[F.col(c) for c in p.columns])
-    per_row = p.select("id", drop_reason().alias("reason"), order.alias("_order"))
-    per_id = per_row.groupBy("id").agg(
-        F.count_if(F.col("reason").isNull()).alias("_yielding"),
-        F.min_by("reason", "_order").alias("reason"))
-    return per_id.where(F.col("_yielding") == 0).select("id", "reason")
+    per_id = parsed.groupBy("id").agg(
+        F.bool_or(drop_reason().isNull()).alias("_yields"), *[F.bool_or(drop_reason() == reason).alias(reason) for reason in _drop_reasons()])
+    return per_id.where("not _yields").select("id", _first({reason: F.col(reason) for reason in _drop_reasons()}).alias("reason"))
 
 
 # ------------------------------------------------------------------ collapsed purchases
@@ -211,16 +210,17 @@ def row_reasons(as_of: dt.date | None = None) -> Column:
     ))
 
 
-def rows_with_reasons(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def rows_with_reasons(raw: DataFrame, as_of: dt.date | None = None, keep: list[str] | None = None) -> DataFrame:
     """Every raw row (original columns) with the row-level rules it breaks, as an array.
 
-    Rules that need other rows (``repeated_id``) are not included.
+    Rules that need other rows (``repeated_id``) are not included. ``keep`` names further columns to carry.
     """
+    keep = keep or []
     raw_cols = [f.name for f in STAGING_SCHEMA.fields]
-    marked = raw.select(*raw_cols, F.col("person_name").isNotNull().alias("_person_present"),
+    marked = raw.select(*raw_cols, *keep, F.col("person_name").isNotNull().alias("_person_present"),
                         *[F.col(c).alias(f"_raw_{c}") for c in raw_cols])
-    parsed = parse_staging(marked, keep=["_person_present"] + [f"_raw_{c}" for c in raw_cols])
-    return parsed.select(*[F.col(f"_raw_{c}").alias(c) for c in raw_cols], row_reasons(as_of).alias("reasons"))
+    parsed = parse_staging(marked, keep=["_person_present", *keep] + [f"_raw_{c}" for c in raw_cols])
+    return parsed.select(*[F.col(f"_raw_{c}").alias(c) for c in raw_cols], *keep, row_reasons(as_of).alias("reasons"))
 
 
 def add_reason(reasons: Column, flag: Column, name: str) -> Column:

@@ -1,65 +1,71 @@
 """Dense surrogate keys 1..n that do not depend on partitioning or on reruns.
 
-A global ``row_number()`` window runs in one task, and ``monotonically_increasing_id``
-leaves gaps. Instead rows are range-partitioned and sorted on their natural key, and
-each row is stored together with its partition index and its position inside the
-partition (a Parquet table in the shared checkpoint folder, so sampled range bounds
-cannot change on recomputation and a lost executor does not replay the plan). Each
-partition is counted, and every row gets its partition's starting offset plus its
-position. Only one count per partition reaches the driver.
+A ``row_number`` over a whole table runs in one task, and ``monotonically_increasing_id`` leaves gaps.
+Both functions here number the rows of many small parts, store them once with their part and place,
+and add where each part begins. Only one count per part reaches the driver.
+
+* ``number_rows`` takes hash buckets of the key as parts. Ids follow no visible order, and the rows are
+  shuffled once.
+* ``number_in_order`` takes ranges of the key, for tables whose ids must follow it. Spark samples the
+  rows to find the ranges, so they should be cheap to read.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.session import materialize
 
+#: Hash buckets of a table; ids depend on this number.
+BUCKETS = 4096
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-@dataclass
-class Keyed:
-    """A DataFrame with dense ids and its exact row count."""
-    df: DataFrame
-    rows: int
+def _starts(counts: dict[int, int], start: int) -> Column:
+    """Where the ids of each part begin, as an expression of the part's number ``_part``."""
+    starts, running = [], start
+    for part in range(max(counts, default=0) + 1):
+        starts.append(running)
+        running += counts.get(part, 0)
+    return F.element_at(F.lit(starts).cast("array<bigint>"), F.col("_part") + F.lit(1))
 
 
-def assign_dense_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int = 1,
-                     num_partitions: int | None = None) -> Keyed:
-    """Prepend ``id_col`` numbering the rows ``start..start+n-1`` in ``order_cols`` order.
+def number_rows(df: DataFrame, id_col: str, key: list[str], start: int = 1) -> DataFrame:
+    """Prepend ``id_col``, which numbers the rows from ``start`` on without gaps.
 
-    Rows compare ascending with nulls last. Rows equal on ``order_cols`` are numbered
-    in an arbitrary but fixed order, so callers pass a key that is unique.
+    ``key`` must be unique. Equal rows get equal ids in every run.
     """
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
-    columns = [F.col(c) for c in df.columns]
-    # Range bounds are sampled from the input before it is shuffled; keeping the input
-    # (memory, then local disk) lets both passes share one computation of it.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Without an explicit count, adaptive execution sizes the range partitions from
-        # the data (coalescing only merges neighbouring ranges, so order is kept).
-        ranged = (source.repartitionByRange(num_partitions, *order) if num_partitions
-                  else source.repartitionByRange(*order)).sortWithinPartitions(*order)
-        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-        stored = materialize(ranged.select(*columns, F.spark_partition_id().alias("_pid"), position.alias("_pos")),
-                             "dense-ids")
-    finally:
-        source.unpersist()
+    # The second hash settles the rare keys that share the first one.
+    first, second = F.xxhash64(*key), F.xxhash64(F.lit(1), *key)
+    rows = df.withColumns({"_first": first, "_second": second, "_part": F.pmod(first, F.lit(BUCKETS)).cast("int")})
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", "_second"))
+    stored = materialize(rows.select(*df.columns, "_part", (place - 1).alias("_place")), "numbered-rows")
+    counts = {r["_part"]: r["count"] for r in stored.groupBy("_part").count().collect()}  # at most BUCKETS rows
+    return stored.select((_starts(counts, start) + F.col("_place")).alias(id_col), *df.columns)
 
-    sizes = {row["_pid"]: row["count"] for row in stored.groupBy("_pid").count().collect()}
-    total = sum(sizes.values())
-    if total == 0:
-        return Keyed(stored.select(F.lit(None).cast("long").alias(id_col), *columns), 0)
 
-    offsets, running = [], start
-    for pid in range(max(sizes) + 1):
-        offsets.append(running)
-        running += sizes.get(pid, 0)
-    base = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col("_pid") + F.lit(1))
-    return Keyed(stored.select((base + F.col("_pos")).alias(id_col), *columns), total)
+def number_in_order(df: DataFrame, id_col: str, order: list[str], within: str | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Prepend ``id_col``, which numbers the rows 1..n ascending by ``order``, nulls last.
+
+    ``within`` names a column of few values (such as the table that a row belongs to), each of which
+    is numbered by itself, all in one pass. ``order`` must be unique there.
+    """
+    columns = df.columns
+    by = [F.col(c).asc_nulls_last() for c in ([within] if within else []) + order]
+    ranged = df.repartitionByRange(num_partitions, *by) if num_partitions else df.repartitionByRange(*by)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    stored = materialize(ranged.sortWithinPartitions(*by).select(*columns, F.spark_partition_id().alias("_part"), place.alias("_place")), "ordered-rows")
+    group = F.col(within) if within else F.lit("")
+    parts = stored.groupBy(group.alias("_group"), "_part").agg(F.count("*").alias("n"), F.min("_place").alias("first")).collect()
+    number = F.lit(None).cast("long")
+    for value in {r["_group"] for r in parts}:
+        own = {r["_part"]: r for r in parts if r["_group"] == value}
+        # A part's places count from its first row of this group.
+        shift, running = [], 1
+        for part in range(max(own) + 1):
+            shift.append(running - own[part]["first"] if part in own else 0)
+            running += own[part]["n"] if part in own else 0
+        begin = F.element_at(F.lit(shift).cast("array<bigint>"), F.col("_part") + F.lit(1))
+        number = F.when(group.eqNullSafe(F.lit(value)), begin + F.col("_place")).otherwise(number)
+    return stored.select(number.alias(id_col), *columns)

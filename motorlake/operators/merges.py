@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.keys import assign_dense_ids
+from motorlake.operators.keys import number_rows
 from motorlake.operators.normalize import customer_rows
 from motorlake.operators.parse import no_bad_flags
 
+#: What makes a published sale, apart from its id.
+PURCHASE = ["model_id", "color_id", "phone", "price", "discount", "sale_date"]
+
 
 def _max_id(df: DataFrame, col: str) -> int:
     value = df.agg(F.max(col)).first()[0]
@@ -27,10 +30,9 @@ def upsert_customers(customers: DataFrame, parsed: DataFrame) -> DataFrame:
     phone is not published yet, with new ids above the largest published id."""
     known = customers.select(F.col("phone").alias("_phone")).where(F.col("_phone").isNotNull())
     fresh = customer_rows(parsed).join(known, F.col("phone") == F.col("_phone"), "left_anti")
-    keyed = assign_dense_ids(fresh, "customer_id", ["phone", "first_name", "last_name"],
-                             start=_max_id(customers, "customer_id") + 1)
+    keyed = number_rows(fresh, "customer_id", ["phone", "first_name", "last_name"], start=_max_id(customers, "customer_id") + 1)
     old = customers.select("customer_id", "first_name", "last_name", "phone", F.lit(False).alias("is_new"))
-    new = keyed.df.select("customer_id", "first_name", "last_name", "phone", F.lit(True).alias("is_new"))
+    new = keyed.select("customer_id", "first_name", "last_name", "phone", F.lit(True).alias("is_new"))
     return old.unionByName(new)
 
 
@@ -66,21 +68,18 @@ def new_sales(parsed: DataFrame, sales: DataFrame, brands: DataFrame, models: Da
                 .select("model_id", "color_id", "phone", "customer_id", "price", "discount", "sale_date")
                 .distinct())
 
-    existing = (sales.join(customers.select("customer_id", "phone"), "customer_id")
-                .select(*[F.col(x).alias(f"_e_{x}") for x in
-                          ("model_id", "color_id", "phone", "price", "discount", "sale_date")]))
-    cond = None
-    for x in ("model_id", "color_id", "phone", "price", "discount", "sale_date"):
-        term = F.col(x).eqNullSafe(F.col(f"_e_{x}"))
-        cond = term if cond is None else cond & term
-    return resolved.join(existing, cond, "left_anti")
+    # Only published sales of the same car, color, price, discount and date need their customer's phone.
+    same = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in PURCHASE if c != "phone"]
+    published = sales.select("customer_id", *[F.col(c).alias(f"_e_{c}") for c in PURCHASE if c != "phone"])
+    buyers = customers.select("customer_id", F.col("phone").alias("_e_phone"))
+    existing = published.join(resolved, same, "left_semi").join(buyers, "customer_id").drop("customer_id")
+    return resolved.join(existing, [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in PURCHASE], "left_anti")
 
 
 def merge_sales(parsed: DataFrame, sales: DataFrame, brands: DataFrame, models: DataFrame,
                 colors: DataFrame, customers: DataFrame) -> DataFrame:
     """New sales with ids above the largest published ``sale_id``."""
     fresh = new_sales(parsed, sales, brands, models, colors, customers)
-    keyed = assign_dense_ids(fresh, "sale_id", ["model_id", "color_id", "phone", "price", "discount", "sale_date"],
-                             start=_max_id(sales, "sale_id") + 1)
-    return keyed.df.select("sale_id", "model_id", "customer_id", "color_id", "phone", "price", "discount",
+    keyed = number_rows(fresh, "sale_id", PURCHASE, start=_max_id(sales, "sale_id") + 1)
+    return keyed.select("sale_id", "model_id", "customer_id", "color_id", "phone", "price", "discount",
                            "sale_date")

@@ -11,10 +11,9 @@ dimensions, so repeated deliveries and identical purchases collapse map-side and
 joins see each purchase once; the resolution joins cannot create new repeats because
 every dimension row is determined by the columns it was joined on.
 
-Two flavours exist. The ``*_rows`` functions return natural-key tables without ids:
-reports need nothing more, and skipping ids saves a checkpoint per table. The
-``build_*`` functions add dense ids (see ``keys``) and return exact row counts, which
-decide whether a dimension is small enough to broadcast.
+Two flavours exist. ``natural_tables`` and the ``*_rows`` functions return natural-key tables
+without ids: reports need nothing more. ``build_dimensions`` and ``build_all`` add dense ids (see
+``keys``): one job numbers all four dimensions, and sales are stored once, with their ids.
 """
 
 from __future__ import annotations
@@ -24,17 +23,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.keys import Keyed, assign_dense_ids
+from motorlake.operators.keys import number_in_order, number_rows
 from motorlake.operators.parse import (
     brand_usable, color_usable, model_usable, phone_usable, sale_usable,
 )
-from motorlake.schemas import SALE_NATURAL_KEY
+from motorlake.schemas import SALE_NATURAL_KEY, WAREHOUSE_SCHEMAS
 from motorlake.session import materialize
 
 BRAND_KEY = ["brand_name", "origin_country"]
 MODEL_KEY = ["brand_name", "origin_country", "model_name", "gasoline_consumption"]
 COLOR_KEY = ["color_name"]
-CUSTOMER_ORDER = ["phone", "first_name", "last_name"]
 TUPLE_COLUMNS = ["brand_name", "model_name", "gasoline_consumption", "color_name", "phone",
                  "price", "discount", "sale_date"]
 
@@ -121,7 +119,7 @@ def normalization_keys(parsed: DataFrame, require_origin: bool = False, kinds: l
             args.append(f"`{source}`" if source else f"CAST(NULL AS {dtype})")
     names = ", ".join(["kind", "_ok"] + [n for n, _ in KEY_FIELDS])
     stacked = flags.select(F.expr(f"stack({len(columns)}, {', '.join(args)}) AS ({names})"))
-    keys = stacked.where(F.col("_ok")).drop("_ok").distinct()
+    keys = stacked.where(F.col("_ok")).drop("_ok").dropDuplicates()  # on a stream, keys seen before are dropped too
     # Folders per kind: reading one table's keys prunes the others' files.
     return materialize(keys, "normalization-keys", partition_by=["kind"]) if store else keys
 
@@ -170,79 +168,62 @@ def feed_purchases(parsed: DataFrame, require_origin: bool = False, keep_sale: C
 
 
 # ------------------------------------------------------------------ tables with ids
-def _keys_or_parse(source: DataFrame, kind: str, require_origin: bool = False) -> DataFrame:
-    """Accept either the output of ``normalization_keys`` or parsed rows; from parsed rows
-    only the one kind is computed, without storing it (the id step stores its result)."""
-    if "kind" in source.columns:
-        return source
-    return normalization_keys(source, require_origin, kinds=[kind], store=False)
-
-
-def build_brands(parsed: DataFrame, require_origin: bool = False) -> Keyed:
-    keys = _keys_or_parse(parsed, "brand", require_origin)
-    return assign_dense_ids(_of(keys, "brand", BRAND_KEY), "brand_id", BRAND_KEY)
-
-
-def build_models(parsed: DataFrame, brands: Keyed) -> Keyed:
-    keys = _keys_or_parse(parsed, "model")
-    rows = model_rows(_of(keys, "model", ["brand_name", "model_name", "gasoline_consumption"]), brands.df)
-    keyed = assign_dense_ids(rows, "model_id", MODEL_KEY)
-    return Keyed(keyed.df.select("model_id", "model_name", "brand_id", "brand_name",
-                                 "origin_country", "gasoline_consumption"), keyed.rows)
-
-
-def build_colors(parsed: DataFrame) -> Keyed:
-    """Colors numbered by their position in ascending code-point order."""
-    return assign_dense_ids(_of(_keys_or_parse(parsed, "color"), "color", COLOR_KEY), "color_id", COLOR_KEY)
-
-
-def build_customers(parsed: DataFrame) -> Keyed:
-    """Customers numbered in (phone, first_name, last_name) order, nulls last."""
-    rows = _of(_keys_or_parse(parsed, "customer"), "customer", ["first_name", "last_name", "phone"])
-    keyed = assign_dense_ids(rows, "customer_id", CUSTOMER_ORDER)
-    return Keyed(keyed.df.select("customer_id", "first_name", "last_name", "phone"), keyed.rows)
-
-
-def build_sales(parsed: DataFrame, models: Keyed, colors: Keyed, customers: Keyed) -> Keyed:
-    tuples = _of(_keys_or_parse(parsed, "sale"), "sale", TUPLE_COLUMNS)
-    resolved = resolve_sales(tuples, models.df, customers.df, colors.df)
-    keyed = assign_dense_ids(resolved, "sale_id", SALE_NATURAL_KEY)
-    return Keyed(keyed.df.select("sale_id", "model_id", "customer_id", "color_id", *SALE_NATURAL_KEY),
-                 keyed.rows)
+#: The columns that order the ids of every dimension; each table uses some and leaves the others null.
+ID_ORDER = ["brand_name", "origin_country", "model_name", "gasoline_consumption", "color_name", "phone", "first_name", "last_name"]
+#: Published table to the kind of its keys and its columns after the id.
+DIMENSIONS = {
+    "brands": ("brand", "brand_id", BRAND_KEY),
+    "models": ("model", "model_id", MODEL_KEY),
+    "colors": ("color", "color_id", COLOR_KEY),
+    "customers": ("customer", "customer_id", ["first_name", "last_name", "phone"]),
+}
+
+
+def _numbered_dimensions(keys: DataFrame, tables: list[str]) -> dict[str, DataFrame]:
+    """Number the rows of all these tables in one pass, each from 1 on."""
+    rows = keys.where(F.col("kind").isin([DIMENSIONS[t][0] for t in tables if t != "models"])).select("kind", *ID_ORDER)
+    if "models" in tables:
+        found = model_rows(_of(keys, "model", ["brand_name", "model_name", "gasoline_consumption"]), _of(keys, "brand", BRAND_KEY))
+        rows = rows.unionByName(found.withColumn("kind", F.lit("model")), allowMissingColumns=True)
+    numbered = number_in_order(rows, "_id", ID_ORDER, within="kind")
+    built = {t: numbered.where(F.col("kind") == kind).select(F.col("_id").alias(id_col), *columns)
+             for t, (kind, id_col, columns) in DIMENSIONS.items() if t in tables}
+    if "models" in tables:
+        brands = built["brands"].select("brand_id", F.col("brand_name").alias("_brand"), F.col("origin_country").alias("_origin"))
+        own_brand = (F.col("brand_name") == F.col("_brand")) & F.col("origin_country").eqNullSafe(F.col("_origin"))
+        built["models"] = built["models"].join(brands, own_brand).select(
+            "model_id", "model_name", "brand_id", "brand_name", "origin_country", "gasoline_consumption")
+    return built
+
+
+def build_dimensions(parsed: DataFrame, tables: list[str], require_origin: bool = False) -> dict[str, DataFrame]:
+    """The given tables of brands, models, colors and customers, with ids in the order of their names.
+
+    Customers are ordered by phone. Models need brands.
+    """
+    keys = normalization_keys(parsed, require_origin, kinds=[DIMENSIONS[t][0] for t in tables])
+    return _numbered_dimensions(keys, tables)
 
 
 @dataclass
 class BuiltTables:
     """The five tables with ids, as the load builds them, before any audit."""
-    brands: Keyed
-    models: Keyed
-    colors: Keyed
-    customers: Keyed
-    sales: Keyed
-
-    def counts(self) -> dict[str, int]:
-        return {"brands": self.brands.rows, "models": self.models.rows, "colors": self.colors.rows,
-                "customers": self.customers.rows, "sales": self.sales.rows}
+    brands: DataFrame
+    models: DataFrame
+    colors: DataFrame
+    customers: DataFrame
+    sales: DataFrame
 
 
 def build_all(parsed: DataFrame, require_origin: bool = False) -> BuiltTables:
-    """Build the five tables in dependency order: brands, models, colors, customers, sales."""
+    """Build the five tables."""
     keys = normalization_keys(parsed, require_origin)
-    brands = build_brands(keys)
-    models = build_models(keys, brands)
-    colors = build_colors(keys)
-    customers = build_customers(keys)
-    sales = build_sales(keys, models, colors, customers)
-    return BuiltTables(brands, models, colors, customers, sales)
+    built = _numbered_dimensions(keys, list(DIMENSIONS))
+    resolved = resolve_sales(_of(keys, "sale", TUPLE_COLUMNS), built["models"], built["customers"], built["colors"])
+    sales = number_rows(resolved, "sale_id", SALE_NATURAL_KEY)
+    return BuiltTables(**built, sales=sales.select("sale_id", "model_id", "customer_id", "color_id", *SALE_NATURAL_KEY))
 
 
 def published_columns(built: BuiltTables) -> dict[str, DataFrame]:
     """The built tables with only the columns the warehouse publishes."""
-    return {
-        "brands": built.brands.df.select("brand_id", "brand_name", "origin_country"),
-        "models": built.models.df.select("model_id", "model_name", "brand_id", "gasoline_consumption"),
-        "colors": built.colors.df.select("color_id", "color_name"),
-        "customers": built.customers.df.select("customer_id", "first_name", "last_name", "phone"),
-        "sales": built.sales.df.select("sale_id", "model_id", "customer_id", "color_id", "price",
-                                       "discount", "sale_date"),
-    }
+    return {table: getattr(built, table).select(*schema.names) for table, schema in WAREHOUSE_SCHEMAS.items()}

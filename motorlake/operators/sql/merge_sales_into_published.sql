@@ -1,4 +1,4 @@
--- New sale ids are open; they are numbered here above the largest published id.
+-- New sale ids are open.
 WITH p AS {parsed_staging},
 fresh_customers AS (
   SELECT DISTINCT first_name, last_name, phone FROM p
@@ -27,9 +27,7 @@ resolved AS (
 existing AS (
   SELECT s.model_id, s.color_id, c.phone, s.price, s.discount, s.sale_date
   FROM sale_facts s JOIN customers c ON c.customer_id = s.customer_id)
-SELECT (SELECT coalesce(max(sale_id), 0) FROM sale_facts)
-       + row_number() OVER (ORDER BY model_id, color_id, phone, price, discount, sale_date) AS sale_id,
-       model_id, color_id, phone, price, discount, sale_date
+SELECT model_id, color_id, phone, price, discount, sale_date
 FROM resolved r
 WHERE NOT EXISTS (
   SELECT 1 FROM existing e

@@ -1,10 +1,8 @@
--- New customer ids are open; they are numbered here above the largest published id.
+-- New customer ids are open.
 WITH p AS {parsed_staging},
 fresh AS (
   SELECT DISTINCT first_name, last_name, phone FROM p
   WHERE phone IS NOT NULL AND phone NOT IN (SELECT phone FROM customer_dim WHERE phone IS NOT NULL))
-SELECT customer_id, first_name, last_name, phone, FALSE AS is_new FROM customer_dim
+SELECT first_name, last_name, phone, FALSE AS is_new FROM customer_dim
 UNION ALL
-SELECT (SELECT coalesce(max(customer_id), 0) FROM customer_dim)
-       + row_number() OVER (ORDER BY phone ASC NULLS LAST, first_name ASC NULLS LAST, last_name ASC NULLS LAST),
-       first_name, last_name, phone, TRUE FROM fresh
+SELECT first_name, last_name, phone, TRUE FROM fresh

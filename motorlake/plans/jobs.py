@@ -8,7 +8,7 @@ collected. ``data_dir`` holds ``staging_sales.parquet`` and the published tables
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from motorlake.operators.parse import parse_staging
 from motorlake.plans import load as L
 from motorlake.streaming import jobs as SJ
 from motorlake.streaming.sightings import cast_failures, follow_cast_failures, follow_new_customers, new_customers
-from motorlake.streaming.state import run_to_end, table_stream
-from motorlake.session import materialize, new_run_id, scratch_path
+from motorlake.streaming.feed import table_stream
+from motorlake.session import new_run_id, scratch_path
 from motorlake.sources.ingest import ingest_feed
 from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_staging, staging_path
 from motorlake.sources.warehouse import Warehouse
@@ -52,16 +52,15 @@ def parse_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ builds
 def build_brands_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.build_brands(_parsed(spark, data_dir)).df
+    return N.build_dimensions(_parsed(spark, data_dir), ["brands"])["brands"]
 
 
 def build_brands_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.build_brands(_parsed(spark, data_dir), require_origin=True).df
+    return N.build_dimensions(_parsed(spark, data_dir), ["brands"], require_origin=True)["brands"]
 
 
 def build_models_job(spark: SparkSession, data_dir: str, require_origin: bool = False) -> DataFrame:
-    keys = N.normalization_keys(_parsed(spark, data_dir), require_origin, kinds=["brand", "model"])
-    return N.build_models(keys, N.build_brands(keys)).df
+    return N.build_dimensions(_parsed(spark, data_dir), ["brands", "models"], require_origin)["models"]
 
 
 def build_models_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +68,20 @@ def build_models_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_colors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.build_colors(_parsed(spark, data_dir)).df
+    return N.build_dimensions(_parsed(spark, data_dir), ["colors"])["colors"]
 
 
 def build_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.build_customers(_parsed(spark, data_dir)).df
+    return N.build_dimensions(_parsed(spark, data_dir), ["customers"])["customers"]
 
 
 def number_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with ids 1..n in (phone, first_name, last_name) order, nulls last."""
-    return N.build_customers(_parsed(spark, data_dir)).df
+    return build_customers_job(spark, data_dir)
 
 
 def build_sales_job(spark: SparkSession, data_dir: str, require_origin: bool = False) -> DataFrame:
-    return N.build_all(_parsed(spark, data_dir), require_origin).sales.df
+    return N.build_all(_parsed(spark, data_dir), require_origin).sales
 
 
 def build_sales_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +228,7 @@ def audit_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.dropped_sales_report(read_staging(spark, staging_path(data_dir), with_position=True))
+    return D.dropped_sales_report(_parsed(spark, data_dir))
 
 
 def collapsed_purchases_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,19 +287,18 @@ def run_car_shop_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_customers_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's customers and publish the merged table in place of the old one."""
-    merged = materialize(M.upsert_customers(read_published(spark, data_dir, "customers"), _parsed(spark, data_dir)), "customers")
+    merged = M.upsert_customers(read_published(spark, data_dir, "customers"), _parsed(spark, data_dir))
     _scratch_warehouse(spark, "customers").publish({"customers": merged.drop("is_new")})
     return merged
 
 
 def merge_sales_into_published_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed's new sales to a table of their own, next to the published ones, and return them."""
     parsed = _parsed(spark, data_dir)
     sales, brands, models, colors, customers = _pub(spark, data_dir, "sales", "brands", "models", "colors", "customers")
     merged_customers = M.upsert_customers(customers, parsed)
-    out = materialize(M.merge_sales(parsed, sales, brands, models, colors, merged_customers), "new-sales")
-    store = _scratch_warehouse(spark, "sales")
-    store.publish({"sales": sales})
-    store.change(append={"sales": out.select(*sales.columns)})
+    out = M.merge_sales(parsed, sales, brands, models, colors, merged_customers)
+    _scratch_warehouse(spark, "sales").append("sales", out.select(*sales.columns))
     return out.select("sale_id", "model_id", "color_id", "phone", "price", "discount", "sale_date")
 
 
@@ -312,43 +310,42 @@ def ingest_staging_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streaming
-def _stream(spark: SparkSession, data_dir: str, name: str, handler_factory, result_fn) -> DataFrame:
-    """Stream the feed through a job until it is consumed, then return the job's result.
-
-    The state and the stream checkpoint live in a fresh folder under the shared
-    checkpoint folder, so each call is a complete run from an empty state.
-    """
-    root = scratch_path(spark, "streams", name, new_run_id())
-    stream = table_stream(spark, staging_path(data_dir))
-    run_to_end(stream, handler_factory(spark, f"{root}/state"), f"{root}/checkpoint")
-    return result_fn(spark, f"{root}/state")
+def _stream_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a stream's results and progress, so that each call is a complete run."""
+    return scratch_path(spark, "streams", name, new_run_id())
 
 
 def stream_audit_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "streams", "cast-failures", new_run_id())
+    root = _stream_root(spark, "cast-failures")
     follow_cast_failures(table_stream(spark, staging_path(data_dir)), root)
     return cast_failures(spark, root)
 
 
 def stream_quarantine_staging_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    handler = partial(SJ.quarantine_handler, as_of=SNAPSHOT_DAY)
-    return _stream(spark, data_dir, "quarantine", handler, SJ.quarantine_result)
+    root = _stream_root(spark, "quarantine")
+    SJ.follow_quarantine(spark, staging_path(data_dir), root, SNAPSHOT_DAY)
+    return SJ.quarantine_result(spark, root)
 
 
 def stream_new_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "streams", "new-customers", new_run_id())
+    root = _stream_root(spark, "new-customers")
     follow_new_customers(table_stream(spark, staging_path(data_dir)), root)
     return new_customers(spark, root)
 
 
 def stream_avg_price_by_brand_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, "avg_brand_year", SJ.avg_price_by_brand_year_handler,
-                   SJ.avg_price_by_brand_year_result)
+    root = _stream_root(spark, "average-by-brand")
+    SJ.follow_avg_price_by_brand_year(table_stream(spark, staging_path(data_dir)), root)
+    return SJ.avg_price_by_brand_year(spark, root)
 
 
 def stream_avg_price_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, "avg_month", SJ.avg_price_by_month_handler, SJ.avg_price_by_month_result)
+    root = _stream_root(spark, "average-by-month")
+    SJ.follow_avg_price_by_month(table_stream(spark, staging_path(data_dir)), root)
+    return SJ.avg_price_by_month(spark, root)
 
 
 def stream_load_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, "load", SJ.load_handler, SJ.load_result)
+    root = _stream_root(spark, "load")
+    SJ.follow_load(table_stream(spark, staging_path(data_dir)), root)
+    return SJ.load_result(spark, root)

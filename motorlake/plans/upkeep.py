@@ -29,7 +29,7 @@ from motorlake.sources.warehouse import Warehouse
 def load_repaired_feed(raw: DataFrame, warehouse: Warehouse, as_of: dt.date | None = None) -> BuiltTables:
     """Publish what a dirty feed holds, with conflicts settled, and quarantine its broken rows.
 
-    All tables appear in one commit, ``staging_quarantine`` among them. They are audited
+    All tables appear together, ``staging_quarantine`` among them. They are audited
     first: a violation here means that the repair misses a rule, and nothing is published.
     """
     judged = materialize(judge_feed(raw, as_of), "judged-feed")
@@ -53,15 +53,13 @@ def repair_published(tables: dict[str, DataFrame], warehouse: Warehouse, as_of:
 def recreate_published_tables(warehouse: Warehouse) -> DataFrame:
     """Leave the five published tables empty and the staging table as it is; describe all six.
 
-    A missing staging table is created without rows. Earlier rows of the published tables are
-    gone from the new version only, so a stop leaves the old tables.
+    A missing staging table is created without rows. The empty tables are a load like any other,
+    so a stop leaves the old tables.
     """
-    spark, base = warehouse.spark, warehouse.manifest()
-    if "staging_sales" not in base["tables"]:
-        empty = warehouse.write_folder("staging_sales", spark.createDataFrame([], STAGING_SCHEMA))
-        warehouse.commit_folders(base, append={"staging_sales": [empty]})
-        base = warehouse.manifest()
-    warehouse.commit_folders(base, replace={table: [] for table in WAREHOUSE_SCHEMAS})
+    spark = warehouse.spark
+    if not warehouse.has("staging_sales"):
+        warehouse.append("staging_sales", spark.createDataFrame([], STAGING_SCHEMA))
+    warehouse.publish({table: spark.createDataFrame([], schema) for table, schema in WAREHOUSE_SCHEMAS.items()})
 
     required = {t: {r.id_col, *r.not_null} for t, r in table_rules().items()} | {"staging_sales": {"id"}}
     schemas = {"staging_sales": STAGING_SCHEMA, **WAREHOUSE_SCHEMAS}
@@ -82,7 +80,7 @@ def _own_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 def load_repaired_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a repaired load publishes, with their brand, model, color and customer."""
     built = load_repaired_feed(read_staging(spark, staging_path(data_dir)), _own_warehouse(spark, "repaired-load"), SNAPSHOT_DAY)
-    return built.sales.df.select(*SALE_NATURAL_KEY)
+    return built.sales.select(*SALE_NATURAL_KEY)
 
 
 def repair_published_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,7 @@ def repair_published_tables_job(spark: SparkSession, data_dir: str) -> DataFrame
 def create_published_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and row counts of a warehouse that holds the feed and is ready for a load."""
     warehouse = _own_warehouse(spark, "created-tables")
-    warehouse.publish({"staging_sales": read_staging(spark, staging_path(data_dir))})
+    warehouse.append("staging_sales", read_staging(spark, staging_path(data_dir)))
     return recreate_published_tables(warehouse)
 
 

@@ -37,12 +37,12 @@ def conflicting_rows(raw: DataFrame) -> DataFrame:
 
 
 def ingest_feed(raw: DataFrame, store: Warehouse, table: str = "staging_sales",
-                quarantine: str = "staging_quarantine") -> int:
+                quarantine: str = "staging_quarantine") -> None:
     """Append the feed's clean rows to the staging table and its conflicts to quarantine.
 
     Ids already staged are skipped when their row is unchanged and quarantined when it
     differs. An id in quarantine stays there with every new row that it gets. A rerun with
-    the same file changes neither table. One commit covers both.
+    the same file changes neither table, and completes a run that stopped between the two.
     """
     accepted = accepted_rows(raw)
     conflicts = conflicting_rows(raw)
@@ -62,4 +62,6 @@ def ingest_feed(raw: DataFrame, store: Warehouse, table: str = "staging_sales",
         row = F.struct(*RAW_COLUMNS)
         known = held.select(row.alias("_held")).distinct()
         conflicts = conflicts.join(known, row.eqNullSafe(F.col("_held")), "left_anti")
-    return store.change(append={table: accepted, quarantine: conflicts})
+    # Ids go to quarantine first, so that a stop never leaves one in the staging table only.
+    store.append(quarantine, conflicts)
+    store.append(table, accepted)

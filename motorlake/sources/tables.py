@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,21 +40,34 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
                 f"declared {field.dataType.simpleString()}")
 
 
+def check_parts(rows: DataFrame) -> None:
+    """Fail when a file among ``rows``, which carry their ``_feed_pos``, lacks a declared column.
+
+    Spark fills a column that only some files lack with nulls. So one aggregation finds the files in which
+    a column has no value at all, and only the schemas of those are read.
+    """
+    empty = reduce(lambda a, b: a | b, [F.count(c) == 0 for c in STAGING_SCHEMA.names])
+    doubtful = rows.groupBy(F.col(f"{FEED_POSITION}.file").alias("file")).agg(empty.alias("empty")).where("empty")
+    for row in doubtful.select("file").toLocalIterator():
+        check_schema(rows.sparkSession.read.parquet(row["file"]).schema, STAGING_SCHEMA, row["file"])
+
+
 def read_staging(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     """Read the raw staging feed with its declared nine-column schema.
 
-    The file's own schema is checked against the declaration first, so a missing or
+    The schema of every part file is checked against the declaration first, so a missing or
     differently typed column fails the read instead of silently becoming null. No
     value is trimmed, cleaned or cast. With ``with_position`` a ``_feed_pos`` struct
     (file path, row index) records each row's place in the feed.
     """
-    check_schema(spark.read.parquet(path).schema, STAGING_SCHEMA, path)
-    df = spark.read.schema(STAGING_SCHEMA).parquet(path)
-    cols = [F.col(f.name) for f in STAGING_SCHEMA.fields]
-    if with_position:
-        cols.append(F.struct(F.col("_metadata.file_path").alias("file"),
-                             F.col("_metadata.row_index").alias("row")).alias(FEED_POSITION))
-    return df.select(*cols)
+    # Merging schemas fails when files give a column different types. Executors read the files' footers.
+    found = spark.read.option("mergeSchema", True).parquet(path)
+    check_schema(found.schema, STAGING_SCHEMA, path)
+    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias(FEED_POSITION)
+    rows = spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_SCHEMA.names, position)
+    if len(found.inputFiles()) > 1:
+        check_parts(rows)
+    return rows if with_position else rows.drop(FEED_POSITION)
 
 
 def read_published(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,18 +1,13 @@
-"""The published warehouse: five Parquet tables behind a commit manifest.
-
-Each write goes to a fresh folder that no reader sees yet. A change becomes visible
-only when a new manifest file appears next to the previous ones; the manifest lists the
-folders that make up each table. It is written under a draft name first. Renaming the
-complete file to a name that must not exist yet is the commit, so a failed or stopped
-job leaves the last committed tables intact, and a rerun starts from them again. Folders are never deleted by this module; folders of
-uncommitted writes are left for the operator's retention policy.
+"""The published warehouse: each load is a folder of tables, and the last complete one counts.
+
+Spark's own writers make every file. A load becomes visible by one row that is appended to a small
+table of loads after all its tables were written, so a load that fails or stops leaves the old
+tables as they were. Tables that only ever grow, such as the staging feed, stand beside the loads.
 """
 
 from __future__ import annotations
 
-import json
-
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,134 +15,67 @@ from motorlake.schemas import WAREHOUSE_SCHEMAS
 from motorlake.session import new_run_id
 
 
-class CommitConflict(RuntimeError):
-    """Another writer committed the same manifest version first."""
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._jvm = jvm
 
-    # ----------------------------------------------------------------- manifests
-    def _manifest_dir(self) -> str:
-        return f"{self.root}/_manifests"
+    def _loads(self) -> list[tuple[int, str, list[str]]]:
+        """(version, folder, tables) of each complete load, the latest last."""
+        loads = self._open(f"{self.root}/loads", "version int, folder string, tables array<string>")
+        return sorted(tuple(r) for r in loads.collect()) if loads is not None else []
 
-    def versions(self) -> list[int]:
-        path = self._Path(self._manifest_dir())
-        if not self._fs.exists(path):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(path)]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def manifest(self, version: int | None = None) -> dict:
-        versions = self.versions()
-        if not versions:
-            return {"version": 0, "tables": {}, "meta": {}}
-        v = versions[-1] if version is None else version
-        stream = self._fs.open(self._Path(f"{self._manifest_dir()}/{v:010d}.json"))
+    def _open(self, path: str, schema=None) -> DataFrame | None:
         try:
-            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(text)
-
-    def _commit(self, base: dict, tables: dict[str, list[str]], meta: dict | None = None) -> int:
-        version = base["version"] + 1
-        path = self._Path(f"{self._manifest_dir()}/{version:010d}.json")
-        merged_meta = {**base.get("meta", {}), **(meta or {})}
-        body = json.dumps({"version": version, "tables": tables, "meta": merged_meta}, sort_keys=True).encode("utf-8")
-        draft = self._Path(f"{self._manifest_dir()}/draft-{new_run_id()}")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(body))
-        finally:
-            out.close()
-        self._publish_draft(draft, path, version)
-        return version
+            return (self.spark.read.schema(schema) if schema is not None else self.spark.read).parquet(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-    def _publish_draft(self, draft, path, version: int) -> None:
-        """Give a complete manifest its final name, unless another writer has taken it."""
-        hadoop = self._jvm.org.apache.hadoop.fs
-        rename = getattr(hadoop, "Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.NONE
-        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        try:
-            context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(path), options)
-        except Py4JJavaError as exc:
-            if "FileAlreadyExistsException" in str(exc.java_exception):
-                raise CommitConflict(f"manifest version {version} already exists") from exc
-            raise
+    def versions(self) -> list[int]:
+        return [version for version, *_ in self._loads()]
+
+    def path(self, table: str) -> str:
+        """Where a table is: in the latest load, or beside the loads."""
+        *_, folder, tables = (self._loads() or [("", [])])[-1]
+        return f"{self.root}/{folder}/{table}" if table in tables else f"{self.root}/standing/{table}"
 
-    # ----------------------------------------------------------------- reads
     def has(self, table: str) -> bool:
-        return table in self.manifest()["tables"]
-
-    def read(self, table: str, manifest: dict | None = None) -> DataFrame:
-        parts = (manifest or self.manifest())["tables"].get(table)
-        if parts is None:
-            raise KeyError(f"table {table!r} is not published under {self.root}")
-        schema = WAREHOUSE_SCHEMAS.get(table)
-        if not parts:  # created, and not loaded yet
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*[f"{self.root}/{p}" for p in parts])
-
-    # ----------------------------------------------------------------- writes
-    def write_folder(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` to a fresh folder (invisible until committed); return its relative path."""
-        if table == "sales" and "discount" not in df.columns:  # the column's default
-            df = df.withColumn("discount", F.lit(0.0))
-        rel = f"data/{table}/{new_run_id()}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
-        return rel
-
-    def read_folder(self, rel: str, schema=None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.root}/{rel}")
-
-    def commit_folders(self, base: dict, append: dict[str, list[str]] | None = None,
-                       replace: dict[str, list[str]] | None = None, meta: dict | None = None) -> int:
-        """Commit folders written with ``write_folder`` on top of manifest ``base``."""
-        tables = dict(base["tables"])
-        for name, rels in (replace or {}).items():
-            tables[name] = list(rels)
-        for name, rels in (append or {}).items():
-            tables[name] = list(tables.get(name, [])) + list(rels)
-        return self._commit(base, tables, meta)
-
-    def _write(self, table: str, df: DataFrame) -> str:
-        return self.write_folder(table, df)
+        return self._open(self.path(table), WAREHOUSE_SCHEMAS.get(table)) is not None
 
-    def create_tables(self) -> int:
-        """Publish those of the five tables that do not exist yet, without rows."""
-        base = self.manifest()
-        missing = {name: [] for name in WAREHOUSE_SCHEMAS if name not in base["tables"]}
-        return self._commit(base, {**base["tables"], **missing}) if missing else base["version"]
+    def read(self, table: str) -> DataFrame:
+        found = self._open(self.path(table), WAREHOUSE_SCHEMAS.get(table))
+        if found is None:
+            raise KeyError(f"there is no table {table!r} under {self.root}")
+        return found
 
     def publish(self, tables: dict[str, DataFrame]) -> int:
-        """Replace the given tables together (full refresh); one commit for all."""
-        base = self.manifest()
-        written = {name: [self._write(name, df)] for name, df in tables.items()}
-        return self._commit(base, {**base["tables"], **written})
-
-    def change(self, replace: dict[str, DataFrame] | None = None,
-               append: dict[str, DataFrame] | None = None, meta: dict | None = None,
-               base: dict | None = None) -> int:
-        """Replace some tables and append rows to others, in one commit.
-
-        ``base`` is the manifest the change was computed from (default: the latest);
-        committing fails if another writer committed on top of it meanwhile.
+        """Replace the last load's tables by these, all together; return the load's version.
+
+        Of loads that run at the same time, readers see one or the other, never a mix.
         """
-        base = base or self.manifest()
-        tables = dict(base["tables"])
-        for name, df in (replace or {}).items():
-            tables[name] = [self._write(name, df)]
-        for name, df in (append or {}).items():
-            tables[name] = list(tables.get(name, [])) + [self._write(name, df)]
-        return self._commit(base, tables, meta)
+        version = max(self.versions(), default=0) + 1
+        folder = f"tables/{version}-{new_run_id()}"
+        for name, df in tables.items():
+            _with_defaults(name, df).write.parquet(f"{self.root}/{folder}/{name}")
+        self._make_visible(version, folder, list(tables))
+        return version
+
+    def _make_visible(self, version: int, folder: str, tables: list[str]) -> None:
+        row = self.spark.createDataFrame([(version, folder, tables)], "version int, folder string, tables array<string>")
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table, which is created beside the loads if there is none."""
+        _with_defaults(table, rows).write.mode("append").parquet(self.path(table))
+
+    def create_tables(self) -> int:
+        """Publish the five tables without rows, unless there is a load already."""
+        empty = {name: self.spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+        return max(self.versions(), default=0) or self.publish(empty)
+
+
+def _with_defaults(table: str, rows: DataFrame) -> DataFrame:
+    """A sale without a discount has none."""
+    return rows.withColumn("discount", F.lit(0.0)) if table == "sales" and "discount" not in rows.columns else rows

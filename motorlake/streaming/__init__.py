@@ -1,10 +1,7 @@
 """Structured Streaming jobs over the staging feed.
 
-Every job reads the feed with ``readStream`` and processes each micro-batch in
-``foreachBatch``: the batch is combined with state tables (anti-joins on natural keys,
-so repeated deliveries and earlier rows are never counted twice) and the new state and
-any published result are committed to a manifest-backed store together with the batch
-id. A micro-batch replayed after a failure finds its id already committed and is
-skipped, and Spark's checkpoint keeps the source offsets, so a stopped job resumes
-without losing or double counting a row.
+Each job reads the feed with ``readStream``, processes what is available and stops; run again, it goes
+on from its checkpoint. What a job has to remember, such as keys it has seen or purchases that wait for
+their customer, is in Spark's own state store, so a micro-batch costs its own rows and the keys that they
+touch. For many keys, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """

@@ -1,246 +1,150 @@
-"""Streaming jobs over micro-batches: quarantine, running averages, continuous load.
+"""Streaming jobs: the continuous load, running averages and quarantine.
 
-Each ``*_handler`` returns a ``foreachBatch`` function bound to a state root; each
-``*_result`` reads the job's current result from that root. ``run_*`` wires a staging
-stream to a handler and runs it until the available input is consumed.
+Each ``follow_*`` function takes the feed and a folder and processes what is available. The
+others read the job's results from that folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from motorlake.functions.numeric import exact_mean
 from motorlake.operators import normalize as N
-from motorlake.operators import reports as R
-from motorlake.operators.diagnostics import add_reason, rows_with_reasons
-from motorlake.operators.keys import assign_dense_ids
+from motorlake.operators.diagnostics import rows_with_reasons
 from motorlake.operators.parse import parse_staging
+from motorlake.operators.reports import in_year
 from motorlake.schemas import SALE_NATURAL_KEY, STAGING_SCHEMA
-from motorlake.sources.tables import FEED_POSITION
-from motorlake.streaming.state import BatchState, only_new, run_once
+from motorlake.sources.tables import FEED_POSITION, read_staging
+from motorlake.streaming.feed import append_available, append_updates, check_new_parts, table_stream
 
-S = T.StructField
-STR, LONG, DBL = T.StringType(), T.LongType(), T.DoubleType()
-TUPLE_SCHEMA = T.StructType([
-    S("brand_name", STR), S("model_name", STR), S("gasoline_consumption", DBL), S("color_name", STR),
-    S("phone", STR), S("price", T.DecimalType(10, 2)), S("discount", DBL), S("sale_date", T.DateType())])
-ORIGINS_SCHEMA = T.StructType([S("brand_name", STR), S("origin_country", STR)])
-NAMES_SCHEMA = T.StructType([S("first_name", STR), S("last_name", STR), S("phone", STR)])
+_KEYS = ", ".join(f"{name} {kind}" for name, kind in N.KEY_FIELDS) + ", kind string"
+_COLUMNS = {"brand": N.BRAND_KEY, "model": ["brand_name", "model_name", "gasoline_consumption"], "color": N.COLOR_KEY,
+            "customer": ["first_name", "last_name", "phone"], "sale": N.TUPLE_COLUMNS}
 
 
-def _persisted(batch: DataFrame) -> DataFrame:
-    return batch.persist()
-
-
-def _batch_keys(batch: DataFrame, kinds: list[str]) -> DataFrame:
-    """The batch's distinct tagged keys (one parse, one pass), kept for the batch's reuse."""
-    return N.normalization_keys(parse_staging(batch), kinds=kinds, store=False).persist()
-
-
-def _kind(keys: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
-    return keys.where(F.col("kind") == kind).select(*schema.names)
-
+# ------------------------------------------------------------------ continuous load
+def follow_load(feed: DataFrame, root: str, kinds: list[str] | None = None, keep_sale: Column | None = None) -> None:
+    """Record each brand, model, color, customer and purchase once, and each sale when its parts are there.
 
-# ------------------------------------------------------------------ quarantine
-RAW_FIELDS = list(STAGING_SCHEMA.fields)
-QUARANTINE_SCHEMAS = {
-    # Each id's first delivery: where it sits in the feed (file and row index).
-    "seen_ids": T.StructType([S("id", LONG), S("file", STR), S("row", LONG)]),
-    "reasons": T.StructType([S("id", LONG), S("reason", STR)]),
-    "rows": T.StructType(RAW_FIELDS + [S("reasons", T.ArrayType(STR))]),
-}
+    Purchases wait in Spark's state store for brands and customers of their names, and those for
+    purchases. A brand with a new origin, or a phone with a new name, therefore gives further sales of
+    old purchases. ``kinds`` and ``keep_sale`` limit what is recorded.
+    """
+    check_new_parts(feed, root)
+    keys = N.normalization_keys(parse_staging(feed), kinds=kinds, keep_sale=keep_sale, store=False)
+    append_available(keys, f"{root}/keys", partition_by="kind")
+    arriving = feed.sparkSession.readStream.schema(_KEYS).parquet(f"{root}/keys")
+    brands, customers, purchases = (arriving.where(F.col("kind") == kind).select(*_COLUMNS[kind]) for kind in ("brand", "customer", "sale"))
+    sales = purchases.join(brands, "brand_name").join(customers, "phone")
+    append_available(sales.select(*SALE_NATURAL_KEY), f"{root}/sales")
 
 
-def _earlier_rows(spark: SparkSession, positions: DataFrame) -> DataFrame:
-    """Original rows at the given feed positions (file, row), read back from those files.
+def _id(*columns: str) -> Column:
+    """An id that follows from the natural key, so that it never changes, whatever arrives later."""
+    return F.md5(F.to_json(F.struct(*columns)))
 
-    Only the files that hold such rows are read; their names (not their rows) come to
-    the driver.
-    """
-    files = [r["file"] for r in positions.select("file").distinct().collect()]
-    if not files:
-        return spark.createDataFrame([], STAGING_SCHEMA)
-    feed = spark.read.schema(STAGING_SCHEMA).parquet(*files).select(
-        *STAGING_SCHEMA.names, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return feed.join(positions, (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row")),
-                     "left_semi").select(*STAGING_SCHEMA.names)
 
+def load_result(spark: SparkSession, root: str) -> DataFrame:
+    """The sales so far, with their natural keys."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in N.KEY_FIELDS)
+    return spark.read.schema(schema).parquet(f"{root}/sales").select(*SALE_NATURAL_KEY)
 
-def quarantine_handler(spark: SparkSession, root: str, as_of: dt.date | None = None):
-    """Set aside rows that break a row-level rule, and every delivery of a repeated id.
 
-    The first delivery of an id that repeats in a later micro-batch is read back from
-    its place in the feed, so it is quarantined with its original columns as well, once.
-    """
-    state = BatchState(spark, root, QUARANTINE_SCHEMAS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def body():
-            has_pos = FEED_POSITION in batch.columns
-            b = _persisted(batch.select(*STAGING_SCHEMA.names, *([FEED_POSITION] if has_pos else [])))
-            first = (F.min(F.col(FEED_POSITION)) if has_pos
-                     else F.struct(F.lit(None).cast("string").alias("file"), F.lit(None).cast("long").alias("row")))
-            ids = b.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"))
-            seen = state.table("seen_ids")
-            seen_pos = seen.select(F.col("id").alias("_sid"), "file", "row")
-            earlier = (ids.join(seen_pos, F.col("id").eqNullSafe(F.col("_sid")), "inner")
-                       .select(F.col("_sid").alias("id"), "file", "row"))
-            repeated = ids.where(F.col("_n") >= 2).select("id").unionByName(earlier.select("id")).distinct()
-            current = b.select(*STAGING_SCHEMA.names)
-            if has_pos:
-                # An id that was set aside before has its first delivery in quarantine already.
-                missing = only_new(earlier.where(F.col("file").isNotNull()), state.table("reasons"), ["id"])
-                current = current.unionByName(_earlier_rows(spark, missing))
-            flagged = rows_with_reasons(current, as_of).join(repeated.select("id", F.lit(True).alias("_rep")), "id", "left")
-            rows = flagged.select(*[f.name for f in RAW_FIELDS],
-                                  add_reason(F.col("reasons"), F.col("_rep"), "repeated_id").alias("reasons"))
-            rows = state.stage("rows", rows.where(F.size("reasons") > 0))
-            pairs = rows.select("id", F.explode("reasons").alias("reason")).distinct()
-            state.stage("reasons", only_new(pairs, state.table("reasons"), ["id", "reason"]))
-            fresh = only_new(ids.select("id", F.col("_first.file").alias("file"), F.col("_first.row").alias("row")),
-                             seen, ["id"])
-            state.stage("seen_ids", fresh)
-            b.unpersist()
-        run_once(state, batch_id, body)
-    return handle
+def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five tables so far, with ids first."""
+    keys = spark.read.schema(_KEYS).parquet(f"{root}/keys")
+    rows = {kind: keys.where(F.col("kind") == kind).select(*columns) for kind, columns in _COLUMNS.items()}
+    brand, model, color, customer = _id(*N.BRAND_KEY), _id(*N.MODEL_KEY), _id(*N.COLOR_KEY), _id(*_COLUMNS["customer"])
+    return {
+        "brands": rows["brand"].select(brand.alias("brand_id"), "*"),
+        "models": N.model_rows(rows["model"], rows["brand"]).select(model.alias("model_id"), brand.alias("brand_id"), "*"),
+        "colors": rows["color"].select(color.alias("color_id"), "*"),
+        "customers": rows["customer"].select(customer.alias("customer_id"), "*"),
+        "sales": load_result(spark, root).select(
+            _id(*SALE_NATURAL_KEY).alias("sale_id"), model.alias("model_id"), customer.alias("customer_id"), color.alias("color_id"), "*"),
+    }
 
 
-def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined rows: original columns and the reasons they were set aside."""
-    return BatchState(spark, root, QUARANTINE_SCHEMAS).table("rows")
-
+# ------------------------------------------------------------------ running averages
+def _follow_average(feed: DataFrame, root: str, groups: dict[str, Column], keep_sale: Column | None = None) -> None:
+    """Keep the sum and number of prices per group."""
+    follow_load(feed, root, ["brand", "customer", "sale"], keep_sale)
+    schema = ", ".join(f"{name} {kind}" for name, kind in N.KEY_FIELDS)
+    sales = feed.sparkSession.readStream.schema(schema).parquet(f"{root}/sales")
+    totals = sales.groupBy(*[group.alias(name) for name, group in groups.items()]).agg(
+        F.count("*").alias("sales"), F.sum("price").alias("total"), F.count("price").alias("prices"))
+    append_updates(totals, f"{root}/totals")
 
-def quarantine_result(spark: SparkSession, root: str) -> DataFrame:
-    return BatchState(spark, root, QUARANTINE_SCHEMAS).table("reasons")
 
+def _average(spark: SparkSession, root: str, groups: str) -> DataFrame:
+    names = [column.split()[0] for column in groups.split(", ")]
+    totals = spark.read.schema(f"{groups}, sales long, total decimal(20,2), prices long").parquet(f"{root}/totals")
+    # Sales are never taken back, so a group's latest state has the most.
+    latest = totals.groupBy(*names).agg(F.max(F.struct("sales", "total", "prices")).alias("t"))
+    return latest.select(*names, exact_mean(F.col("t.total"), F.col("t.prices"), 2, "decimal(10,2)").alias("price_avg"))
 
-# ------------------------------------------------------------------ running averages
-def _avg_schemas(result: T.StructType) -> dict[str, T.StructType]:
-    return {"tuples": TUPLE_SCHEMA, "origins": ORIGINS_SCHEMA, "names": NAMES_SCHEMA, "result": result}
 
+def follow_avg_price_by_brand_year(feed: DataFrame, root: str) -> None:
+    _follow_average(feed, root, {"brand_name": F.col("brand_name"), "year": F.year("sale_date")})
 
-BRAND_YEAR_RESULT = T.StructType([S("brand_name", STR), S("year", T.IntegerType()),
-                                  S("price_avg", T.DecimalType(10, 2))])
-MONTH_RESULT = T.StructType([S("month", T.IntegerType()), S("year", T.IntegerType()),
-                             S("price_avg", T.DecimalType(10, 2))])
 
+def avg_price_by_brand_year(spark: SparkSession, root: str) -> DataFrame:
+    averages = _average(spark, root, "brand_name string, year int")
+    return averages.orderBy(F.col("brand_name").asc_nulls_last(), F.col("year").asc_nulls_last())
 
-def _running_report_handler(spark: SparkSession, root: str, schemas, report, keep_sale=None):
-    """``keep_sale`` limits the purchases kept in state to those the report can use."""
-    state = BatchState(spark, root, schemas)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def body():
-            keys = _batch_keys(batch, ["brand", "customer", "sale"])
-            sales_in = _kind(keys, "sale", TUPLE_SCHEMA)
-            if keep_sale is not None:
-                sales_in = sales_in.where(keep_sale)
-            tuples = state.table("tuples").unionByName(
-                state.stage("tuples", only_new(sales_in, state.table("tuples"), list(TUPLE_SCHEMA.names))))
-            origins = state.table("origins").unionByName(
-                state.stage("origins", only_new(_kind(keys, "brand", ORIGINS_SCHEMA), state.table("origins"),
-                                                list(ORIGINS_SCHEMA.names))))
-            names = state.table("names").unionByName(
-                state.stage("names", only_new(_kind(keys, "customer", NAMES_SCHEMA), state.table("names"),
-                                              list(NAMES_SCHEMA.names))))
-            state.stage("result", report(N.weighted_sales(tuples, origins, names)), replace=True)
-            keys.unpersist()
-        run_once(state, batch_id, body)
-    return handle
+def follow_avg_price_by_month(feed: DataFrame, root: str, year: int = 2022) -> None:
+    _follow_average(feed, root, {"month": F.month("sale_date"), "year": F.year("sale_date")}, in_year(year))
 
 
-def avg_price_by_brand_year_handler(spark: SparkSession, root: str):
-    return _running_report_handler(spark, root, _avg_schemas(BRAND_YEAR_RESULT),
-                                   lambda sales: R.avg_price_by_brand_year(sales, times="times"))
+def avg_price_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _average(spark, root, "month int, year int").orderBy("year", "month")
 
 
-def avg_price_by_month_handler(spark: SparkSession, root: str, year: int = 2022):
-    return _running_report_handler(spark, root, _avg_schemas(MONTH_RESULT),
-                                   lambda sales: R.avg_price_by_month(sales, year, times="times"), keep_sale=R.in_year(year))
+# ------------------------------------------------------------------ quarantine
+def follow_quarantine(spark: SparkSession, path: str, root: str, as_of: dt.date | None = None, feed: DataFrame | None = None) -> None:
+    """Set aside the rows of the feed at ``path`` that break a row-level rule, and all deliveries of repeated ids.
 
+    Rules of a single row are judged in the stream. Spark's state store counts the deliveries of each
+    id; rows of repeated ids are then copied from the feed, the first delivery among them, once each.
+    ``feed`` may give the stream of the same files, with options of its own.
+    """
+    feed = table_stream(spark, path) if feed is None else feed
+    check_new_parts(feed, root)
+    broken = rows_with_reasons(feed, as_of, keep=[FEED_POSITION]).where(F.size("reasons") > 0)
+    append_available(broken, f"{root}/broken")
+    append_updates(feed.groupBy("id").count(), f"{root}/repeated", keep="count > 1")
 
-def avg_price_by_brand_year_result(spark: SparkSession, root: str) -> DataFrame:
-    df = BatchState(spark, root, _avg_schemas(BRAND_YEAR_RESULT)).table("result")
-    return df.orderBy(F.col("brand_name").asc_nulls_last(), F.col("year").asc_nulls_last())
+    held = _repeated_rows(spark, root).select(FEED_POSITION)
+    repeated = _repeated_ids(spark, root)
+    rows = read_staging(spark, path, with_position=True).join(repeated, "id", "left_semi").join(held, FEED_POSITION, "left_anti")
+    rows.write.mode("append").parquet(f"{root}/repeated-rows")
 
 
-def avg_price_by_month_result(spark: SparkSession, root: str) -> DataFrame:
-    return BatchState(spark, root, _avg_schemas(MONTH_RESULT)).table("result").orderBy("year", "month")
+def _repeated_ids(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("id long, count long").parquet(f"{root}/repeated").select("id").distinct()
 
 
-# ------------------------------------------------------------------ continuous load
-LOAD_SCHEMAS = {
-    "brands": T.StructType([S("brand_id", LONG), S("brand_name", STR), S("origin_country", STR)]),
-    "model_keys": T.StructType([S("brand_name", STR), S("model_name", STR), S("gasoline_consumption", DBL)]),
-    "models": T.StructType([S("model_id", LONG), S("model_name", STR), S("brand_id", LONG), S("brand_name", STR),
-                            S("origin_country", STR), S("gasoline_consumption", DBL)]),
-    "colors": T.StructType([S("color_id", LONG), S("color_name", STR)]),
-    "customers": T.StructType([S("customer_id", LONG), S("first_name", STR), S("last_name", STR), S("phone", STR)]),
-    "tuples": TUPLE_SCHEMA,
-    "sales": T.StructType([S("sale_id", LONG), S("model_id", LONG), S("customer_id", LONG), S("color_id", LONG),
-                           S("brand_name", STR), S("origin_country", STR), S("model_name", STR),
-                           S("gasoline_consumption", DBL), S("color_name", STR), S("first_name", STR),
-                           S("last_name", STR), S("phone", STR), S("price", T.DecimalType(10, 2)),
-                           S("discount", DBL), S("sale_date", T.DateType())]),
-}
-
-
-def load_handler(spark: SparkSession, root: str):
-    """Maintain the five tables with ids that, once written, never change.
-
-    A new sale can come from a new purchase, from an old purchase meeting a new model
-    row (a brand seen with a new origin) or from an old purchase meeting a new customer
-    row (a phone seen with a new name); the three cases are disjoint, so no sale is
-    produced twice.
-    """
-    state = BatchState(spark, root, LOAD_SCHEMAS)
-
-    def keyed(name: str, df: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-        """Number new rows after the last id given (kept in the commit metadata)."""
-        start = int(state.meta(f"next_{id_col}", 1))
-        result = assign_dense_ids(df, id_col, order, start=start)
-        state.set_meta(f"next_{id_col}", start + result.rows)
-        return state.stage(name, result.df)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def body():
-            keys = _batch_keys(batch, ["brand", "model", "color", "customer", "sale"])
-            old_brands, old_keys, old_models = state.table("brands"), state.table("model_keys"), state.table("models")
-            old_colors, old_customers, old_tuples = state.table("colors"), state.table("customers"), state.table("tuples")
-
-            new_brands = keyed("brands", only_new(_kind(keys, "brand", ORIGINS_SCHEMA), old_brands,
-                                                  ["brand_name", "origin_country"]), "brand_id", N.BRAND_KEY)
-            brands = old_brands.unionByName(new_brands)
-            new_keys = state.stage("model_keys", only_new(_kind(keys, "model", LOAD_SCHEMAS["model_keys"]), old_keys,
-                                                          list(LOAD_SCHEMAS["model_keys"].names)))
-            model_rows = N.model_rows(new_keys, brands).unionByName(N.model_rows(old_keys, new_brands))
-            new_models = keyed("models", model_rows, "model_id", N.MODEL_KEY)
-            models = old_models.unionByName(new_models)
-            new_colors = keyed("colors", only_new(_kind(keys, "color", T.StructType([S("color_name", STR)])),
-                                                  old_colors, ["color_name"]), "color_id", N.COLOR_KEY)
-            colors = old_colors.unionByName(new_colors)
-            new_customers = keyed("customers", only_new(_kind(keys, "customer", NAMES_SCHEMA), old_customers,
-                                                        list(NAMES_SCHEMA.names)), "customer_id", N.CUSTOMER_ORDER)
-            customers = old_customers.unionByName(new_customers)
-            new_tuples = state.stage("tuples", only_new(_kind(keys, "sale", TUPLE_SCHEMA), old_tuples,
-                                                        list(TUPLE_SCHEMA.names)))
-
-            fresh = (N.resolve_sales(new_tuples, models, customers, colors)
-                     .unionByName(N.resolve_sales(old_tuples, new_models, customers, colors))
-                     .unionByName(N.resolve_sales(old_tuples, old_models, new_customers, colors)))
-            keyed("sales", fresh, "sale_id", SALE_NATURAL_KEY)
-            keys.unpersist()
-        run_once(state, batch_id, body)
-    return handle
+def _repeated_rows(spark: SparkSession, root: str) -> DataFrame:
+    position = f"{FEED_POSITION} struct<file: string, row: long>"
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in STAGING_SCHEMA.fields] + [position])
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{root}/repeated-rows")  # there may be no rows yet
+    return spark.read.schema(schema).parquet(f"{root}/repeated-rows")
 
 
-def load_result(spark: SparkSession, root: str) -> DataFrame:
-    return BatchState(spark, root, LOAD_SCHEMAS).table("sales").select(*SALE_NATURAL_KEY)
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows set aside, with their original columns and all reasons."""
+    repeated = _repeated_rows(spark, root).withColumn("reasons", F.array(F.lit("repeated_id")))
+    broken = spark.read.schema(repeated.schema).parquet(f"{root}/broken")
+    reasons = F.array_sort(F.flatten(F.collect_set("reasons"))).alias("reasons")
+    return broken.unionByName(repeated).groupBy(FEED_POSITION, *STAGING_SCHEMA.names).agg(reasons).drop(FEED_POSITION)
 
 
-def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    state = BatchState(spark, root, LOAD_SCHEMAS)
-    return {t: state.table(t) for t in ("brands", "models", "colors", "customers", "sales")}
+def quarantine_result(spark: SparkSession, root: str) -> DataFrame:
+    """Each (id, reason) once."""
+    broken = spark.read.schema("id long, reasons array<string>").parquet(f"{root}/broken")
+    return broken.select("id", F.explode("reasons").alias("reason")).unionByName(
+        _repeated_ids(spark, root).where("id is not null").withColumn("reason", F.lit("repeated_id"))).distinct()

@@ -1,10 +1,4 @@
-"""Streaming jobs that keep their state in Spark's own state store.
-
-Each ``follow_*`` function takes the feed as a stream and a folder, processes what is
-available and stops; calling it again goes on from the checkpoint in that folder. Every
-micro-batch costs its own rows and the keys that they touch. For many keys, set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
-"""
+"""Streaming jobs that record what the feed shows: values that cannot be typed, and new customers."""
 
 from __future__ import annotations
 
@@ -12,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.operators.parse import parse_staging, phone_usable
+from motorlake.streaming.feed import append_available, append_updates, check_new_parts
 
 #: Typed column of the feed to the flag that marks text which cannot be typed.
 CAST_FLAGS = {"gasoline_consumption": "bad_consumption", "price": "bad_price", "discount": "bad_discount", "date": "bad_date"}
@@ -20,10 +15,10 @@ CAST_FLAGS = {"gasoline_consumption": "bad_consumption", "price": "bad_price", "
 # ------------------------------------------------------------------ cast failures
 def follow_cast_failures(feed: DataFrame, root: str) -> None:
     """Record each (column, id) with a value that cannot be typed, once."""
+    check_new_parts(feed, root)
     flags = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(column)) for column, flag in CAST_FLAGS.items()]))
     failures = parse_staging(feed).select(F.explode(flags).alias("column_name"), "id").dropDuplicates(["column_name", "id"])
-    (failures.writeStream.format("parquet").option("path", f"{root}/failures")
-     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    append_available(failures, f"{root}/failures")
 
 
 def cast_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -40,14 +35,10 @@ def follow_new_customers(feed: DataFrame, root: str) -> None:
     Records only ever get smaller, so the smallest one of a phone is valid however often a
     micro-batch is written, and in whatever order rows arrive.
     """
+    check_new_parts(feed, root)
     name = [part for c in ("first_name", "last_name") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]  # nulls last
     first = parse_staging(feed).where(phone_usable()).groupBy("phone").agg(F.min(F.struct("id", *name)).alias("first"))
-
-    def record(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("append").parquet(f"{root}/customers")
-
-    (first.writeStream.outputMode("update").foreachBatch(record)
-     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    append_updates(first, f"{root}/customers")
 
 
 def new_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -1,29 +1,39 @@
-"""Dense ids are 1..n in key order and do not depend on partitioning."""
+"""Dense ids are 1..n and do not depend on partitioning."""
 
 from pyspark.sql import functions as F
 
-from motorlake.operators.keys import assign_dense_ids
+from motorlake.operators.keys import number_in_order, number_rows
 
 
-def _ids(spark, parts, input_parts):
-    df = spark.range(0, 5000, numPartitions=input_parts).select(
+def _rows(spark, input_parts):
+    return spark.range(0, 5000, numPartitions=input_parts).select(
         (F.col("id") * 7919 % 5000).alias("k"), F.when(F.col("id") % 97 == 0, None).otherwise(F.col("id") % 13).alias("g"))
-    keyed = assign_dense_ids(df, "row_id", ["g", "k"], num_partitions=parts)
-    return keyed.rows, sorted((r["g"] is None, r["g"], r["k"], r["row_id"]) for r in keyed.df.collect())
+
+
+def _ordered(spark, parts, input_parts):
+    found = number_in_order(_rows(spark, input_parts), "row_id", ["g", "k"], num_partitions=parts)
+    return sorted((r["g"] is None, r["g"], r["k"], r["row_id"]) for r in found.collect())
 
 
 def test_dense_and_ordered(spark):
-    rows, ids = _ids(spark, 7, 3)
-    assert rows == 5000
-    assert [x[3] for x in ids] == list(range(1, 5001))  # sorted by key (nulls last) gives 1..n
+    assert [x[3] for x in _ordered(spark, 7, 3)] == list(range(1, 5001))  # sorted by key (nulls last) gives 1..n
 
 
 def test_independent_of_partitioning(spark):
-    assert _ids(spark, 7, 3) == _ids(spark, 2, 11) == _ids(spark, 1, 1)
+    assert _ordered(spark, 7, 3) == _ordered(spark, 2, 11) == _ordered(spark, 1, 1)
+    first, second = (sorted(tuple(r) for r in number_rows(_rows(spark, n), "row_id", ["g", "k"]).collect()) for n in (3, 11))
+    assert first == second and [r[0] for r in first] == list(range(1, 5001))
+
+
+def test_groups_are_numbered_by_themselves(spark):
+    for parts in (1, 2, 9):
+        found = number_in_order(_rows(spark, 4), "row_id", ["k"], within="g", num_partitions=parts).collect()
+        for group in {r["g"] for r in found}:
+            own = sorted((r["k"], r["row_id"]) for r in found if r["g"] == group)
+            assert [i for _, i in own] == list(range(1, len(own) + 1))
 
 
 def test_start_offset_and_empty(spark):
-    keyed = assign_dense_ids(spark.range(10).toDF("k"), "i", ["k"], start=101)
-    assert sorted(r["i"] for r in keyed.df.collect()) == list(range(101, 111))
-    empty = assign_dense_ids(spark.range(0).toDF("k"), "i", ["k"])
-    assert empty.rows == 0 and empty.df.count() == 0
+    assert sorted(r["i"] for r in number_rows(spark.range(10).toDF("k"), "i", ["k"], start=101).collect()) == list(range(101, 111))
+    assert number_rows(spark.range(0).toDF("k"), "i", ["k"]).count() == 0
+    assert number_in_order(spark.range(0).toDF("k"), "i", ["k"]).count() == 0

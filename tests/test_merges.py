@@ -25,8 +25,8 @@ def test_upsert_and_merge_are_idempotent(spark, golden):
     fresh = sales.collect()
     # rows 9 and 6 name brands the published tables do not have, so only row 11 resolves
     assert len(fresh) == 1 and fresh[0]["price"] is None
-    wh.change(replace={"customers": customers.drop("is_new")},
-              append={"sales": sales.drop("phone")})
+    wh.append("sales", sales.drop("phone"))
+    wh.append("customers", customers.where("is_new").drop("is_new"))
     again = M.upsert_customers(wh.read("customers"), parsed)
     assert again.where("is_new").count() == 0
     assert M.merge_sales(parsed, wh.read("sales"), wh.read("brands"), wh.read("models"), wh.read("colors"),

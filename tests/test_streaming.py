@@ -1,4 +1,4 @@
-"""Streaming jobs end with the batch result, across micro-batches, a stop and a replay."""
+"""Streaming jobs end with the batch result, across micro-batches, a stop and a repeated batch."""
 
 import os
 import tempfile
@@ -13,7 +13,7 @@ from motorlake.operators.diagnostics import quarantine_staging_rows
 from motorlake.operators.parse import parse_staging
 from motorlake.sources.tables import read_staging, staging_path
 from motorlake.streaming import jobs as SJ
-from motorlake.streaming.state import run_to_end, staging_stream
+from motorlake.streaming.feed import staging_stream
 from tests.conftest import sf_dir
 
 
@@ -30,9 +30,12 @@ def _release(folder, parts, start, stop):
         time.sleep(0.05)  # distinct modification times keep the arrival order
 
 
-def _run(spark, folder, root, factory):
+def _run(spark, folder, root, follow):
     stream = staging_stream(spark, folder, max_files_per_trigger=1)
-    run_to_end(stream, factory(spark, f"{root}/state"), f"{root}/checkpoint")
+    if follow is SJ.follow_quarantine:
+        follow(spark, folder, root, feed=stream)
+    else:
+        follow(stream, root)
 
 
 def _rows(df):
@@ -40,49 +43,50 @@ def _rows(df):
 
 
 CASES = {
-    "load": (SJ.load_handler, SJ.load_result,
+    "load": (SJ.follow_load, SJ.load_result,
              lambda raw: N.natural_tables(parse_staging(raw)).sales.select(*SJ.SALE_NATURAL_KEY)),
-    "brand_year": (SJ.avg_price_by_brand_year_handler, SJ.avg_price_by_brand_year_result,
+    "brand_year": (SJ.follow_avg_price_by_brand_year, SJ.avg_price_by_brand_year,
                    lambda raw: R.avg_price_by_brand_year(N.natural_tables(parse_staging(raw)).sales)),
-    "month": (SJ.avg_price_by_month_handler, SJ.avg_price_by_month_result,
+    "month": (SJ.follow_avg_price_by_month, SJ.avg_price_by_month,
               lambda raw: R.avg_price_by_month(N.natural_tables(parse_staging(raw)).sales)),
-    "quarantine": (SJ.quarantine_handler, SJ.quarantine_result, quarantine_staging_rows),
+    "quarantine": (SJ.follow_quarantine, SJ.quarantine_result, quarantine_staging_rows),
 }
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_stream_with_stop_and_restart_equals_batch(spark, case):
-    factory, result, batch = CASES[case]
+    follow, result, batch = CASES[case]
     folder, parts = _split_feed(4)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     _release(folder, parts, 0, 2)
-    _run(spark, folder, root, factory)          # two micro-batches, then the job stops
+    _run(spark, folder, root, follow)          # two micro-batches, then the job stops
     _release(folder, parts, 2, 4)
-    _run(spark, folder, root, factory)          # restart from the checkpoint
+    _run(spark, folder, root, follow)          # restart from the checkpoint
     raw = read_staging(spark, staging_path(sf_dir("sf0.001")))
-    assert _rows(result(spark, f"{root}/state")) == _rows(batch(raw))
+    assert _rows(result(spark, root)) == _rows(batch(raw))
 
 
-def test_replayed_batch_is_not_counted_twice(spark):
-    raw = read_staging(spark, staging_path(sf_dir("sf0.001")))
+def test_updates_written_twice_change_nothing(spark):
+    folder, parts = _split_feed(2)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    handle = SJ.quarantine_handler(spark, root)
-    handle(raw, 0)
-    once = _rows(SJ.quarantine_rows(spark, root))
-    handle(raw, 0)   # the same batch id again, as after a failure
-    assert _rows(SJ.quarantine_rows(spark, root)) == once
+    _release(folder, parts, 0, 2)
+    _run(spark, folder, root, SJ.follow_avg_price_by_month)
+    once = _rows(SJ.avg_price_by_month(spark, root))
+    totals = spark.read.parquet(f"{root}/totals")
+    totals.write.mode("append").parquet(f"{root}/totals")   # as after a failure within a micro-batch
+    assert _rows(SJ.avg_price_by_month(spark, root)) == once
 
 
 def test_continuous_load_never_renumbers(spark):
     folder, parts = _split_feed(4)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     _release(folder, parts, 0, 2)
-    _run(spark, folder, root, SJ.load_handler)
+    _run(spark, folder, root, SJ.follow_load)
     before = {t: {tuple(str(v) for v in r[1:]): r[0] for r in df.collect()}
-              for t, df in SJ.load_tables(spark, f"{root}/state").items()}
+              for t, df in SJ.load_tables(spark, root).items()}
     _release(folder, parts, 2, 4)
-    _run(spark, folder, root, SJ.load_handler)
-    after = SJ.load_tables(spark, f"{root}/state")
+    _run(spark, folder, root, SJ.follow_load)
+    after = SJ.load_tables(spark, root)
     for table, df in after.items():
         rows = df.collect()
         ids = [r[0] for r in rows]
@@ -95,8 +99,8 @@ def test_quarantine_copies_first_delivery_of_later_repeats(spark):
     folder, parts = _split_feed(4)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     _release(folder, parts, 0, 4)
-    _run(spark, folder, root, SJ.quarantine_handler)
-    rows = SJ.quarantine_rows(spark, f"{root}/state")
+    _run(spark, folder, root, SJ.follow_quarantine)
+    rows = SJ.quarantine_rows(spark, root)
     repeated = rows.where("array_contains(reasons, 'repeated_id')").groupBy("id").count()
     raw = read_staging(spark, staging_path(sf_dir("sf0.001")))
     want = {r["id"]: r["count"] for r in raw.groupBy("id").count().where("count >= 2").collect()}
@@ -107,5 +111,5 @@ def test_quarantine_holds_each_delivery_once(spark):
     _, parts = _split_feed(4)
     folder, root = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("feed-", "stream-"))
     _release(folder, [parts[0].slice(0, 1)] * 3, 0, 3)
-    _run(spark, folder, root, SJ.quarantine_handler)
-    assert SJ.quarantine_rows(spark, f"{root}/state").count() == 3
+    _run(spark, folder, root, SJ.follow_quarantine)
+    assert SJ.quarantine_rows(spark, root).count() == 3

@@ -18,7 +18,7 @@ from motorlake.schemas import STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from motorlake.sources.tables import PUBLISHED_FILES, read_published_all, read_staging, staging_path
 from motorlake.sources.warehouse import Warehouse
 from motorlake.streaming import sightings
-from motorlake.streaming.state import staging_stream
+from motorlake.streaming.feed import staging_stream
 from tests.conftest import odd_dir, sf_dir
 
 DAY = dt.date(2025, 12, 31)
@@ -43,7 +43,7 @@ def test_repaired_load_settles_conflicts_by_majority(spark):
     ]
     store = _warehouse(spark)
     built = load_repaired_feed(spark.createDataFrame(feed, STAGING_SCHEMA), store, DAY)
-    got = built.sales.df.select("phone", "sale_date", "first_name", "origin_country", "gasoline_consumption").collect()
+    got = built.sales.select("phone", "sale_date", "first_name", "origin_country", "gasoline_consumption").collect()
     assert sorted(tuple(r) for r in got) == [
         ("1", dt.date(2022, 1, 1), "Al", "Korea", 6.1), ("1", dt.date(2022, 1, 2), "Al", "Korea", 6.1),
         ("2", dt.date(2022, 1, 1), "Ed", "Korea", 6.1), ("3", dt.date(2022, 1, 1), "Ed", "Korea", 6.1)]
@@ -105,7 +105,8 @@ def test_customers_are_one_by_phone_digits(spark):
 
 def test_recreated_tables_are_empty_and_keep_the_feed(spark, golden):
     store = _warehouse(spark)
-    store.publish({"staging_sales": golden, "colors": spark.createDataFrame([(1, "red")], WAREHOUSE_SCHEMAS["colors"])})
+    store.append("staging_sales", golden)
+    store.publish({"colors": spark.createDataFrame([(1, "red")], WAREHOUSE_SCHEMAS["colors"])})
     for _ in range(2):
         rows = {(r["table_name"], r["column_name"]): tuple(r)[1:2] + tuple(r)[3:] for r in recreate_published_tables(store).collect()}
         assert len(rows) == 9 + 3 + 4 + 2 + 4 + 7
@@ -113,7 +114,7 @@ def test_recreated_tables_are_empty_and_keep_the_feed(spark, golden):
         assert rows["sales", "price"] == (5, "decimal(10,2)", None, True, 0)
         assert rows["staging_sales", "id"] == (1, "bigint", None, False, 11)
     sale = spark.createDataFrame([(1, 1, 1, 1, Decimal("5.00"), 0.0, DAY)], WAREHOUSE_SCHEMAS["sales"]).drop("discount")
-    store.change(append={"sales": sale})
+    store.append("sales", sale)
     assert store.read("sales").first()["discount"] == 0
 
 
