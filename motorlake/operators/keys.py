@@ -28,7 +28,12 @@ def _starts(counts: dict[int, int], start: int) -> Column:
     for part in range(max(counts, default=0) + 1):
         starts.append(running)
         running += counts.get(part, 0)
-    return F.element_at(F.lit(starts).cast("array<bigint>"), F.col("_part") + F.lit(1))
+    return _at_part(starts)
+
+
+def _at_part(values: list[int]) -> Column:
+    """The value of a row's ``_part``. One literal holds them all, as thousands would be slow to plan."""
+    return F.element_at(F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>"), F.col("_part") + F.lit(1))
 
 
 def number_rows(df: DataFrame, id_col: str, key: list[str], start: int = 1) -> DataFrame:
@@ -66,6 +71,5 @@ def number_in_order(df: DataFrame, id_col: str, order: list[str], within: str |
         for part in range(max(own) + 1):
             shift.append(running - own[part]["first"] if part in own else 0)
             running += own[part]["n"] if part in own else 0
-        begin = F.element_at(F.lit(shift).cast("array<bigint>"), F.col("_part") + F.lit(1))
-        number = F.when(group.eqNullSafe(F.lit(value)), begin + F.col("_place")).otherwise(number)
+        number = F.when(group.eqNullSafe(F.lit(value)), _at_part(shift) + F.col("_place")).otherwise(number)
     return stored.select(number.alias(id_col), *columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from motorlake.operators.keys import number_rows
 from motorlake.operators.normalize import customer_rows
 from motorlake.operators.parse import no_bad_flags
+from motorlake.session import materialize
 
 #: What makes a published sale, apart from its id.
 PURCHASE = ["model_id", "color_id", "phone", "price", "discount", "sale_date"]
@@ -67,6 +68,7 @@ def new_sales(parsed: DataFrame, sales: DataFrame, brands: DataFrame, models: Da
                 .join(cu, "phone")
                 .select("model_id", "color_id", "phone", "customer_id", "price", "discount", "sale_date")
                 .distinct())
+    resolved = materialize(resolved, "resolved-purchases")
 
     # Only published sales of the same car, color, price, discount and date need their customer's phone.
     same = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in PURCHASE if c != "phone"]
