@@ -2,8 +2,7 @@
 
 An item within k edits of a passage, cut into k + 1 pieces, has at least one piece in it
 unchanged. All pieces are searched at once; where one is found, Myers' bit-parallel algorithm
-gives the distance of the whole item. Short items, which a few edits would turn into other texts,
-are found as they are, between word boundaries.
+gives the distance of the whole item. Items too short for an edit are found between word boundaries.
 
 Items and texts are compared in lower case, with ASCII punctuation and white space as single
 spaces.
@@ -15,15 +14,19 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.session import materialize
+
 #: Edits allowed in each hundred characters of an item.
 EDIT_PERCENT = 6
-#: Items shorter than this after normalization must occur unchanged, as whole words.
-MIN_CHARS = 40
+#: Items of so many characters after normalization do not occur by chance. A shorter one that more than
+#: this share of all documents has is a common phrase, and no reason to drop them.
+TELLING_CHARS, COMMON_SHARE = 40, 0.001
 #: Characters of benchmark text that are searched at once; a larger benchmark takes more scans.
 BLOCK_CHARS = 8 << 20
 
@@ -78,17 +81,16 @@ def least_distance(places: dict[str, int], length: int, text: str) -> int:
 class ItemSearch:
     """Search texts for a bounded block of items."""
 
-    def __init__(self, items: list[tuple[int | None, str | None]], edit_percent: int, min_chars: int) -> None:
+    def __init__(self, items: list[tuple[int | None, str | None]], edit_percent: int) -> None:
         import ahocorasick
 
         self._items = []
-        self._min_chars = min_chars
         pieces = defaultdict(list)
         for item_id, text in items:
             text = normalize(text)
             if not text:
                 continue
-            edits = len(text) * edit_percent // 100 if len(text) >= min_chars else 0
+            edits = len(text) * edit_percent // 100
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[text[a:b]].append((len(self._items), b))
@@ -113,7 +115,7 @@ class ItemSearch:
                 if found.get(k) == 0 or (k, start) in seen:
                     continue
                 seen.add((k, start))
-                if len(item) < self._min_chars:
+                if edits == 0:
                     if _is_boundary(text, start) and _is_boundary(text, end + 1):
                         found[k] = 0
                     continue
@@ -125,8 +127,9 @@ class ItemSearch:
                     found[k] = min(distance, found.get(k, distance))
         return found
 
-    def item_id(self, k: int) -> int | None:
-        return self._items[k][0]
+    def item(self, k: int) -> tuple[int | None, int]:
+        """The id and length of an item."""
+        return self._items[k][0], len(self._items[k][1])
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str | None]]]:
@@ -138,44 +141,63 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int |
         yield [tuple(x) for x in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT, min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """(doc_id, item_id, distance) for each document and each item of ``benchmark`` in it.
-
-    ``docs`` has doc_id and text, ``benchmark`` has item_id and text; other columns are ignored.
-    Whole texts are searched. Items under ``min_chars`` characters must occur unchanged, as whole
-    words; one common word is in many documents. Null and empty texts match nothing. Repeated documents each give
-    rows; repeated items count once.
-    """
-    schema = "doc_id long, item_id long, distance int"
+def _search(docs: DataFrame, benchmark: DataFrame, edit_percent: int, block_chars: int) -> DataFrame:
+    """Add (item_id, item_chars, distance) to the columns of ``docs`` but its text, for each item found."""
+    at, kept = docs.columns.index("text"), [c for c in docs.columns if c != "text"]
+    schema = docs.drop("text").schema.add("item_id", "long").add("item_chars", "integer").add("distance", "integer")
     found = docs.sparkSession.createDataFrame([], schema)
     for items in _blocks(benchmark, block_chars):
 
         def scan(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
-            search = ItemSearch(items, edit_percent, min_chars)
+            search = ItemSearch(items, edit_percent)
             for batch in batches:
-                rows = [(doc_id.as_py(), search.item_id(k), n) for doc_id, text in zip(batch.column(0), batch.column(1)) for k, n in search.find(text.as_py()).items()]
-                columns = list(zip(*rows)) or [(), (), ()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32()))], ["doc_id", "item_id", "distance"])
+                hits = [(row, *search.item(k), n) for row, text in enumerate(batch.column(at)) for k, n in search.find(text.as_py()).items()]
+                rows, *columns = zip(*hits) if hits else ((), (), (), ())
+                own = batch.select(kept).take(pa.array(rows, pa.int64()))
+                new = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))]
+                yield pa.record_batch([*own.columns, *new], [*kept, "item_id", "item_chars", "distance"])
 
-        found = found.union(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, schema))
+        found = found.union(docs.mapInArrow(scan, schema))
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT, min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The rows of ``docs`` whose text has no item of ``benchmark`` in it, with all columns.
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """(doc_id, item_id, distance) for each document and each item of ``benchmark`` in it.
 
-    Short items count as in ``find_benchmark_items``.
+    ``docs`` has doc_id and text, ``benchmark`` has item_id and text; other columns are ignored.
+    Whole texts are searched, with ``edit_percent`` edits for every hundred characters of an item. An item
+    too short for one edit must occur unchanged, as whole words; one common word is in many documents.
+    Null and empty texts match nothing. Repeated documents each give rows; repeated items count once.
     """
-    at = docs.columns.index("text")
-    for items in _blocks(benchmark, block_chars):
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _search(rows, benchmark, edit_percent, block_chars).select("doc_id", "item_id", "distance")
 
-        def clean(batches: Iterator[pa.RecordBatch], items: list = items) -> Iterator[pa.RecordBatch]:
-            search = ItemSearch(items, edit_percent, min_chars)
-            for batch in batches:
-                yield batch.filter(pa.array([not search.find(text.as_py()) for text in batch.column(at)], pa.bool_()))
 
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+@dataclass
+class Decontamination:
+    """``docs`` without benchmark leaks, and each found item: (item_id, item_chars, documents, common)."""
+
+    docs: DataFrame
+    items: DataFrame
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT, common_share: float = COMMON_SHARE, block_chars: int = BLOCK_CHARS) -> Decontamination:
+    """Drop the rows of ``docs`` whose text has an item of ``benchmark`` in it, found as in ``find_benchmark_items``.
+
+    Items of fewer than ``TELLING_CHARS`` characters that over ``common_share`` of all documents have, three
+    at least, are common phrases: documents stay for all that they hold them, and ``items`` marks them.
+    Equal texts share one verdict. Rows without a text stay.
+    """
+    # Two digests stand for a text, so that verdicts join rows with any doc_id, or none.
+    digests = {"_digest": F.xxhash64("text"), "_second": F.xxhash64(F.lit(1), "text")}
+    hits = materialize(_search(docs.select("text", *[d.alias(name) for name, d in digests.items()]), benchmark, edit_percent, block_chars), "benchmark-hits")
+    most = max(3, int(docs.count() * common_share))
+    counts = hits.groupBy("item_id", "item_chars").agg(F.count("*").alias("documents"))
+    items = counts.withColumn("common", (F.col("item_chars") < TELLING_CHARS) & (F.col("documents") > most))
+    common = items.filter("common").select(F.col("item_id").alias("_item"), F.col("item_chars").alias("_chars"))
+    telling = hits.join(common, F.col("item_id").eqNullSafe(F.col("_item")) & (F.col("item_chars") == F.col("_chars")), "left_anti")
+    leaks = telling.select("_digest", "_second").distinct()
+    return Decontamination(docs.withColumns(digests).join(leaks, list(digests), "left_anti").select(*docs.columns), items)
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Mix text sources to target weights, in blocks of a fixed number of words.
 
 The words of each source are packed into blocks, in a pseudorandom order of its documents.
-The slots of all sources are spread over output shards by a pseudorandom permutation, so that
-a shard's source counts are a multinomial draw, on condition that all shards together meet the
-targets. A source's slots run through its blocks in the order of another permutation, and
-start again when all blocks were used. Slots and blocks are then joined by the block's index.
+A pseudorandom permutation deals the sources' slots to output shards, so that a shard's source counts
+are a multinomial draw, on condition that all shards together meet the targets. Shard after shard then
+takes that many slots of each source. These run through the source's blocks in the order of another
+permutation, and start again when all blocks were used. Slots and blocks are joined by the block's index.
 
 Everything is a DataFrame expression, and depends on the documents and the seed only.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm.words import bound, count_words, words
+from motorlake.llm.words import bound, count_words
 from motorlake.session import default_partitions, materialize
 
 BLOCK_WORDS = 64
@@ -83,8 +83,16 @@ def _placed(sized: DataFrame) -> DataFrame:
     return rows.withColumn("own", F.expr(own)).join(groups, ["source_key", "grp"]).withColumn("start", F.expr("before + own")).drop("grp", "before", "own")
 
 
-def draw_blocks(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
-    """(shard, slot, source_key, block): the block that fills each slot of the mix."""
+def _numbers(rows: DataFrame, count: str, partition_by: list[str]) -> DataFrame:
+    """Each row once for every ``i`` from 0 to ``count`` - 1, made in parts so that many tasks share a large count."""
+    parts = rows.filter(F.col(count) > 0).withColumn("part", F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(_STRIDE))))
+    # The number of partitions is stated, or Spark would merge these small ones.
+    parts = parts.repartition(default_partitions(rows.sparkSession), *partition_by, "part")
+    return parts.withColumn("i", F.explode(F.sequence("part", F.least(F.col("part") + _STRIDE, count) - 1))).drop("part")
+
+
+def draw_counts(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
+    """(shard, source_key, blocks, drawn): how many of a source's blocks each output shard takes."""
     blocks = F.ceil(F.col("source_size") / block_words)
     passes = F.floor(F.col("target") / F.col("source_size") + 1e-9)
     rest = F.round((F.col("target") - passes * F.col("source_size")) * blocks / F.col("source_size"))
@@ -92,51 +100,64 @@ def draw_blocks(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORD
         _source_key().alias("source_key"), blocks.cast("long").alias("blocks"),
         (passes * blocks + F.greatest(rest, F.lit(0))).cast("long").alias("slots"),
     )
-    counts = counts.selectExpr("*", "sum(slots) over (order by source_key) - slots as first", "sum(slots) over () as total").filter("slots > 0")
-    # In two steps, so that a large source's slots are made by many tasks. The number of partitions
-    # is stated, or Spark would merge these small ones.
-    strides = counts.withColumn("stride", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(_STRIDE)))).repartition(default_partitions(targets.sparkSession), "source_key", "stride")
-    slots = strides.withColumn("i", F.explode(F.sequence("stride", F.least(F.col("stride") + _STRIDE, "slots") - 1)))
-    at = permuted(F.col("first") + F.col("i"), F.col("total"), F.lit(seed))
-    block = permuted(F.col("i") % F.col("blocks"), F.col("blocks"), F.col("source_key") + seed)
-    slots = slots.select(at.alias("at"), "source_key", block.alias("block"))
-    return slots.select(F.floor(F.col("at") / shard_blocks).alias("shard"), (F.col("at") % shard_blocks).alias("slot"), "source_key", "block")
+    counts = counts.selectExpr("*", "sum(slots) over (order by source_key) - slots as first", "sum(slots) over () as total")
+    dealt = permuted(F.col("first") + F.col("i"), F.col("total"), F.lit(seed))
+    slots = _numbers(counts, "slots", ["source_key"]).select("source_key", "blocks", F.floor(dealt / shard_blocks).alias("shard"))
+    return slots.groupBy("shard", "source_key", "blocks").agg(F.count("*").alias("drawn"))
+
+
+def draw_blocks(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
+    """(shard, source_key, block): the blocks that each output shard takes, some of them several times."""
+    counts = draw_counts(targets, seed, block_words, shard_blocks)
+    counts = counts.withColumn("before", F.expr("sum(drawn) over (partition by source_key order by shard) - drawn"))
+    at = (F.col("before") + F.col("i")) % F.col("blocks")
+    block = permuted(at, F.col("blocks"), F.col("source_key") + seed)
+    return _numbers(counts, "drawn", ["source_key", "shard"]).select("shard", "source_key", block.alias("block"))
 
 
 def _source_sizes(sized: DataFrame) -> DataFrame:
     return sized.groupBy("source").agg(F.sum("size").alias("source_size"))
 
 
-def _taken(placed: DataFrame, drawn: DataFrame, block_words: int) -> DataFrame:
-    """(source_key, start, taken, parts): the parts of each document that the mix takes.
-
-    A part is (first word, words, times). Documents that are not taken at all have no row.
-    """
+def _parts(placed: DataFrame, drawn: DataFrame, block_words: int) -> DataFrame:
+    """(source_key, start, block, begin, n, times): the words of each document that lie in a drawn block."""
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     blocks = placed.filter("size > 0").select("source_key", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     begin = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), "size")
     times = drawn.groupBy("source_key", "block").agg(F.count("*").alias("times"))
-    parts = blocks.join(times, ["source_key", "block"]).select("source_key", "start", begin.alias("begin"), (end - begin).alias("n"), "times")
-    return parts.groupBy("source_key", "start").agg(F.sum(F.col("n") * F.col("times")).alias("taken"), F.sort_array(F.collect_list(F.struct("begin", "n", "times"))).alias("parts"))
+    return blocks.join(times, ["source_key", "block"]).select("source_key", "start", "block", begin.alias("begin"), (end - begin).alias("n"), "times")
+
+
+def _stretches(parts: DataFrame) -> DataFrame:
+    """(source_key, start, stretches): what is taken of a document, as runs of words without gaps.
+
+    Blocks that were drawn several times are in as many stretches.
+    """
+    copies = parts.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    copies = copies.withColumn("run", F.expr("block - row_number() over (partition by source_key, start, copy order by block)"))
+    runs = copies.groupBy("source_key", "start", "copy", "run").agg(F.min("begin").alias("begin"), F.sum("n").alias("n"))
+    return runs.groupBy("source_key", "start").agg(F.collect_list(F.struct("begin", "n")).alias("stretches"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
-    A document whose blocks were drawn k times comes k times. The text holds the words of the
-    drawn blocks: the whole text if all were drawn, else their words joined by spaces. ``n_chars``
-    follows, if there is such a column. Texts without words belong to no block and are left out.
+    Each row is a stretch of a document without gaps, with its own white space: the whole text if all of
+    its blocks were drawn. A document comes once for each stretch, and again for blocks that were drawn
+    again. ``n_chars`` follows, if there is such a column. Texts without words belong to no block and are
+    left out. Repeated rows are documents like any others.
     """
     sized = materialize(_sized(docs, seed, carry=False), "mix-sizes")
-    parts = _taken(_placed(sized), draw_blocks(source_targets(_source_sizes(sized), weights), seed, block_words), block_words)
-    copies = _placed(_sized(docs, seed, carry=True)).filter("size > 0").join(parts.drop("taken"), ["source_key", "start"])
-    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max("parts.times").cast("int"))))
-    copies = copies.withColumn("parts", F.filter("parts", lambda part: part["times"] >= F.col("copy")))
-    whole = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + part["n"]) == F.col("size")
-    piece = lambda own, part: F.slice(own, (part["begin"] + 1).cast("int"), part["n"].cast("int"))
-    some = bound(words("row.text"), lambda own: F.array_join(F.flatten(F.transform("parts", lambda part: piece(own, part))), " "))
-    mixed = copies.select("row", F.when(whole, F.col("row.text")).otherwise(some).alias("text"))
+    drawn = draw_blocks(source_targets(_source_sizes(sized), weights), seed, block_words)
+    taken = _stretches(_parts(_placed(sized), drawn, block_words))
+    rows = _placed(_sized(docs, seed, carry=True)).filter("size > 0").join(taken, ["source_key", "start"])
+    # Words with the white space after them, so that a stretch keeps its line breaks.
+    spaced = F.regexp_extract_all("row.text", F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), F.lit(1))
+    cut = lambda own: F.transform("stretches", lambda run: F.rtrim(F.array_join(F.slice(own, (run["begin"] + 1).cast("int"), run["n"].cast("int")), ""), F.lit(" \t\n\v\f\r")))
+    whole = F.forall("stretches", lambda run: run["n"] == F.col("size"))
+    texts = F.when(whole, F.transform("stretches", lambda run: F.col("row.text"))).otherwise(bound(spaced, cut))
+    mixed = rows.select("row", F.explode(texts).alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return mixed.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
 
@@ -145,7 +166,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all documents takes from each of them."""
     sized = materialize(_sized(spark.read.parquet(f"{data_dir}/documents.parquet"), seed=0, carry=False), "mix-sizes")
     placed, targets = _placed(sized), source_targets(_source_sizes(sized))
-    taken = _taken(placed, draw_blocks(targets), BLOCK_WORDS).drop("parts")
+    taken = _parts(placed, draw_blocks(targets), BLOCK_WORDS).groupBy("source_key", "start").agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
     keyed = targets.select(_source_key().alias("source_key"), "source_size", "target")
     # An empty document shares its start with the next one, and takes nothing.
     rows = placed.join(taken, ["source_key", "start"], "left").join(keyed, "source_key")

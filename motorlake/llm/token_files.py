@@ -45,6 +45,7 @@ class WordTokenizer:
         if self._encode_each([probe]) != [b"".join(self._encode_each(probe.split()))]:
             raise ValueError("this tokenizer's ids depend on white space")
         self._ignores_case = self._encode_each(["Ab"]) == self._encode_each(["ab"])
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _encode_each(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -71,9 +72,16 @@ class WordTokenizer:
             self._known.update(zip(plain, self._encode_together(plain)))
         self._known.update(zip(marked, self._encode_each(marked)))
 
+    def _fold_case(self, texts: pa.Array) -> pa.Array:
+        """Lower-case texts, but for those where that would make one of the tokenizer's own tokens, such as an end of text."""
+        lower = pc.ascii_lower(texts)
+        for token in self._added:
+            lower = pc.if_else(pc.match_substring(lower, token), texts, lower)
+        return lower
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the number of ids of each."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self._ignores_case else texts)
+        split = pc.ascii_split_whitespace(self._fold_case(texts) if self._ignores_case else texts)
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         found = split.flatten().dictionary_encode()
         words, places = found.dictionary.to_pylist(), found.indices.to_numpy()

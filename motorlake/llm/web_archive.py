@@ -39,7 +39,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     records = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
     records = records.withColumns({"address": F.sha2("payload", 256), "sha1": F.sha1("payload"), "bytes": F.octet_length("payload").cast("long")})
 
-    # Copies collapse before the shuffle. A second digest and the size vouch for the first.
+    # Copies collapse before the shuffle. A second digest vouches for the first.
     stored = records.groupBy("address").agg(F.first("payload").alias("payload"), F.min("sha1").alias("sha1"), F.max("sha1").alias("other"))
     checked = F.when(F.col("sha1") == F.col("other"), F.col("payload")).otherwise(F.raise_error(F.concat(F.lit("payloads differ under "), "address")).cast("binary"))
     stored.select("address", checked.alias("payload")).write.parquet(f"{path}/payloads")
@@ -88,18 +88,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every record.
 
-    Type and ids come from the headers, size and SHA-1 from the stored payload, which is
-    measured before the join, so that bytes of a payload with many records are read once.
+    Each record is rebuilt and read as any WARC reader would: its header up to the first blank line, and
+    as much content as the header states. A record of another length, or whose payload has not the stated
+    digest, stops the job.
     """
-    measured = _payloads(spark, path).select("address", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    field = lambda name, form: F.nullif(F.regexp_extract("header", rf"\r\n{name}: {form}\r\n", 1), F.lit(""))
-    parsed = _headers(spark, path).select(
-        "address",
+    records = read_records(spark, path).select("record", "payload", F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1).alias("head"))
+    field = lambda name, form: F.nullif(F.regexp_extract("head", rf"\r\n{name}: {form}(?:\r\n|$)", 1), F.lit(""))
+    parsed = records.select(
         field("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
         field("WARC-Type", "([a-z]+)").alias("record_type"),
         field("WARC-Refers-To", r"<urn:page:(-?\d+)>").cast("long").alias("refers_to"),
+        field("WARC-Payload-Digest", "sha1:([0-9a-f]+)").alias("stated"),
+        (F.octet_length("record") - F.octet_length("head") - 8 == field("Content-Length", r"(\d+)").cast("long")).alias("complete"),
     )
-    return parsed.join(measured, "address").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    sound = F.col("complete") & (F.col("stated") == F.col("payload_digest"))
+    digest = F.when(sound, F.col("payload_digest")).otherwise(F.raise_error(F.concat(F.lit("damaged record of page "), F.coalesce(F.col("page_id").cast("string"), F.lit("null")))).cast("string"))
+    return parsed.select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

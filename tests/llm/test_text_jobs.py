@@ -108,7 +108,7 @@ def test_mix_meets_targets(spark, docs, empty):
     assert rows and sorted(map(str, rows)) == sorted(map(str, source_mix.mix_documents(docs).collect()))
     taken = Counter()
     for r in rows:
-        assert r.n_chars == len(r.text)
+        assert r.n_chars == len(r.text) and r.text in _texts()[r.doc_id]  # no gaps, and its own white space
         taken[r.doc_id] += len(WORD.findall(r.text))
     assert all(taken[k] <= 3 * n for k, n in size.items())
     assert abs(sum(taken.values()) - sum(size.values())) <= 4 * source_mix.BLOCK_WORDS
@@ -144,17 +144,26 @@ def test_items_are_found_with_edits(spark, docs, empty):
     own = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     assert sorted(tuple(r) for r in decontaminate.find_benchmark_items(own, bench).collect()) == [(0, 7, 0), (1, 7, 2)]
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(own, bench).collect()) == [2, 3, 4]
-    assert decontaminate.drop_contaminated(empty, bench).count() == 0
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(own, bench).docs.collect()) == [2, 3, 4]
+    assert decontaminate.drop_contaminated(empty, bench).docs.count() == 0
     assert decontaminate.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
 def test_short_items_are_found_as_whole_words(spark):
-    texts = ["Q: who wrote  HAMLET?", "Who wrote Hamlets", "who wrote a Hamlet", "我想知道水的沸点是多少度。", "水的沸点"]
+    texts = ["Q: who wrote  IT?", "Who wrote its", "who wrote a it", "我想知道水的沸点是多少度。", "水的沸点"]
     own = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    bench = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "水的沸点是多少"), (3, "?!"), (4, "")], "item_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote it?"), (2, "水的沸点是多少"), (3, "?!"), (4, "")], "item_id long, text string")
     assert sorted(tuple(r) for r in decontaminate.find_benchmark_items(own, bench).collect()) == [(0, 1, 0), (3, 2, 0)]
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(own, bench).collect()) == [1, 2, 4]
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(own, bench).docs.collect()) == [1, 2, 4]
+
+
+def test_common_phrases_drop_no_documents(spark):
+    texts = [f"the story number {k} of the sea" for k in range(40)] + ["a lone quizzical zebra", "what is the capitol of peru then", "what is the capital of peru"]
+    own = spark.createDataFrame([(k if k else None, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "the"), (2, "quizzical zebra"), (None, "What is the capital of Peru")], "item_id long, text string")
+    found = decontaminate.drop_contaminated(own, bench)
+    assert sorted(r.text for r in found.docs.collect()) == sorted(texts[:40])
+    assert {tuple(r) for r in found.items.collect()} == {(1, 3, 42, True), (2, 15, 1, False), (None, 27, 2, False)}
 
 
 def _next_row(row, i, x, t):
