@@ -6,9 +6,11 @@ returns a DataFrame; all but the last return documents.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorlake.llm import decontaminate, ngram_join, quality_rules, source_mix, token_files
 from motorlake.session import materialize
@@ -25,8 +27,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark table."""
-    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    """Drop the documents that hold an item of the benchmark table, unless it is a common phrase."""
+    found = decontaminate.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    if common := [tuple(r) for r in found.items.filter("common").select("item_id", "documents").orderBy(F.desc("documents")).limit(20).collect()]:
+        logging.getLogger(__name__).warning("benchmark items that are common phrases drop no documents: (item, documents) %s", common)
+    return found.docs
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
