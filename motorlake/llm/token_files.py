@@ -75,8 +75,10 @@ class WordTokenizer:
     def _fold_case(self, texts: pa.Array) -> pa.Array:
         """Lower-case texts, but for those where that would make one of the tokenizer's own tokens, such as an end of text."""
         lower = pc.ascii_lower(texts)
+        data = (lower.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
         for token in self._added:
-            lower = pc.if_else(pc.match_substring(lower, token), texts, lower)
+            if token.encode() in data:  # rare, and found much faster in all texts at once
+                lower = pc.if_else(pc.match_substring(lower, token), texts, lower)
         return lower
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
