@@ -20,7 +20,7 @@ from motorlake.operators import reports as R
 from motorlake.operators.audits import audit_summary, primary_key_violations
 from motorlake.operators.diagnostics import audit_casts
 from motorlake.operators.normalize import BuiltTables, build_all, published_columns
-from motorlake.operators.parse import parse_staging
+from motorlake.operators.parse import brand_expr, parse_staging
 from motorlake.session import materialize
 from motorlake.sources.warehouse import Warehouse
 
@@ -37,12 +37,17 @@ class LoadRejected(RuntimeError):
                          f"{first['violations']} violation(s) ({len(violations)} rule(s) violated)")
 
 
-def raw_sales_audit(raw: DataFrame) -> DataFrame:
-    """The feed's own rules: its primary key, and casts that would abort the load."""
+def raw_sales_audit(raw: DataFrame, brands: DataFrame) -> DataFrame:
+    """The feed's own rules: its primary key, and casts that would abort the load.
+
+    Rows of a brand that is not among ``brands`` never reach the load, so their values violate nothing.
+    """
     spark = raw.sparkSession
     pk = primary_key_violations(raw, "raw_sales", "id").agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit("raw_sales").alias("table_name"), F.lit("primary_key").alias("rule"), "violations")
-    casts = (audit_casts(raw).where(F.col("reaches_load"))
+    loaded = brands.select(F.col("brand_name").alias("_loaded")).distinct()
+    reaching = raw.join(loaded, brand_expr(F.col("auto")) == F.col("_loaded"), "left_semi")
+    casts = (audit_casts(reaching).where(F.col("reaches_load"))
              .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")))
     names = spark.createDataFrame([(c,) for c in CAST_RULES], "column_name string")
     cast_rows = names.join(casts, "column_name", "left").select(
@@ -55,7 +60,7 @@ def staging_load_audit(raw: DataFrame, built: BuiltTables, as_of: dt.date | None
                        require_origin_rule: bool = False) -> DataFrame:
     """Violation counts of every rule of the built tables and of the feed, zeros included."""
     summary = audit_summary(published_columns(built), as_of, require_origin_rule)
-    return summary.unionByName(raw_sales_audit(raw))
+    return summary.unionByName(raw_sales_audit(raw, built.brands))
 
 
 @dataclass

@@ -98,3 +98,12 @@ def test_first_version_rules(spark, golden):
         load_car_shop(null_origin, wh)
     assert "unique_brand_name" in {r["rule"] for r in err.value.violations}
     assert load_car_shop(null_origin, wh, require_origin=True).violations == []
+
+
+def test_values_of_a_left_out_brand_reject_nothing(spark, golden):
+    """The first version leaves out brands that never have an origin, with their bad values."""
+    bad = golden.withColumn("discount", F.when(F.col("id") == 6, F.lit("10%")).otherwise(F.col("discount")))
+    assert load_car_shop(bad, None, require_origin=True).violations == []
+    with pytest.raises(LoadRejected) as err:
+        load_car_shop(bad, None)
+    assert "cast_discount" in {r["rule"] for r in err.value.violations}
