@@ -32,6 +32,14 @@ from motorlake.session import materialize
 
 #: N-grams in a fragment on average; a task holds about 60 bytes for each.
 FRAGMENT_NGRAMS = 1_500_000
+#: N-grams of about so many sets or more are dealt by set instead of by n-gram.
+HOT_SETS = 20_000
+#: A set with so many copies or more is scattered once.
+HOT_COPIES = 100
+#: Hot n-grams, and sets with many copies, that every task is told of; others go the usual way.
+HOT_ENTRIES = 100_000
+#: One n-gram in so many is sampled to find the hot ones.
+SAMPLED = 256
 _KEY_BYTES = 6
 
 
@@ -42,39 +50,62 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def shingle_signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", n: int = 5) -> DataFrame:
-    """(id, n_shingles, set_key) of each document; ``set_key`` is null for an empty set.
+    """(id, n_shingles, set_key, sampled) of each document; ``set_key`` is null for an empty set.
 
     Equal sets have equal keys; different sets share one with a chance of 2^-63 a pair.
+    ``sampled`` holds one n-gram in SAMPLED, others for each set.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, sampled = [], [], []
             for shingles in shingle_sets(batch.column(1), n):
                 sizes.append(len(shingles))
                 keys.append(_set_key(shingles) if len(shingles) else None)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["id", "n_shingles", "set_key"])
+                sampled.append(shingles[(keys[-1] or 0) % SAMPLED :: SAMPLED].view(np.int64))
+            yield pa.record_batch(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sampled, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "set_key", "sampled"],
+            )
 
     columns = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return columns.mapInArrow(sign, "id long, n_shingles long, set_key long")
+    return columns.mapInArrow(sign, "id long, n_shingles long, set_key long, sampled array<long>")
 
 
-def _scatter(docs: DataFrame, text_column: str, n: int, fragments: int) -> DataFrame:
-    """Cut each set at the fragment bounds: one row per fragment and slice of the input."""
+def _hot_ngrams(signed: DataFrame) -> np.ndarray:
+    """The n-grams of very many different sets, in order, judged by the sample."""
+    seen = signed.select("set_key", F.explode("sampled").alias("ngram")).distinct().groupBy("ngram").count()
+    hot = seen.filter(F.col("count") >= HOT_SETS // SAMPLED).orderBy(F.desc("count"), "ngram").limit(HOT_ENTRIES)
+    return np.sort(hot.select("ngram").toArrow()["ngram"].to_numpy().view(np.uint64))
+
+
+def _scatter(docs: DataFrame, n: int, fragments: int, hot: np.ndarray, copied: dict[int, int]) -> DataFrame:
+    """Cut each set of ``docs`` (id, text) at the fragment bounds: one row per fragment and slice of the input.
+
+    ``hot`` n-grams, named by their place in that list, go to as many further fragments by their
+    set, so that none of them meets in one task. Of the sets in ``copied``, only the document
+    given there takes part.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, rows, _, _ in text_slices(batch.column(0)):
-                sets = [s for s in shingle_sets(batch.column(0).slice(first, rows), n) if len(s)]
-                if not sets:
+            for first, rows, _, _ in text_slices(batch.column(1)):
+                named = zip(batch.column(0).slice(first, rows).to_pylist(), shingle_sets(batch.column(1).slice(first, rows), n))
+                named = [(key, s) for i, s in named if len(s) and copied.get(key := _set_key(s), i) == i]
+                if not named:
                     continue
-                keys = np.array([_set_key(s) for s in sets], np.int64)
+                keys, sets = np.array([key for key, _ in named], np.int64), [s for _, s in named]
                 tokens = np.concatenate(sets)
                 part = ((tokens >> np.uint64(40)) * np.uint64(fragments) >> np.uint64(24)).astype(np.int64)
-                # Sets are sorted, so a stable sort by fragment keeps each set's run in one piece.
+                owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+                if len(hot):
+                    place = np.minimum(np.searchsorted(hot, tokens), len(hot) - 1)
+                    is_hot = hot[place] == tokens
+                    tokens[is_hot] = place[is_hot]
+                    part[is_hot] = fragments + keys[owner[is_hot]] % fragments
+                # A stable sort by fragment keeps each set's run in one piece.
                 order = np.argsort(part, kind="stable")
-                owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
-                part = part[order]
+                owner, part = owner[order], part[order]
                 raw = np.ascontiguousarray(tokens[order]).view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
                 new_part = np.r_[True, part[1:] != part[:-1]]
                 runs = np.flatnonzero(new_part | np.r_[True, owner[1:] != owner[:-1]])
@@ -93,17 +124,22 @@ def _scatter(docs: DataFrame, text_column: str, n: int, fragments: int) -> DataF
                     ["fragment", "tokens", "sets", "lengths"],
                 )
 
-    return docs.select(F.col(text_column).alias("text")).mapInArrow(cut, "fragment long, tokens binary, sets binary, lengths binary")
+    return docs.mapInArrow(cut, "fragment long, tokens binary, sets binary, lengths binary")
 
 
-def _fold(table: pa.Table) -> pa.Table:
-    """The blocks of one fragment: n-grams of two sets or more, folded by the sets that have them."""
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(n-gram, set) of each n-gram in the pieces of one fragment."""
     raw = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
     tokens = np.zeros((len(raw), 8), np.uint8)
     tokens[:, :_KEY_BYTES] = raw
     tokens = tokens.view(np.uint64).ravel()
     sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.int64)
-    sets = np.repeat(sets, np.frombuffer(b"".join(table["lengths"].to_pylist()), np.uint32))
+    return tokens, np.repeat(sets, np.frombuffer(b"".join(table["lengths"].to_pylist()), np.uint32))
+
+
+def _fold(table: pa.Table) -> pa.Table:
+    """The blocks of one fragment: n-grams of two sets or more, folded by the sets that have them."""
+    tokens, sets = _unpack(table)
     # N-grams that occur once are most of them and go before the costlier sort.
     order = np.argsort(tokens)
     same = tokens[order[1:]] == tokens[order[:-1]]
@@ -120,17 +156,34 @@ def _fold(table: pa.Table) -> pa.Table:
     block, one, weight = np.unique(block, return_index=True, return_counts=True)
     count, starts = count[one], starts[one]
     rows = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(starts, count)
-    return pa.table({"block": np.repeat(block.view(np.int64), count), "set_key": sets[rows], "weight": np.repeat(weight.astype(np.int64), count)})
+    return pa.table({"block": np.repeat(block.view(np.int64), count), "set_key": sets[rows], "weight": np.repeat(weight.astype(np.int64), count), "hot": np.zeros(count.sum(), bool)})
+
 
+def _fold_hot(rows: DataFrame) -> DataFrame:
+    """The same blocks for hot n-grams, from rows (block: the n-gram, set_key) by partial aggregation."""
+    rows = rows.select(F.col("block").alias("ngram"), "set_key").distinct()
+    names = rows.groupBy("ngram").agg(F.bit_xor(F.xxhash64("set_key")).alias("block"))
+    # There are HOT_ENTRIES names at most.
+    return rows.join(F.broadcast(names), "ngram").groupBy("block", "set_key").agg(F.count("*").alias("weight"))
 
-def _shared_blocks(docs: DataFrame, sizes: DataFrame, text_column: str, n: int, fragments: int, percent: int) -> DataFrame:
+
+def _shared_blocks(pieces: DataFrame, sizes: DataFrame, fragments: int, any_hot: bool, percent: int) -> DataFrame:
     """(set_key, n, block, weight, left, typical) of every class that can have a partner.
 
     ``left`` is the number of n-grams in this block and in the class's more frequent ones;
     ``typical`` is the mean frequency of the class's n-grams.
     """
-    pieces = _scatter(docs, text_column, n, fragments)
-    folded = pieces.groupBy("fragment").applyInArrow(_fold, "block long, set_key long, weight long")
+
+    def fold(key: tuple, table: pa.Table) -> pa.Table:
+        if key[0].as_py() < fragments:
+            return _fold(table)
+        ngrams, sets = _unpack(table)
+        return pa.table({"block": ngrams.view(np.int64), "set_key": sets, "weight": np.ones(len(sets), np.int64), "hot": np.ones(len(sets), bool)})
+
+    folded = pieces.groupBy("fragment").applyInArrow(fold, "block long, set_key long, weight long, hot boolean")
+    if any_hot:
+        folded = materialize(folded, "ngram-folded")
+        folded = folded.filter("not hot").drop("hot").unionByName(_fold_hot(folded.filter("hot")))
     blocks = materialize(folded.groupBy("block", "set_key").agg(F.sum("weight").alias("weight")), "ngram-blocks")
     able = (
         blocks.groupBy("set_key").agg(F.sum("weight").alias("shared")).join(sizes, "set_key")
@@ -167,12 +220,18 @@ def _set_components(blocks: DataFrame, percent: int) -> DataFrame:
     parts = heads.groupBy("block", "component").agg(F.count("*").alias("members"))
     mixed = parts.groupBy("block").agg(F.max(F.struct("members", "component")).alias("m"), F.count("*").alias("parts")).filter("parts > 1")
     heads = heads.join(mixed.selectExpr("block", "m.component as main"), "block")
-    others = heads.filter("component <> main").selectExpr("block", "set_key as a", "n as n_a", "left as left_a", "component as component_a")
-    right = heads.selectExpr("block", "set_key as b", "n as n_b", "left as left_b", "component as component_b", "main")
-    rest = others.join(right, "block").filter(
-        "component_a <> component_b and (component_b = main or a < b)"
-        f" and least(left_a, left_b) * {100 + percent} >= (n_a + n_b) * {percent}"
+    # A class can only reach the threshold with partners up to a size that follows from ``left``.
+    # The smaller class of a pair goes to all steps of size within its reach, the larger to its own.
+    heads = heads.withColumn("reach", F.expr(f"left * {100 + percent} div {percent} - n"))
+    step = "cast(floor(ln({}) * 16) as int)"
+    small = heads.filter("reach >= n").selectExpr(
+        "block", "set_key as a", "n as n_a", "reach as reach_a", "component as component_a", "main",
+        f"explode(sequence({step.format('n')}, {step.format('reach')})) as step",
     )
+    large = heads.selectExpr("block", "set_key as b", "n as n_b", "reach as reach_b", "component as component_b", "component <> main as away", step.format("n") + " as step")
+    fits = "component_a <> component_b and (n_a < n_b or n_a = n_b and a < b) and n_b <= reach_a and n_a <= reach_b"
+    rest = small.filter("component_a <> main").join(large, ["block", "step"]).filter(fits).select("a", "b")
+    rest = rest.union(small.filter("component_a = main").join(large.filter("away"), ["block", "step"]).filter(fits).select("a", "b"))
     late = _links(rest.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct(), blocks, percent)
     return connected_components(found.selectExpr("node as a", "component as b").union(late)).withColumnRenamed("node", "set_key")
 
@@ -191,10 +250,14 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     part, and its component has an id if any member has one. Other columns are ignored.
     """
     signed = materialize(shingle_signatures(docs, id_column, text_column, n), "ngram-signatures")
-    classes = signed.filter("set_key is not null").groupBy("set_key").agg(F.max("n_shingles").alias("n"), F.min("id").alias("low"))
+    classes = signed.filter("set_key is not null").groupBy("set_key").agg(F.max("n_shingles").alias("n"), F.min("id").alias("low"), F.count("*").alias("copies"))
+    copied = classes.filter(F.col("copies") >= HOT_COPIES).orderBy(F.desc("copies"), "set_key").limit(HOT_ENTRIES)
+    copied = {r["set_key"]: r["low"] for r in copied.select("set_key", "low").collect()}
+    hot = _hot_ngrams(signed)
     total = signed.agg(F.sum("n_shingles")).first()[0] or 0
     fragments = max(1, -(-total // FRAGMENT_NGRAMS))
-    blocks = _shared_blocks(docs, classes.select("set_key", "n"), text_column, n, fragments, percent)
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    blocks = _shared_blocks(_scatter(texts, n, fragments, hot, copied), classes.select("set_key", "n"), fragments, len(hot) > 0, percent)
     joined = classes.join(_set_components(blocks, percent), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = joined.groupBy("component").agg(F.min("low").alias("component_id"))
     ids = joined.join(lowest, "component").select("set_key", "component_id")
