@@ -13,16 +13,30 @@ from motorlake.session import new_run_id, scratch_path
 BUCKET_BYTES = 24 << 20
 
 
+def jump_shards(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key (uint64) by jump consistent hashing, in steps that grow with log(shards)."""
+    state, shard = keys.copy(), np.zeros(len(keys), np.int64)
+    moving, target = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+    while len(moving):
+        shard[moving] = target
+        state[moving] = state[moving] * np.uint64(2862933555777941757) + np.uint64(1)
+        target = ((target + 1) * (2.0**31 / ((state[moving] >> np.uint64(33)) + np.uint64(1)))).astype(np.int64)
+        moving, target = moving[target < shards], target[target < shards]
+    return shard
+
+
 def key_shard(key: Column, shards: int, seed: int = 0) -> Column:
-    """The shard of a key, by highest random weight.
+    """The shard of a key, from 0 to ``shards`` - 1.
 
     Only the key and the number of shards count. One more shard takes its keys from all others
     and moves none between them.
     """
-    if shards == 1:
-        return F.lit(0)
-    weights = [F.struct(F.xxhash64(key, F.lit(seed), F.lit(k)).alias("weight"), F.lit(k).alias("shard")) for k in range(shards)]
-    return F.greatest(*weights)["shard"]
+
+    @F.arrow_udf("int")
+    def jump(hashes: pa.Array) -> pa.Array:
+        return pa.array(jump_shards(hashes.to_numpy(zero_copy_only=False).view(np.uint64), shards), pa.int32())
+
+    return jump(F.xxhash64(key, F.lit(seed)))
 
 
 def shuffle_to_shards(records: DataFrame, path: str, shards: int, id_column: str = "doc_id", text_column: str = "text", seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
