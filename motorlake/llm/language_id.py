@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlake.llm.text_arrays import text_slices
@@ -130,6 +130,19 @@ def train_network(texts: list[str], labels: list[str], seed: int = 0, steps: int
     return net
 
 
+def hash_sample(rows: DataFrame, group: str, place: str, size: int) -> DataFrame:
+    """The ``size`` rows of each group with the smallest ``place``, a hash; all rows of smaller groups.
+
+    A threshold from the group's row count first leaves about twice as many, so that what meets
+    in one task doesn't grow with the table.
+    """
+    share = F.lit(2.0 * size + 100) / F.count("*")
+    limits = rows.groupBy(group).agg(((F.least(share, F.lit(1.0)) - 0.5) * 2.0**64).alias("_limit"))
+    near = rows.join(limits, group).filter(F.col(place) <= F.col("_limit")).drop("_limit")
+    order = Window.partitionBy(group).orderBy(*dict.fromkeys([place, *rows.columns]))
+    return near.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= size).drop("_rank")
+
+
 def fit_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
     """Train on at most ``per_language`` texts of each language, in order of a hash of their doc_id.
 
@@ -140,8 +153,7 @@ def fit_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PE
     start = F.pmod(place, F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     rows = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.select("lang", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"), place.alias("place"))
-    ranked = rows.selectExpr("lang", "text", "row_number() over (partition by lang order by place, text) as k").filter(F.col("k") <= per_language)
-    sample = ranked.orderBy("lang", "k").select("lang", "text").toArrow()
+    sample = hash_sample(rows, "lang", "place", per_language).orderBy("lang", "place", "text").select("lang", "text").toArrow()
     return train_network(sample["text"].to_pylist(), sample["lang"].to_pylist()) if len(sample) else None
 
 

@@ -19,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.llm.language_id import hash_sample
 from motorlake.llm.text_arrays import mix, text_slices
 
 #: Labelled documents of each kind that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 3000
+#: Characters of each of them that the model learns from, at most; scores are of whole texts.
+SAMPLE_CHARS = 20_000
 #: English insults. Voters for other words and languages come from the labelled texts.
 LEXICON = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathetic", "worthless", "disgusting", "clown")
 PATTERNS = (r"[!?]{3,}", r"[#$%&*@]{4,}", r"(?i)\byou (are|re)\b", r"(?i)\bshut up\b", r"(?i)\bhate you\b")
@@ -137,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class:
     documents of both kinds, every text scores 0.
     """
     ranked = labels.filter(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = ranked.selectExpr("doc_id", "toxic", "row_number() over (partition by toxic order by xxhash64(doc_id), doc_id) as place").filter(F.col("place") <= per_class).drop("place")
+    chosen = hash_sample(ranked.withColumn("place", F.xxhash64("doc_id")), "toxic", "place", per_class).drop("place")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +151,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class:
                 yield pa.record_batch([batch.column(0).slice(first, rows), pa.array(sets, pa.binary()), pa.array(shown, pa.int32())], ["toxic", "features", "patterns"])
 
     # The sample has a fixed bound, so each task can have all of it.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    stretch = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", stretch)
     sample = texts.mapInArrow(look, "toxic int, features binary, patterns int").toArrow()
     toxic = sample["toxic"].to_numpy().astype(np.int64)
     if len(set(toxic.tolist())) < 2:

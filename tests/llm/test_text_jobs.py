@@ -78,6 +78,28 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert ngram_join.near_duplicate_components(empty).count() == 0
 
 
+def test_frequent_ngrams_and_copies_change_no_groups(docs, monkeypatch):
+    want = sorted(map(tuple, ngram_join.near_duplicate_components(docs).collect()), key=str)
+    for name, value in {"SAMPLED": 1, "HOT_SETS": 3, "HOT_COPIES": 2}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    assert len(ngram_join._hot_ngrams(ngram_join.shingle_signatures(docs))) > 0
+    assert sorted(map(tuple, ngram_join.near_duplicate_components(docs).collect()), key=str) == want
+
+
+def test_pages_with_one_template(spark):
+    """Every page shares 70 to 95 of 100 words with the others: some pairs link, most do not."""
+    rng, rows = random.Random(3), []
+    for k in range(120):
+        shared = 70 + k % 26
+        rows.append((k, " ".join([f"t{i}" for i in range(shared)] + [f"p{k}x{i}" for i in range(rng.randint(60, 110) - shared)])))
+    sets = {k: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} for k, w in ((k, t.split()) for k, t in rows)}
+    group = {k: k for k in sets}
+    for _ in range(6):
+        group = {a: min(group[b] for b in sets if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])) for a in sets}
+    found = ngram_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == group
+
+
 def test_quality_measurements_match_brute_force(docs, empty):
     ledger = {r.doc_id: r for r in quality_rules.rule_ledger(docs).collect()}
     for k, text in enumerate(_texts()):
@@ -223,6 +245,16 @@ def test_shards_hold_every_record_once(spark, docs, empty):
     assert shards.shuffle_to_shards(empty, path(), 4).count() == 0
 
 
+def test_one_more_shard_takes_keys_only_into_itself():
+    keys = np.random.default_rng(1).integers(0, 2**63, 200_000).astype(np.uint64)
+    for shards_now in (1, 2, 40, 5000):
+        now, grown = shards.jump_shards(keys, shards_now), shards.jump_shards(keys, shards_now + 1)
+        assert now.min() == 0 and now.max() == shards_now - 1
+        assert set(grown[grown != now].tolist()) == {shards_now}
+        counts = np.bincount(now, minlength=shards_now)
+        assert abs(counts - counts.mean()).max() < 7 * counts.mean() ** 0.5 + 1
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 255, 256, 257, 3000):
