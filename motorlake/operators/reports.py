@@ -232,3 +232,22 @@ def approx_list_price_quantiles_by_origin(matched: DataFrame, accuracy: int = 10
         F.percentile_approx("list_price", 0.5, accuracy).alias("p50"),
         F.percentile_approx("list_price", 0.9, accuracy).alias("p90"),
     )
+
+
+def brand_transitions(matched: DataFrame) -> DataFrame:
+    """How often customers who bought one brand bought each brand next: (from_brand, to_brand, purchases, share_pct).
+
+    Equal sales are one purchase. A customer's purchases are put in order month by month, and the
+    months are then linked by their first and last purchase, so that a fleet buyer's sales never
+    meet in one task.
+    """
+    alike = ["customer_id", "model_id", "color_id", "price", "discount", "sale_date", "brand_name"]
+    bought = (matched.where(F.col("sale_date").isNotNull()).groupBy(*alike).agg(F.min("sale_id").alias("sale_id"))
+              .select("customer_id", F.trunc("sale_date", "month").alias("month"), F.struct("sale_date", "sale_id", "brand_name").alias("buy")))
+    months = bought.groupBy("customer_id", "month").agg(F.min("buy").alias("first"), F.max("buy").alias("last"))
+    pairs = bought.selectExpr("buy", "lead(buy) over (partition by customer_id, month order by buy) as next").unionAll(
+        months.selectExpr("last", "lead(first) over (partition by customer_id order by month)"))
+    counts = (pairs.where("next is not null")
+              .groupBy(F.col("buy.brand_name").alias("from_brand"), F.col("next.brand_name").alias("to_brand")).agg(F.count("*").alias("purchases")))
+    share = round_ratio_half_away(F.col("purchases") * 10000, F.expr("sum(purchases) over (partition by from_brand)"))
+    return counts.select("*", (share.cast("decimal(38,0)") / 100).cast("decimal(5,2)").alias("share_pct"))

@@ -143,6 +143,12 @@ def revenue_by_origin_and_year_job(spark: SparkSession, data_dir: str) -> DataFr
     return R.revenue_by_origin_and_year(_matched_pub(spark, data_dir))
 
 
+def brand_loyalty_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which brand customers buy next after each brand."""
+    sales, models, brands, customers = (read_published(spark, data_dir, t) for t in ("sales", "models", "brands", "customers"))
+    return R.brand_transitions(R.matched_published(sales, models, brands, customers))
+
+
 def approx_list_price_quantiles_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_list_price_quantiles_by_origin(_matched_pub(spark, data_dir))
 

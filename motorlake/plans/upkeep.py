@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from motorlake.operators import reports as R
 from motorlake.operators.audits import audit_summary, table_rules
+from motorlake.operators.changes import refresh_changes
 from motorlake.operators.matching import match_cars, unify_customers
 from motorlake.operators.normalize import BuiltTables, build_all, published_columns
 from motorlake.operators.parse import parse_staging
@@ -83,6 +84,13 @@ def load_repaired_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.sales.select(*SALE_NATURAL_KEY)
 
 
+def preview_refresh_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a repaired load of the feed would add to the published tables, remove or change; publishes nothing."""
+    judged = judge_feed(read_staging(spark, staging_path(data_dir)), SNAPSHOT_DAY)
+    built = build_all(settle_attributes(materialize(judged.where(F.size("reasons") == 0), "sound-feed")))
+    return refresh_changes(built.sales, read_published_all(spark, data_dir))
+
+
 def repair_published_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published rows a repair merges or removes."""
     return repair_published(read_published_all(spark, data_dir), _own_warehouse(spark, "repaired-tables"), SNAPSHOT_DAY).actions

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from motorlake.operators.audits import audit_summary
+from motorlake.operators.changes import refresh_changes
 from motorlake.operators.matching import match_cars, unify_customers
 from motorlake.operators.parse import parse_staging
 from motorlake.operators.repair import repair_tables
 from motorlake.operators.reports import repeat_buyers
-from motorlake.plans.upkeep import load_repaired_feed, load_repaired_feed_job, recreate_published_tables, repair_published
+from motorlake.plans.upkeep import load_repaired_feed, load_repaired_feed_job, preview_refresh_changes_job, recreate_published_tables, repair_published
 from motorlake.schemas import STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from motorlake.sources.tables import PUBLISHED_FILES, read_published_all, read_staging, staging_path
 from motorlake.sources.warehouse import Warehouse
@@ -56,6 +57,42 @@ def test_repaired_load_accepts_dirty_tables(spark):
     assert load_repaired_feed_job(spark, odd_dir()).count() > 0
 
 
+def test_changes_of_a_refresh(spark):
+    day, price = dt.date(2022, 1, 1), Decimal("10.00")
+    new = spark.createDataFrame(
+        [("Kia", "Korea", "Rio", 6.1, "red", "Ed", "Poe", "1", price, 0.0, day),
+         ("Kia", "Korea", "Ceed", None, "red", "Al", None, "2", price, 0.0, day)],
+        "brand_name string, origin_country string, model_name string, gasoline_consumption double, color_name string,"
+        " first_name string, last_name string, phone string, price decimal(10,2), discount double, sale_date date")
+    rows = {
+        "brands": [(1, "Kia", "Asia"), (2, "BMW", None)],
+        "models": [(1, 1, "Rio", 6.1), (2, 1, "Ceed", None), (3, 9, "Lost", None)],
+        "colors": [(1, "red"), (2, "red"), (3, None)],
+        "customers": [(1, "Ed", "Roe", "1"), (2, "Ed", "Poe", "1"), (3, "Al", "Fox", "2")],
+        "sales": [(1, 1, 2, 1, price, 0.0, day), (2, 8, None, 1, price, 0.0, day)],
+    }
+    order = {"brands": ["brand_id", "brand_name", "origin_country"], "models": ["model_id", "brand_id", "model_name", "gasoline_consumption"],
+             "colors": ["color_id", "color_name"], "customers": ["customer_id", "first_name", "last_name", "phone"],
+             "sales": ["sale_id", "model_id", "color_id", "customer_id", "price", "discount", "sale_date"]}
+    old = {}
+    for table, schema in WAREHOUSE_SCHEMAS.items():
+        place = [order[table].index(c) for c in schema.names]
+        old[table] = spark.createDataFrame([tuple(r[i] for i in place) for r in rows[table]], schema)
+    none = (None,) * 3
+    assert {tuple(r) for r in refresh_changes(new, old).collect()} == {
+        ("brands", "Kia", *none, *none, "changed"), ("brands", "BMW", *none, *none, "removed"),
+        ("models", None, "Lost", None, None, *none, "removed"),
+        ("colors", None, *none, *none, "removed"),
+        ("customers", *none, "2", *none, "changed"),
+        ("sales", "Kia", "Ceed", "red", "2", price, 0.0, day, "added"),
+        ("sales", *none, "1", price, 0.0, day, "removed"),
+    }
+
+
+def test_refresh_preview_runs_on_dirty_tables(spark):
+    assert {r["change"] for r in preview_refresh_changes_job(spark, odd_dir()).collect()} <= {"added", "removed", "changed"}
+
+
 def test_repair_merges_repoints_and_removes(spark):
     rows = {
         "brands": [(1, None, None), (2, "Kia ", "Korea"), (3, "Kia", None), (4, " ", None)],
