@@ -138,7 +138,8 @@ def hash_sample(rows: DataFrame, group: str, place: str, size: int) -> DataFrame
     """
     share = F.lit(2.0 * size + 100) / F.count("*")
     limits = rows.groupBy(group).agg(((F.least(share, F.lit(1.0)) - 0.5) * 2.0**64).alias("_limit"))
-    near = rows.join(limits, group).filter(F.col(place) <= F.col("_limit")).drop("_limit")
+    # Groups are few: each is a label that the caller's model tells apart.
+    near = rows.join(F.broadcast(limits), group).filter(F.col(place) <= F.col("_limit")).drop("_limit")
     order = Window.partitionBy(group).orderBy(*dict.fromkeys([place, *rows.columns]))
     return near.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= size).drop("_rank")
 
