@@ -25,22 +25,34 @@ def comparable(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(composed), "[ \t]+", " "))
 
 
+def published_cars(brands: DataFrame, models: DataFrame) -> DataFrame:
+    """The model behind each comparable car text ``_car``, with its published names.
+
+    If a text fits several models, the one with the longest brand name counts, then the smallest id.
+    """
+    brand_names = brands.select("brand_id", "brand_name", comparable(F.col("brand_name")).alias("_brand")).where("_brand != ''")
+    model_names = models.select("model_id", "model_name", "brand_id", comparable(F.col("model_name")).alias("_model")).where("_model != ''")
+    best = F.min_by(F.struct("model_id", "brand_name", "model_name"), F.struct(-F.length("_brand"), "model_id"))
+    return model_names.join(brand_names, "brand_id").groupBy(F.concat_ws(" ", "_brand", "_model").alias("_car")).agg(
+        best.alias("_best")).select("_car", "_best.*")
+
+
+def published_colors(colors: DataFrame) -> DataFrame:
+    """The smallest color id of each comparable color name ``_color``, with its published name."""
+    return colors.withColumn("_color", comparable(F.col("color_name"))).where("_color != ''").groupBy("_color").agg(
+        F.min(F.struct("color_id", "color_name")).alias("_best")).select("_color", "_best.*")
+
+
 def match_cars(raw: DataFrame, brands: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
     """The published model and color of each distinct car text ``<brand> <model>, <color>``.
 
-    Whole names are compared, so a brand may have several words. If a text fits several
-    models, the one with the longest brand name counts, then the smallest id.
+    Whole names are compared, so a brand may have several words.
     """
-    brand_names = brands.select("brand_id", comparable(F.col("brand_name")).alias("_brand")).where("_brand != ''")
-    model_names = models.select("model_id", "brand_id", comparable(F.col("model_name")).alias("_model")).where("_model != ''")
-    cars = model_names.join(brand_names, "brand_id").groupBy(F.concat_ws(" ", "_brand", "_model").alias("_car")).agg(
-        F.min_by("model_id", F.struct(-F.length("_brand"), "model_id")).alias("model_id"))
-    shades = colors.select("color_id", comparable(F.col("color_name")).alias("_color")).where("_color != ''").groupBy("_color").agg(
-        F.min("color_id").alias("color_id"))
     texts = raw.where("auto is not null").groupBy("auto").agg(F.count("*").alias("rows"))
     fields = F.split("auto", ",")
     texts = texts.select("auto", "rows", comparable(F.get(fields, F.lit(0))).alias("_car"), comparable(F.get(fields, F.lit(1))).alias("_color"))
-    return texts.join(cars, "_car", "left").join(shades, "_color", "left").select("auto", "model_id", "color_id", "rows")
+    return texts.join(published_cars(brands, models), "_car", "left").join(published_colors(colors), "_color", "left").select(
+        "auto", "model_id", "color_id", "rows")
 
 
 def phone_digits(phone: Column) -> Column:

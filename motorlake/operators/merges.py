@@ -21,7 +21,7 @@ from motorlake.session import materialize
 PURCHASE = ["model_id", "color_id", "phone", "price", "discount", "sale_date"]
 
 
-def _max_id(df: DataFrame, col: str) -> int:
+def max_id(df: DataFrame, col: str) -> int:
     value = df.agg(F.max(col)).first()[0]
     return int(value or 0)
 
@@ -31,7 +31,7 @@ def upsert_customers(customers: DataFrame, parsed: DataFrame) -> DataFrame:
     phone is not published yet, with new ids above the largest published id."""
     known = customers.select(F.col("phone").alias("_phone")).where(F.col("_phone").isNotNull())
     fresh = customer_rows(parsed).join(known, F.col("phone") == F.col("_phone"), "left_anti")
-    keyed = number_rows(fresh, "customer_id", ["phone", "first_name", "last_name"], start=_max_id(customers, "customer_id") + 1)
+    keyed = number_rows(fresh, "customer_id", ["phone", "first_name", "last_name"], start=max_id(customers, "customer_id") + 1)
     old = customers.select("customer_id", "first_name", "last_name", "phone", F.lit(False).alias("is_new"))
     new = keyed.select("customer_id", "first_name", "last_name", "phone", F.lit(True).alias("is_new"))
     return old.unionByName(new)
@@ -82,6 +82,6 @@ def merge_sales(parsed: DataFrame, sales: DataFrame, brands: DataFrame, models:
                 colors: DataFrame, customers: DataFrame) -> DataFrame:
     """New sales with ids above the largest published ``sale_id``."""
     fresh = new_sales(parsed, sales, brands, models, colors, customers)
-    keyed = number_rows(fresh, "sale_id", PURCHASE, start=_max_id(sales, "sale_id") + 1)
+    keyed = number_rows(fresh, "sale_id", PURCHASE, start=max_id(sales, "sale_id") + 1)
     return keyed.select("sale_id", "model_id", "customer_id", "color_id", "phone", "price", "discount",
                            "sale_date")

@@ -7,6 +7,8 @@ returns a DataFrame. The functions they call take the caller's warehouse.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +17,18 @@ from pyspark.sql import functions as F
 from motorlake.operators import reports as R
 from motorlake.operators.audits import audit_summary, table_rules
 from motorlake.operators.changes import refresh_changes
+from motorlake.operators.extension import Extension, extend_tables
+from motorlake.operators.masking import mask_people
 from motorlake.operators.matching import match_cars, unify_customers
 from motorlake.operators.normalize import BuiltTables, build_all, published_columns
 from motorlake.operators.parse import parse_staging
-from motorlake.operators.repair import Repair, judge_feed, repair_tables, settle_attributes
+from motorlake.operators.prices import learn_prices, median_error, predict_prices
+from motorlake.operators.repair import PURCHASE, Repair, judge_feed, repair_tables, settle_attributes
 from motorlake.plans.jobs import SNAPSHOT_DAY
 from motorlake.plans.load import LoadRejected
 from motorlake.schemas import LENGTH_LIMITS, SALE_NATURAL_KEY, STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from motorlake.session import materialize, new_run_id, scratch_path
-from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_published_all, read_staging, staging_path
+from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_published_all, read_staging, staging_path, table_path
 from motorlake.sources.warehouse import Warehouse
 
 
@@ -44,6 +49,26 @@ def load_repaired_feed(raw: DataFrame, warehouse: Warehouse, as_of: dt.date | No
     return built
 
 
+def extend_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.date | None = None) -> Extension:
+    """Append what a feed adds to the five published tables, whose rows all stay as they are.
+
+    Published sales are never copied. Parents are appended before the rows that refer to them, so every
+    rule holds at any time; after a stop, the next run finds what was added and appends the rest.
+    """
+    judged = judge_feed(raw, as_of)
+    sales = settle_attributes(materialize(judged.where(F.size("reasons") == 0), "sound-feed"))
+    extension = extend_tables(sales, {t: warehouse.read(t) for t in WAREHOUSE_SCHEMAS})
+    for table, rows in extension.new_rows.items():
+        warehouse.append(table, rows)
+    return extension
+
+
+def write_masked_copy(raw: DataFrame, customers: DataFrame, target: str, secret: bytes) -> None:
+    """Write the feed and the published customers into the new folder ``target``, people masked alike in both."""
+    mask_people(raw, ["person_name"], secret).write.parquet(staging_path(target))
+    mask_people(customers, ["first_name", "last_name"], secret).write.parquet(table_path(target, PUBLISHED_FILES["customers"]))
+
+
 def repair_published(tables: dict[str, DataFrame], warehouse: Warehouse, as_of: dt.date | None = None) -> Repair:
     """Publish the repaired tables, and the removed rows in one quarantine table for each."""
     repair = repair_tables(tables, PUBLISHED_FILES, as_of)
@@ -84,6 +109,43 @@ def load_repaired_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.sales.select(*SALE_NATURAL_KEY)
 
 
+def extend_warehouse_from_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the feed adds to the published tables, and which names they bring along.
+
+    The folder's tables are published to a warehouse of this run first, and extended there.
+    """
+    warehouse = _own_warehouse(spark, "extended-tables")
+    warehouse.publish(read_published_all(spark, data_dir))
+    added = extend_warehouse(read_staging(spark, staging_path(data_dir)), warehouse, SNAPSHOT_DAY).added
+    return added.select(*PURCHASE, "new_model", "new_color", "new_customer")
+
+
+def mask_personal_data_job(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The feed with other names and phones, as written next to equally masked customers.
+
+    Without a ``secret`` a random one is drawn, and nobody can repeat the copy.
+    """
+    target = scratch_path(spark, "masked-copy", new_run_id())
+    write_masked_copy(read_staging(spark, staging_path(data_dir)), read_published(spark, data_dir, "customers"),
+                      target, secret or secrets.token_bytes(32))
+    return read_staging(spark, staging_path(target))
+
+
+def predict_car_prices_job(spark: SparkSession, data_dir: str, test_from: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Predicted net prices of the sales from ``test_from`` on, learned from those before.
+
+    The log names the stored model and the median error.
+    """
+    judged = judge_feed(read_staging(spark, staging_path(data_dir)), SNAPSHOT_DAY)
+    priced = (F.size("reasons") == 0) & F.col("price").isNotNull() & F.col("sale_date").isNotNull()
+    sales = materialize(judged.where(priced).select(*PURCHASE).distinct(), "priced-sales")
+    path = scratch_path(spark, "price-models", new_run_id())
+    learn_prices(sales.where(F.col("sale_date") < F.lit(test_from))).write.parquet(path)
+    predicted = predict_prices(sales.where(F.col("sale_date") >= F.lit(test_from)), spark.read.parquet(path))
+    logging.getLogger(__name__).info("price model %s: median error %s", path, median_error(predicted))
+    return predicted
+
+
 def preview_refresh_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a repaired load of the feed would add to the published tables, remove or change; publishes nothing."""
     judged = judge_feed(read_staging(spark, staging_path(data_dir)), SNAPSHOT_DAY)
