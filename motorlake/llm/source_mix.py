@@ -125,7 +125,8 @@ def _parts(placed: DataFrame, drawn: DataFrame, block_words: int) -> DataFrame:
     blocks = placed.filter("size > 0").select("source_key", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     begin = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), "size")
-    times = drawn.groupBy("source_key", "block").agg(F.count("*").alias("times"))
+    # Spark takes the drawn blocks for a few rows, as they are made from the sources; there are as many as the words need.
+    times = drawn.groupBy("source_key", "block").agg(F.count("*").alias("times")).hint("merge")
     return blocks.join(times, ["source_key", "block"]).select("source_key", "start", "block", begin.alias("begin"), (end - begin).alias("n"), "times")
 
 

@@ -137,6 +137,12 @@ def test_mix_meets_targets(spark, docs, empty):
     assert source_mix.mix_documents(empty).count() == 0
 
 
+def test_drawn_blocks_are_not_broadcast(docs):
+    plan = source_mix.mix_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [source_key" in line and ", block#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_archive_gives_records_back(spark):
     big = "<p>é</p>" * 200
     pages = [(1, "http://a/1", big), (5, "http://a/5", big), (3, None, big), (2, "http://a\r\n/2", None), (4, "u", "x"), (6, "v", "x")]
