@@ -137,10 +137,12 @@ def test_mix_meets_targets(spark, docs, empty):
     assert source_mix.mix_documents(empty).count() == 0
 
 
-def test_drawn_blocks_are_not_broadcast(docs):
-    plan = source_mix.mix_documents(docs)._jdf.queryExecution().executedPlan().toString()
-    joins = [line for line in plan.splitlines() if "Join [source_key" in line and ", block#" in line]
-    assert joins and all("SortMergeJoin" in line for line in joins)
+def test_drawn_blocks_are_not_broadcast(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for mixed in (source_mix.mix_documents(docs), source_mix.mix_sources(spark, str(tmp_path))):
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join [source_key" in line and ", block#" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
 
 
 def test_archive_gives_records_back(spark):
