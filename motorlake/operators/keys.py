@@ -12,7 +12,7 @@ and add where each part begins. Only one count per part reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from motorlake.session import materialize
@@ -22,13 +22,19 @@ BUCKETS = 4096
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def _starts(counts: dict[int, int], start: int) -> Column:
-    """Where the ids of each part begin, as an expression of the part's number ``_part``."""
-    starts, running = [], start
-    for part in range(max(counts, default=0) + 1):
-        starts.append(running)
-        running += counts.get(part, 0)
-    return _at_part(starts)
+def _place() -> Column:
+    """A row's number in its task."""
+    return F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_place")
+
+
+def _shifts(parts: list[Row], start: int = 1) -> Column:
+    """What to add to the places of each part (_part, n, first), which count from ``first`` on."""
+    own = {r["_part"]: r for r in parts}
+    shifts, running = [], start
+    for part in range(max(own, default=0) + 1):
+        shifts.append(running - own[part]["first"] if part in own else 0)
+        running += own[part]["n"] if part in own else 0
+    return _at_part(shifts)
 
 
 def _at_part(values: list[int]) -> Column:
@@ -41,13 +47,13 @@ def number_rows(df: DataFrame, id_col: str, key: list[str], start: int = 1) -> D
 
     ``key`` must be unique. Equal rows get equal ids in every run.
     """
-    # The second hash settles the rare keys that share the first one.
+    # The second hash settles the rare keys that share the first one. Tasks compute both anew, so only the rows are shuffled.
     first, second = F.xxhash64(*key), F.xxhash64(F.lit(1), *key)
-    rows = df.withColumns({"_first": first, "_second": second, "_part": F.pmod(first, F.lit(BUCKETS)).cast("int")})
-    place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", "_second"))
-    stored = materialize(rows.select(*df.columns, "_part", (place - 1).alias("_place")), "numbered-rows")
-    counts = {r["_part"]: r["count"] for r in stored.groupBy("_part").count().collect()}  # at most BUCKETS rows
-    return stored.select((_starts(counts, start) + F.col("_place")).alias(id_col), *df.columns)
+    part = F.pmod(first, F.lit(BUCKETS)).cast("int")
+    ordered = df.repartition(part).sortWithinPartitions(part, first, second)
+    stored = materialize(ordered.select(*df.columns, part.alias("_part"), _place()), "numbered-rows")
+    parts = stored.groupBy("_part").agg(F.count("*").alias("n"), F.min("_place").alias("first")).collect()  # at most BUCKETS rows
+    return stored.select((_shifts(parts, start) + F.col("_place")).alias(id_col), *df.columns)
 
 
 def number_in_order(df: DataFrame, id_col: str, order: list[str], within: str | None = None, num_partitions: int | None = None) -> DataFrame:
@@ -59,17 +65,11 @@ def number_in_order(df: DataFrame, id_col: str, order: list[str], within: str |
     columns = df.columns
     by = [F.col(c).asc_nulls_last() for c in ([within] if within else []) + order]
     ranged = df.repartitionByRange(num_partitions, *by) if num_partitions else df.repartitionByRange(*by)
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    stored = materialize(ranged.sortWithinPartitions(*by).select(*columns, F.spark_partition_id().alias("_part"), place.alias("_place")), "ordered-rows")
+    stored = materialize(ranged.sortWithinPartitions(*by).select(*columns, F.spark_partition_id().alias("_part"), _place()), "ordered-rows")
     group = F.col(within) if within else F.lit("")
     parts = stored.groupBy(group.alias("_group"), "_part").agg(F.count("*").alias("n"), F.min("_place").alias("first")).collect()
     number = F.lit(None).cast("long")
     for value in {r["_group"] for r in parts}:
-        own = {r["_part"]: r for r in parts if r["_group"] == value}
-        # A part's places count from its first row of this group.
-        shift, running = [], 1
-        for part in range(max(own) + 1):
-            shift.append(running - own[part]["first"] if part in own else 0)
-            running += own[part]["n"] if part in own else 0
-        number = F.when(group.eqNullSafe(F.lit(value)), _at_part(shift) + F.col("_place")).otherwise(number)
+        shift = _shifts([r for r in parts if r["_group"] == value])
+        number = F.when(group.eqNullSafe(F.lit(value)), shift + F.col("_place")).otherwise(number)
     return stored.select(number.alias(id_col), *columns)

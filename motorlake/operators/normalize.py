@@ -193,7 +193,8 @@ def _numbered_dimensions(keys: DataFrame, tables: list[str]) -> dict[str, DataFr
         own_brand = (F.col("brand_name") == F.col("_brand")) & F.col("origin_country").eqNullSafe(F.col("_origin"))
         built["models"] = built["models"].join(brands, own_brand).select(
             "model_id", "model_name", "brand_id", "brand_name", "origin_country", "gasoline_consumption")
-    return built
+    # Stored by themselves, the small tables have a known size, so that joins with them shuffle no sales.
+    return {t: table if t == "customers" else materialize(table, t) for t, table in built.items()}
 
 
 def build_dimensions(parsed: DataFrame, tables: list[str], require_origin: bool = False) -> dict[str, DataFrame]:
@@ -212,7 +213,8 @@ class BuiltTables:
     models: DataFrame
     colors: DataFrame
     customers: DataFrame
-    sales: DataFrame
+    sales: DataFrame  # with the names behind their ids
+    facts: DataFrame  # the sales with ids only
 
 
 def build_all(parsed: DataFrame, require_origin: bool = False) -> BuiltTables:
@@ -220,10 +222,14 @@ def build_all(parsed: DataFrame, require_origin: bool = False) -> BuiltTables:
     keys = normalization_keys(parsed, require_origin)
     built = _numbered_dimensions(keys, list(DIMENSIONS))
     resolved = resolve_sales(_of(keys, "sale", TUPLE_COLUMNS), built["models"], built["customers"], built["colors"])
-    sales = number_rows(resolved, "sale_id", SALE_NATURAL_KEY)
-    return BuiltTables(**built, sales=sales.select("sale_id", "model_id", "customer_id", "color_id", *SALE_NATURAL_KEY))
+    # Ids stand for all names while the sales are shuffled and numbered.
+    key = ["model_id", "customer_id", "color_id", "price", "discount", "sale_date"]
+    facts = number_rows(resolved.select(*key), "sale_id", key)
+    sales = facts.join(built["models"].drop("brand_id"), "model_id").join(built["colors"], "color_id").join(built["customers"], "customer_id")
+    return BuiltTables(**built, sales=sales.select("sale_id", "model_id", "customer_id", "color_id", *SALE_NATURAL_KEY), facts=facts)
 
 
 def published_columns(built: BuiltTables) -> dict[str, DataFrame]:
     """The built tables with only the columns the warehouse publishes."""
-    return {table: getattr(built, table).select(*schema.names) for table, schema in WAREHOUSE_SCHEMAS.items()}
+    tables = {**vars(built), "sales": built.facts}
+    return {table: tables[table].select(*schema.names) for table, schema in WAREHOUSE_SCHEMAS.items()}

@@ -3,7 +3,10 @@ and dense ids never funnel a large table through one partition."""
 
 import pytest
 
+from motorlake.operators.normalize import build_all, published_columns
+from motorlake.operators.parse import parse_staging
 from motorlake.plans import jobs
+from motorlake.sources.tables import read_staging
 from tests.conftest import sf_dir
 
 
@@ -37,3 +40,10 @@ def test_column_pruning(spark):
 def test_ids_without_single_partition_window(spark):
     plan = _plan(jobs.build_sales_job(spark, sf_dir("sf0.001")))
     assert "SinglePartition" not in plan and "Window" not in plan
+
+
+def test_sales_are_stored_by_ids(spark):
+    raw = read_staging(spark, f"{sf_dir('sf0.001')}/staging_sales.parquet")
+    stored = spark.read.parquet(*published_columns(build_all(parse_staging(raw)))["sales"].inputFiles()).columns
+    assert {"model_id", "customer_id", "color_id"} <= set(stored)
+    assert not {"brand_name", "model_name", "color_name", "last_name", "phone"} & set(stored)
