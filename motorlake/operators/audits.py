@@ -199,25 +199,22 @@ def _row_rules(r: TableRules, as_of: dt.date | None) -> dict[str, Column]:
     return found | {rule: violated(as_of) for rule, violated in r.checks.items()}
 
 
-def _table_counts(tables: dict[str, DataFrame], table: str, r: TableRules, as_of: dt.date | None) -> DataFrame:
-    """Violation counts of all rules of a table but the unique ones, in one pass over its rows.
+def _table_counts(tables: dict[str, DataFrame], table: str, r: TableRules, as_of: dt.date | None) -> list[DataFrame]:
+    """Violation counts of all rules of a table but the unique ones.
 
-    Each row learns which of its references have no parent. Rows are then counted per id, which gives
-    repeated ids, and lets a repeated row with a missing parent count once.
+    Rules of a single row are counted in one pass that shuffles nothing. Keys are checked by themselves, so that
+    only ids and references are shuffled. A repeated row with a missing parent counts once.
     """
     rows = tables[table]
+    ids = rows.groupBy(F.col(r.id_col).alias("_id")).agg(F.count("*").alias("_rows"))
+    parts = [_count(ids.where(F.col("_id").isNull() | (F.col("_rows") > 1)), table, "primary_key")]
     for column, parent, parent_id in r.foreign:
-        parents = tables[parent].select(F.col(parent_id).alias(f"_{column}")).distinct()
-        rows = rows.join(parents, F.col(column) == F.col(f"_{column}"), "left")
-    missing = {f"foreign_key_{c}": F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c, *_ in r.foreign}
-    per_id = rows.groupBy(F.col(r.id_col).alias("_id")).agg(
-        F.count("*").alias("_rows"), *[F.max(violated).cast("long").alias(rule) for rule, violated in missing.items()],
-        *[F.count_if(F.coalesce(violated, F.lit(False))).alias(rule) for rule, violated in _row_rules(r, as_of).items()])
-    counts = {"primary_key": F.count_if(F.col("_id").isNull() | (F.col("_rows") > 1))}
-    counts |= {rule: F.coalesce(F.sum(rule), F.lit(0)) for rule in per_id.columns[2:]}
+        orphans = foreign_key_violations(rows, table, r.id_col, column, tables[parent], parent_id)
+        parts.append(_count(orphans.select("row_id").distinct(), table, f"foreign_key_{column}"))
+    counts = {rule: F.count_if(F.coalesce(violated, F.lit(False))) for rule, violated in _row_rules(r, as_of).items()}
     pairs = ", ".join(f"'{rule}', `{rule}`" for rule in counts)
-    return per_id.agg(*[total.alias(rule) for rule, total in counts.items()]).select(
-        F.lit(table).alias("table_name"), F.expr(f"stack({len(counts)}, {pairs}) AS (rule, violations)"))
+    found = rows.agg(*[total.alias(rule) for rule, total in counts.items()])
+    return [*parts, found.select(F.lit(table).alias("table_name"), F.expr(f"stack({len(counts)}, {pairs}) AS (rule, violations)"))]
 
 
 def _count(df: DataFrame, table: str, rule: str) -> DataFrame:
@@ -233,7 +230,7 @@ def audit_summary(tables: dict[str, DataFrame], as_of: dt.date | None = None,
     Tables are keyed by their short names: brands, models, colors, customers, sales.
     """
     rules = table_rules(require_origin_rule)
-    parts = [_table_counts(tables, t, r, as_of) for t, r in rules.items()]
+    parts = [part for t, r in rules.items() for part in _table_counts(tables, t, r, as_of)]
     parts += [_count(unique_violations(tables[t], t, cols), t, rule) for t, r in rules.items() for rule, cols in r.unique]
     summary = _union(parts).select("table_name", "rule", F.col("violations").cast("long"))
     order = [(t, rule, i) for i, (t, rule) in enumerate((t, rule) for t, r in rules.items() for rule in r.order)]

@@ -47,3 +47,9 @@ def test_sales_are_stored_by_ids(spark):
     stored = spark.read.parquet(*published_columns(build_all(parse_staging(raw)))["sales"].inputFiles()).columns
     assert {"model_id", "customer_id", "color_id"} <= set(stored)
     assert not {"brand_name", "model_name", "color_name", "last_name", "phone"} & set(stored)
+
+
+def test_audit_groups_ids_without_their_rows(spark):
+    plan = _plan(jobs.audit_published_tables_job(spark, sf_dir("sf0.001")))
+    grouped = [line for line in plan.splitlines() if "HashAggregate(keys=[sale_id" in line or "HashAggregate(keys=[_id" in line]
+    assert grouped and not any("price" in line or "length" in line for line in grouped)
