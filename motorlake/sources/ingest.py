@@ -1,9 +1,9 @@
 """Ingest a raw feed file into the staging table, enforcing its primary key.
 
-Rows are grouped by id once (one shuffle, partial aggregation map-side): the smallest
-and largest whole row of each id are equal exactly when every delivery of that id is
-identical, in which case the row is kept once. Ids whose deliveries differ, and a null
-id, are set aside with all their rows.
+Ids are counted first, which shuffles nothing but them. Only rows of repeated ids are then compared:
+the smallest and largest whole row of an id are equal exactly when every delivery of that id is
+identical, in which case the row is kept once. Ids whose deliveries differ, and a null id, are set
+aside with all their rows.
 """
 
 from __future__ import annotations
@@ -12,28 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.schemas import STAGING_SCHEMA
+from motorlake.session import materialize
 from motorlake.sources.warehouse import Warehouse
 
 RAW_COLUMNS = [f.name for f in STAGING_SCHEMA.fields]
 
 
-def _per_id(raw: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    return raw.groupBy("id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per id whose rows are all identical (nulls equal), and every row of the other ids and of a null id."""
+    raw = raw.select(*RAW_COLUMNS)
+    ids = raw.where("id is not null").groupBy("id").agg(F.count("*").alias("_n")).where("_n > 1").select("id")
+    # Stored, the repeated ids have a known size, so that Spark need not shuffle the feed to look up a few.
+    repeated = materialize(ids, "repeated-ids")
+    rows = materialize(raw.join(repeated, "id", "left_semi"), "repeated-rows")
+    row = F.struct(*RAW_COLUMNS)
+    per_id = rows.groupBy("id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    once = raw.where("id is not null").join(repeated, "id", "left_anti")
+    accepted = once.unionByName(per_id.where(same).select("_lo.*"))
+    conflicts = rows.join(per_id.where(~same).select("id"), "id", "left_semi").unionByName(raw.where("id is null"))
+    return accepted, conflicts
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """One row per id whose rows are all identical (nulls equal)."""
-    g = _per_id(raw)
-    return g.where(F.col("id").isNotNull() & F.col("_lo").eqNullSafe(F.col("_hi"))).select("_lo.*")
+    return split_feed(raw)[0]
 
 
 def conflicting_rows(raw: DataFrame) -> DataFrame:
     """Every row of an id whose rows differ, and every row with a null id."""
-    g = _per_id(raw)
-    bad_ids = g.where(F.col("id").isNotNull() & ~F.col("_lo").eqNullSafe(F.col("_hi"))).select("id")
-    return raw.join(bad_ids, "id", "left_semi").select(*RAW_COLUMNS).unionByName(
-        raw.where(F.col("id").isNull()).select(*RAW_COLUMNS))
+    return split_feed(raw)[1]
 
 
 def ingest_feed(raw: DataFrame, store: Warehouse, table: str = "staging_sales",
@@ -44,8 +52,7 @@ def ingest_feed(raw: DataFrame, store: Warehouse, table: str = "staging_sales",
     differs. An id in quarantine stays there with every new row that it gets. A rerun with
     the same file changes neither table, and completes a run that stopped between the two.
     """
-    accepted = accepted_rows(raw)
-    conflicts = conflicting_rows(raw)
+    accepted, conflicts = split_feed(raw)
     if store.has(table):
         staged = store.read(table)
         row = F.struct(*[F.col(c) for c in RAW_COLUMNS])

@@ -10,7 +10,7 @@ from motorlake.operators.parse import parse_staging
 from motorlake.plans import jobs
 from motorlake.schemas import STAGING_SCHEMA
 from motorlake.session import new_run_id, scratch_path
-from motorlake.sources.ingest import ingest_feed
+from motorlake.sources.ingest import ingest_feed, split_feed
 from motorlake.sources.tables import read_staging
 from motorlake.sources.warehouse import Warehouse
 from motorlake.streaming.feed import staging_stream
@@ -120,6 +120,19 @@ def test_ingest_keeps_conflicting_ids_out(spark):
     assert sorted(r.price for r in store.read("staging_quarantine").collect()) == [1.0, 2.0, 3.0]
 
 
+def test_ingest_shuffles_no_row_of_an_id_that_comes_once(spark):
+    # Made-up deliveries: id 1 twice alike, id 2 with two prices, one row without an id, the others once.
+    row = lambda id, price: (id, "Kia Rio, red", "6.1", price, "2022-01-01", "Ann Lee", "1", "0", "Korea")
+    feed = spark.createDataFrame([row(1, 1.0), row(1, 1.0), row(2, 1.0), row(2, 2.0), row(None, 1.0), row(3, None), row(4, 1.0)], STAGING_SCHEMA)
+    path = scratch_path(spark, "tests", new_run_id())
+    feed.write.parquet(path)
+    accepted, conflicts = split_feed(read_staging(spark, path))
+    assert sorted((r.id, r.price) for r in accepted.collect() if r.id != 3) == [(1, 1.0), (4, 1.0)] and accepted.count() == 3
+    assert sorted(str(r.id) for r in conflicts.collect()) == ["2", "2", "None"]
+    once = accepted._jdf.queryExecution().executedPlan().toString().split("SortAggregate")[0]
+    assert "BroadcastHashJoin" in once and "SortMergeJoin" not in once
+
+
 def test_a_number_with_a_line_break_is_none(spark):
     text = spark.createDataFrame([("8.3\n",), ("8.3",)], "t string")
     assert [tuple(r) for r in text.select(*parse_number(text.t)).collect()] == [(None, False), (8.3, True)]
