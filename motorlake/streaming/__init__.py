@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the staging feed.
 
 Each job reads the feed with ``readStream``, processes what is available and stops; run again, it goes
-on from its checkpoint. What a job has to remember, such as keys it has seen or purchases that wait for
-their customer, is in Spark's own state store, so a micro-batch costs its own rows and the keys that they
-touch. For many keys, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+on from its checkpoint. The load and the averages remember keys and purchases in Parquet tables, which each
+micro-batch reads once, so that no memory has to hold them. The other jobs use Spark's own state store; for
+many keys, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """

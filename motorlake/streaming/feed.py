@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.schemas import STAGING_SCHEMA
+from motorlake.session import new_run_id
 from motorlake.sources.tables import FEED_POSITION, check_parts
 
 
@@ -62,6 +63,39 @@ def process_available(writer, handle: Callable[[DataFrame, int], None], checkpoi
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def new_batch(batch_id: int) -> str:
+    """A name for one attempt at a micro-batch; names follow the order of the micro-batches."""
+    return f"{batch_id:012d}-{new_run_id()}"
+
+
+def add_rows(rows: DataFrame, path: str, batch: str, partition_by: str | None = None) -> None:
+    """Append rows of a micro-batch, which count once it is complete."""
+    writer = rows.withColumn("batch", F.lit(batch)).write.mode("append")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
+def complete_batch(spark: SparkSession, root: str, batch: str) -> None:
+    """Make all rows of a micro-batch count, in every table under ``root``."""
+    spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{root}/batches")
+
+
+def completed_rows(spark: SparkSession, root: str, table: str, schema: str, before: str | None = None) -> DataFrame | None:
+    """The table's rows from complete micro-batches, or None if there are no such batches.
+
+    ``before`` leaves out that micro-batch and later ones. After a failure a micro-batch may be
+    complete twice, with the same rows, of which one attempt counts.
+    """
+    spark.createDataFrame([], "batch string").write.mode("append").parquet(f"{root}/batches")  # there may be none yet
+    number = F.substring_index("batch", "-", 1)
+    done = spark.read.schema("batch string").parquet(f"{root}/batches").groupBy(number.alias("number")).agg(F.min("batch").alias("batch"))
+    if before:
+        done = done.where(F.col("number") < before.split("-")[0])
+    batches = [row["batch"] for row in done.collect()]  # a short name for each micro-batch
+    if not batches:
+        return None
+    return spark.read.schema(f"{schema}, batch string").parquet(f"{root}/{table}").where(F.col("batch").isin(batches)).drop("batch")
+
+
 def check_new_parts(feed: DataFrame, root: str) -> None:
     """Fail if a file that has arrived since the last run lacks a declared column."""
     process_available(feed.writeStream, lambda rows, batch_id: check_parts(rows), f"{root}/parts-checkpoint")

@@ -2,11 +2,16 @@
 
 Each ``follow_*`` function takes the feed and a folder and processes what is available. The
 others read the job's results from that folder.
+
+The load and the averages keep what they know in Parquet tables, not in memory: a micro-batch is
+compared with the keys of those before it by ordinary joins, which may spill to disk. It reads
+these keys once, so few large micro-batches cost less than many small ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +23,10 @@ from motorlake.operators.parse import parse_staging
 from motorlake.operators.reports import in_year
 from motorlake.schemas import SALE_NATURAL_KEY, STAGING_SCHEMA
 from motorlake.sources.tables import FEED_POSITION, read_staging
-from motorlake.streaming.feed import append_available, append_updates, check_new_parts, table_stream
+from motorlake.streaming.feed import (
+    add_rows, append_available, append_updates, check_new_parts, complete_batch, completed_rows, new_batch, process_available,
+    table_stream,
+)
 
 _KEYS = ", ".join(f"{name} {kind}" for name, kind in N.KEY_FIELDS) + ", kind string"
 _COLUMNS = {"brand": N.BRAND_KEY, "model": ["brand_name", "model_name", "gasoline_consumption"], "color": N.COLOR_KEY,
@@ -26,20 +34,50 @@ _COLUMNS = {"brand": N.BRAND_KEY, "model": ["brand_name", "model_name", "gasolin
 
 
 # ------------------------------------------------------------------ continuous load
-def follow_load(feed: DataFrame, root: str, kinds: list[str] | None = None, keep_sale: Column | None = None) -> None:
+def follow_load(feed: DataFrame, root: str) -> None:
     """Record each brand, model, color, customer and purchase once, and each sale when its parts are there.
 
-    Purchases wait in Spark's state store for brands and customers of their names, and those for
-    purchases. A brand with a new origin, or a phone with a new name, therefore gives further sales of
-    old purchases. ``kinds`` and ``keep_sale`` limit what is recorded.
+    A brand with a new origin, or a phone with a new name, gives further sales of old purchases.
     """
+    def sales(purchases: DataFrame, brands: DataFrame, customers: DataFrame) -> DataFrame:
+        return purchases.join(brands, "brand_name").join(customers, "phone").select(*SALE_NATURAL_KEY)
+
+    def record(rows: DataFrame, batch_id: int) -> None:
+        spark, batch = rows.sparkSession, new_batch(batch_id)
+        old, new = _record_keys(rows, root, batch)
+        add_rows(_new_sales(sales, old, new), f"{root}/sales", batch)
+        complete_batch(spark, root, batch)
+
     check_new_parts(feed, root)
-    keys = N.normalization_keys(parse_staging(feed), kinds=kinds, keep_sale=keep_sale, store=False)
-    append_available(keys, f"{root}/keys", partition_by="kind")
-    arriving = feed.sparkSession.readStream.schema(_KEYS).parquet(f"{root}/keys")
-    brands, customers, purchases = (arriving.where(F.col("kind") == kind).select(*_COLUMNS[kind]) for kind in ("brand", "customer", "sale"))
-    sales = purchases.join(brands, "brand_name").join(customers, "phone")
-    append_available(sales.select(*SALE_NATURAL_KEY), f"{root}/sales")
+    process_available(feed.writeStream, record, f"{root}/load-checkpoint")
+
+
+def _record_keys(rows: DataFrame, root: str, batch: str, kinds: list[str] | None = None,
+                 keep_sale: Column | None = None) -> tuple[dict[str, DataFrame] | None, dict[str, DataFrame]]:
+    """Store the keys that no earlier micro-batch had; return the earlier keys, if any, and the new ones, by kind."""
+    spark = rows.sparkSession
+    keys = N.normalization_keys(parse_staging(rows), kinds=kinds, keep_sale=keep_sale, store=False)
+    earlier = completed_rows(spark, root, "keys", _KEYS, before=batch)
+    if earlier is not None:
+        keys = keys.select(*earlier.columns).subtract(earlier)
+    add_rows(keys, f"{root}/keys", batch, partition_by="kind")
+    new = spark.read.schema(f"{_KEYS}, batch string").parquet(f"{root}/keys").where(F.col("batch") == batch)
+    return None if earlier is None else _by_kind(earlier), _by_kind(new)
+
+
+def _by_kind(keys: DataFrame) -> dict[str, DataFrame]:
+    return {kind: keys.where(F.col("kind") == kind).select(*columns) for kind, columns in _COLUMNS.items()}
+
+
+def _new_sales(join: Callable[[DataFrame, DataFrame, DataFrame], DataFrame], old: dict[str, DataFrame] | None,
+               new: dict[str, DataFrame]) -> DataFrame:
+    """``join`` of purchases, brands and customers, for sales with at least one new part, each once."""
+    if old is None:
+        return join(new["sale"], new["brand"], new["customer"])
+    brands, customers = (old[kind].unionByName(new[kind]) for kind in ("brand", "customer"))
+    return (join(new["sale"], brands, customers)
+            .unionByName(join(old["sale"], new["brand"], customers))
+            .unionByName(join(old["sale"], old["brand"], new["customer"])))
 
 
 def _id(*columns: str) -> Column:
@@ -50,13 +88,14 @@ def _id(*columns: str) -> Column:
 def load_result(spark: SparkSession, root: str) -> DataFrame:
     """The sales so far, with their natural keys."""
     schema = ", ".join(f"{name} {kind}" for name, kind in N.KEY_FIELDS)
-    return spark.read.schema(schema).parquet(f"{root}/sales").select(*SALE_NATURAL_KEY)
+    sales = completed_rows(spark, root, "sales", schema)
+    return (spark.createDataFrame([], schema) if sales is None else sales).select(*SALE_NATURAL_KEY)
 
 
 def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five tables so far, with ids first."""
-    keys = spark.read.schema(_KEYS).parquet(f"{root}/keys")
-    rows = {kind: keys.where(F.col("kind") == kind).select(*columns) for kind, columns in _COLUMNS.items()}
+    keys = completed_rows(spark, root, "keys", _KEYS)
+    rows = _by_kind(spark.createDataFrame([], _KEYS) if keys is None else keys)
     brand, model, color, customer = _id(*N.BRAND_KEY), _id(*N.MODEL_KEY), _id(*N.COLOR_KEY), _id(*_COLUMNS["customer"])
     return {
         "brands": rows["brand"].select(brand.alias("brand_id"), "*"),
@@ -69,22 +108,45 @@ def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 # ------------------------------------------------------------------ running averages
+_TOTALS = "sales long, total decimal(20,2), prices long"
+
+
 def _follow_average(feed: DataFrame, root: str, groups: dict[str, Column], keep_sale: Column | None = None) -> None:
-    """Keep the sum and number of prices per group."""
-    follow_load(feed, root, ["brand", "customer", "sale"], keep_sale)
-    schema = ", ".join(f"{name} {kind}" for name, kind in N.KEY_FIELDS)
-    sales = feed.sparkSession.readStream.schema(schema).parquet(f"{root}/sales")
-    totals = sales.groupBy(*[group.alias(name) for name, group in groups.items()]).agg(
-        F.count("*").alias("sales"), F.sum("price").alias("total"), F.count("price").alias("prices"))
-    append_updates(totals, f"{root}/totals")
+    """Keep the sum and number of prices per group; each micro-batch adds the new totals of the groups that it changes."""
+    names = [F.col(name) for name in groups]
+
+    def record(rows: DataFrame, batch_id: int) -> None:
+        spark, batch = rows.sparkSession, new_batch(batch_id)
+        old, new = _record_keys(rows, root, batch, ["brand", "customer", "sale"], keep_sale)
+        # Purchases are weighted by the number of their sales, never multiplied out.
+        changes = _new_sales(N.weighted_sales, old, new).groupBy(*[group.alias(name) for name, group in groups.items()]).agg(
+            F.sum("times").alias("sales"), F.sum(F.col("price") * F.col("times")).cast("decimal(20,2)").alias("total"),
+            F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("times"))), F.lit(0)).alias("prices"))
+        columns = ", ".join(f"{name} {kind}" for name, kind in changes.dtypes if name in groups)
+        earlier = completed_rows(spark, root, "totals", f"{columns}, {_TOTALS}", before=batch)
+        if earlier is not None:
+            both = _latest(earlier, list(groups)).withColumn("changed", F.lit(False)).unionByName(changes.withColumn("changed", F.lit(True)))
+            changes = both.groupBy(*names).agg(
+                F.sum("sales").alias("sales"), F.sum("total").cast("decimal(20,2)").alias("total"), F.sum("prices").alias("prices"),
+                F.bool_or("changed").alias("changed")).where("changed").drop("changed")
+        add_rows(changes, f"{root}/totals", batch)
+        complete_batch(spark, root, batch)
+
+    check_new_parts(feed, root)
+    process_available(feed.writeStream, record, f"{root}/average-checkpoint")
+
+
+def _latest(totals: DataFrame, names: list[str]) -> DataFrame:
+    """The latest totals of each group. Sales are never taken back, so these have the most."""
+    return totals.groupBy(*names).agg(F.max(F.struct("sales", "total", "prices")).alias("t")).select(*names, "t.*")
 
 
 def _average(spark: SparkSession, root: str, groups: str) -> DataFrame:
     names = [column.split()[0] for column in groups.split(", ")]
-    totals = spark.read.schema(f"{groups}, sales long, total decimal(20,2), prices long").parquet(f"{root}/totals")
-    # Sales are never taken back, so a group's latest state has the most.
-    latest = totals.groupBy(*names).agg(F.max(F.struct("sales", "total", "prices")).alias("t"))
-    return latest.select(*names, exact_mean(F.col("t.total"), F.col("t.prices"), 2, "decimal(10,2)").alias("price_avg"))
+    schema = f"{groups}, {_TOTALS}"
+    totals = completed_rows(spark, root, "totals", schema)
+    latest = _latest(spark.createDataFrame([], schema) if totals is None else totals, names)
+    return latest.select(*names, exact_mean(F.col("total"), F.col("prices"), 2, "decimal(10,2)").alias("price_avg"))
 
 
 def follow_avg_price_by_brand_year(feed: DataFrame, root: str) -> None:
