@@ -13,7 +13,7 @@ from motorlake.operators.diagnostics import quarantine_staging_rows
 from motorlake.operators.parse import parse_staging
 from motorlake.sources.tables import read_staging, staging_path
 from motorlake.streaming import jobs as SJ
-from motorlake.streaming.feed import staging_stream
+from motorlake.streaming.feed import add_rows, new_batch, staging_stream
 from tests.conftest import sf_dir
 
 
@@ -113,3 +113,16 @@ def test_quarantine_holds_each_delivery_once(spark):
     _release(folder, [parts[0].slice(0, 1)] * 3, 0, 3)
     _run(spark, folder, root, SJ.follow_quarantine)
     assert SJ.quarantine_rows(spark, root).count() == 3
+
+
+def test_load_keeps_no_keys_in_memory(spark):
+    """Recorded keys are in tables, not in a state store, and an attempt that stopped half-way counts for nothing."""
+    folder, parts = _split_feed(2)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _release(folder, parts, 0, 1)
+    _run(spark, folder, root, SJ.follow_load)
+    assert not [path for path, *_ in os.walk(root) if os.path.basename(path) == "state"]
+    once = _rows(SJ.load_result(spark, root))
+    sales = spark.read.parquet(f"{root}/sales").drop("batch")
+    add_rows(sales, f"{root}/sales", new_batch(1))
+    assert once and _rows(SJ.load_result(spark, root)) == once
