@@ -179,7 +179,7 @@ DIMENSIONS = {
 }
 
 
-def _numbered_dimensions(keys: DataFrame, tables: list[str]) -> dict[str, DataFrame]:
+def number_dimensions(keys: DataFrame, tables: list[str]) -> dict[str, DataFrame]:
     """Number the rows of all these tables in one pass, each from 1 on."""
     rows = keys.where(F.col("kind").isin([DIMENSIONS[t][0] for t in tables if t != "models"])).select("kind", *ID_ORDER)
     if "models" in tables:
@@ -203,7 +203,7 @@ def build_dimensions(parsed: DataFrame, tables: list[str], require_origin: bool
     Customers are ordered by phone. Models need brands.
     """
     keys = normalization_keys(parsed, require_origin, kinds=[DIMENSIONS[t][0] for t in tables])
-    return _numbered_dimensions(keys, tables)
+    return number_dimensions(keys, tables)
 
 
 @dataclass
@@ -220,8 +220,13 @@ class BuiltTables:
 def build_all(parsed: DataFrame, require_origin: bool = False) -> BuiltTables:
     """Build the five tables."""
     keys = normalization_keys(parsed, require_origin)
-    built = _numbered_dimensions(keys, list(DIMENSIONS))
+    built = number_dimensions(keys, list(DIMENSIONS))
     resolved = resolve_sales(_of(keys, "sale", TUPLE_COLUMNS), built["models"], built["customers"], built["colors"])
+    return with_sales(built, resolved)
+
+
+def with_sales(built: dict[str, DataFrame], resolved: DataFrame) -> BuiltTables:
+    """Add the sales, given as distinct rows with the ids of their model, customer and color."""
     # Ids stand for all names while the sales are shuffled and numbered.
     key = ["model_id", "customer_id", "color_id", "price", "discount", "sale_date"]
     facts = number_rows(resolved.select(*key), "sale_id", key)

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from motorlake.functions.text import rtrim_spaces, trim_spaces
 from motorlake.operators.audits import TableRules, table_rules
 from motorlake.operators.diagnostics import RAW_TEXT, drop_reason, row_reasons
+from motorlake.operators.normalize import DIMENSIONS, KEY_FIELDS, BuiltTables, number_dimensions, with_sales
 from motorlake.operators.parse import PARSED_COLUMNS, parse_staging
 from motorlake.schemas import STAGING_SCHEMA
 from motorlake.session import materialize
+from motorlake.sources.ingest import repeated_ids
 
 # What makes a purchase, apart from attributes that belong to its brand, model or customer.
 PURCHASE = ["brand_name", "model_name", "color_name", "phone", "price", "discount", "sale_date"]
+ATTRIBUTES = ["brand_origin", "gasoline_consumption", "first_name", "last_name"]
 
 
 # ------------------------------------------------------------------ feeds
@@ -30,12 +33,17 @@ def judge_feed(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Each distinct feed row, parsed, with its original columns (``_row``) and ``reasons``.
 
     Rows without a reason can be loaded. An id whose rows differ is in conflict, and all of
-    its rows are set aside: nothing says which of them is right.
+    its rows are set aside: nothing says which of them is right. Only rows of repeated ids and
+    without an id are compared, so the others are not shuffled.
     """
     columns = STAGING_SCHEMA.names
-    rows = raw.select(*columns).distinct()
-    conflicts = rows.groupBy("id").agg(F.count("*").alias("_n")).where("_n > 1").select("id", F.lit(True).alias("_conflict"))
-    marked = rows.join(conflicts, "id", "left").select(
+    raw = raw.select(*columns)
+    repeated = repeated_ids(raw)
+    again = raw.join(repeated, "id", "left_semi").unionByName(raw.where("id is null")).distinct()
+    again = materialize(again, "repeated-rows")
+    conflicts = again.where("id is not null").groupBy("id").agg(F.count("*").alias("_n")).where("_n > 1").select("id", F.lit(True).alias("_conflict"))
+    once = raw.where("id is not null").join(repeated, "id", "left_anti").withColumn("_conflict", F.lit(None).cast("boolean"))
+    marked = once.unionByName(again.join(conflicts, "id", "left")).select(
         *columns, "_conflict", F.struct(*columns).alias("_row"), F.col("person_name").isNotNull().alias("_person_present"),
         *[F.col(source).alias(name) for source, name in RAW_TEXT.items()])
     parsed = parse_staging(marked, keep=["_conflict", "_row", "_person_present", *RAW_TEXT.values()])
@@ -43,11 +51,18 @@ def judge_feed(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return parsed.select(*PARSED_COLUMNS, "_row", F.array_union(whole_feed, row_reasons(as_of)).alias("reasons"))
 
 
+def sound_rows(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """The feed's rows that can be loaded, with what ``settle_attributes`` and ``build_settled`` need."""
+    # Stored before they are filtered, or Spark would parse each row once for the filter and once more for its values.
+    judged = materialize(judge_feed(raw, as_of).select(*PURCHASE, *ATTRIBUTES, "reasons"), "judged-feed")
+    return judged.where(F.size("reasons") == 0)
+
+
 def _most_frequent(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """Per key, the most frequent non-null values; of equally frequent ones, the smallest."""
-    present = reduce(lambda a, b: a | b, [F.col(v).isNotNull() for v in values])
-    counts = rows.where(present).groupBy(*key, *values).agg(F.count("*").alias("_n"))
-    best = counts.groupBy(*key).agg(F.min(F.struct((-F.col("_n")).alias("_n"), *values)).alias("_best"))
+    """Per key, the most frequent non-null values; of equally frequent ones, the smallest. Nulls if there are none."""
+    missing = reduce(lambda a, b: a & b, [F.col(v).isNull() for v in values])
+    counts = rows.groupBy(*key, *values).agg(F.count("*").alias("_n"))
+    best = counts.groupBy(*key).agg(F.min(F.struct(missing.alias("_missing"), (-F.col("_n")).alias("_n"), *values)).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
@@ -66,6 +81,28 @@ def settle_attributes(rows: DataFrame) -> DataFrame:
     return settled.select("*", *[F.lit(False).alias(c) for c in PARSED_COLUMNS if c.startswith("bad_")])
 
 
+def build_settled(rows: DataFrame) -> BuiltTables:
+    """The five tables of parsed rows, with attributes settled as in ``settle_attributes``.
+
+    Each dimension has one row per name or phone, so purchases are looked up by these alone and
+    never carry the attributes.
+    """
+    found = {
+        "brand": _most_frequent(rows, ["brand_name"], ["brand_origin"]).withColumnRenamed("brand_origin", "origin_country"),
+        "model": _most_frequent(rows, ["brand_name", "model_name"], ["gasoline_consumption"]),
+        "color": rows.select("color_name").distinct(),
+        "customer": _most_frequent(rows, ["phone"], ["first_name", "last_name"]),
+    }
+    keys = reduce(DataFrame.unionByName, [
+        table.select(F.lit(kind).alias("kind"), *[(F.col(c) if c in table.columns else F.lit(None)).cast(t).alias(c) for c, t in KEY_FIELDS])
+        for kind, table in found.items()])
+    built = number_dimensions(materialize(keys, "settled-keys", partition_by=["kind"]), list(DIMENSIONS))
+    sales = (rows.select(*PURCHASE).distinct()
+             .join(built["models"].select("model_id", "brand_name", "model_name"), ["brand_name", "model_name"])
+             .join(built["colors"], "color_name").join(built["customers"].select("customer_id", "phone"), "phone"))
+    return with_sales(built, sales)
+
+
 # ------------------------------------------------------------------ published tables
 @dataclass
 class Repair:

@@ -20,10 +20,12 @@ from motorlake.operators.changes import refresh_changes
 from motorlake.operators.extension import Extension, extend_tables
 from motorlake.operators.masking import mask_people
 from motorlake.operators.matching import match_cars, unify_customers
-from motorlake.operators.normalize import BuiltTables, build_all, published_columns
+from motorlake.operators.normalize import BuiltTables, published_columns
 from motorlake.operators.parse import parse_staging
 from motorlake.operators.prices import learn_prices, median_error, predict_prices
-from motorlake.operators.repair import PURCHASE, Repair, judge_feed, repair_tables, settle_attributes
+from motorlake.operators.repair import (
+    ATTRIBUTES, PURCHASE, Repair, build_settled, judge_feed, repair_tables, settle_attributes, sound_rows,
+)
 from motorlake.plans.jobs import SNAPSHOT_DAY
 from motorlake.plans.load import LoadRejected
 from motorlake.schemas import LENGTH_LIMITS, SALE_NATURAL_KEY, STAGING_SCHEMA, WAREHOUSE_SCHEMAS
@@ -38,9 +40,10 @@ def load_repaired_feed(raw: DataFrame, warehouse: Warehouse, as_of: dt.date | No
     All tables appear together, ``staging_quarantine`` among them. They are audited
     first: a violation here means that the repair misses a rule, and nothing is published.
     """
-    judged = materialize(judge_feed(raw, as_of), "judged-feed")
     sound = F.size("reasons") == 0
-    built = build_all(settle_attributes(judged.where(sound)))
+    # Only the quarantine needs rows as they came.
+    judged = materialize(judge_feed(raw, as_of).select(*PURCHASE, *ATTRIBUTES, F.when(~sound, F.col("_row")).alias("_row"), "reasons"), "judged-feed")
+    built = build_settled(judged.where(sound))
     tables = published_columns(built)
     violations = audit_summary(tables, as_of).where("violations > 0").collect()  # at most one row per rule
     if violations:
@@ -55,8 +58,7 @@ def extend_warehouse(raw: DataFrame, warehouse: Warehouse, as_of: dt.date | None
     Published sales are never copied. Parents are appended before the rows that refer to them, so every
     rule holds at any time; after a stop, the next run finds what was added and appends the rest.
     """
-    judged = judge_feed(raw, as_of)
-    sales = settle_attributes(materialize(judged.where(F.size("reasons") == 0), "sound-feed"))
+    sales = settle_attributes(sound_rows(raw, as_of))
     extension = extend_tables(sales, {t: warehouse.read(t) for t in WAREHOUSE_SCHEMAS})
     for table, rows in extension.new_rows.items():
         warehouse.append(table, rows)
@@ -148,8 +150,7 @@ def predict_car_prices_job(spark: SparkSession, data_dir: str, test_from: dt.dat
 
 def preview_refresh_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a repaired load of the feed would add to the published tables, remove or change; publishes nothing."""
-    judged = judge_feed(read_staging(spark, staging_path(data_dir)), SNAPSHOT_DAY)
-    built = build_all(settle_attributes(materialize(judged.where(F.size("reasons") == 0), "sound-feed")))
+    built = build_settled(sound_rows(read_staging(spark, staging_path(data_dir)), SNAPSHOT_DAY))
     return refresh_changes(built.sales, read_published_all(spark, data_dir))
 
 

@@ -18,12 +18,17 @@ from motorlake.sources.warehouse import Warehouse
 RAW_COLUMNS = [f.name for f in STAGING_SCHEMA.fields]
 
 
+def repeated_ids(raw: DataFrame) -> DataFrame:
+    """The ids that several rows have."""
+    ids = raw.where("id is not null").groupBy("id").agg(F.count("*").alias("_n")).where("_n > 1").select("id")
+    # Stored, the repeated ids have a known size, so that Spark need not shuffle the feed to look up a few.
+    return materialize(ids, "repeated-ids")
+
+
 def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per id whose rows are all identical (nulls equal), and every row of the other ids and of a null id."""
     raw = raw.select(*RAW_COLUMNS)
-    ids = raw.where("id is not null").groupBy("id").agg(F.count("*").alias("_n")).where("_n > 1").select("id")
-    # Stored, the repeated ids have a known size, so that Spark need not shuffle the feed to look up a few.
-    repeated = materialize(ids, "repeated-ids")
+    repeated = repeated_ids(raw)
     rows = materialize(raw.join(repeated, "id", "left_semi"), "repeated-rows")
     row = F.struct(*RAW_COLUMNS)
     per_id = rows.groupBy("id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
