@@ -35,14 +35,16 @@ def refresh_changes(new_sales: DataFrame, old: dict[str, DataFrame]) -> DataFram
     ``new_sales`` are the sales of the refresh with the attributes of their brand, model, color
     and customer; ``old`` are the published tables. ``change`` is added, removed, or changed: no
     old row with the key has the new attributes. Nulls are equal. Rows are only aggregated, first
-    by key and attributes, then by key, so a value that most rows share does no harm.
+    by key and attributes, then by key, so a value that most rows share does no harm. Sales have no
+    attributes and are aggregated once.
     """
     models = old["models"].join(old["brands"].select("brand_id", "brand_name"), "brand_id", "left")
     sales = (old["sales"].join(models.select("model_id", "model_name", "brand_name"), "model_id", "left")
              .join(old["colors"], "color_id", "left").join(old["customers"].select("customer_id", "phone"), "customer_id", "left"))
     new = new_sales.select(*PURCHASE, *_VALUES)
-    rows = _tagged(new, list(COMPARED)).withColumn("is_new", F.lit(True))
-    for table, published in {**old, "models": models, "sales": sales}.items():
+    dimensions = [table for table in COMPARED if table != "sales"]
+    rows = _tagged(new, dimensions).withColumn("is_new", F.lit(True))
+    for table, published in {**{t: old[t] for t in dimensions}, "models": models}.items():
         filled = published.select(*[
             (F.col(c) if c in published.columns else F.lit(None)).cast(t).alias(c) for c, t in new.dtypes])
         rows = rows.unionByName(_tagged(filled, [table]).withColumn("is_new", F.lit(False)))
@@ -50,5 +52,8 @@ def refresh_changes(new_sales: DataFrame, old: dict[str, DataFrame]) -> DataFram
     entries = rows.groupBy(*key, *_VALUES).agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
     found = entries.groupBy(*key).agg(
         F.bool_or("in_new").alias("in_new"), F.bool_or("in_old").alias("in_old"), F.bool_or(F.col("in_new") & F.col("in_old")).alias("same"))
+    both = new.select(*PURCHASE, F.lit(True).alias("is_new")).unionByName(sales.select(*PURCHASE, F.lit(False).alias("is_new")))
+    traded = both.groupBy(*PURCHASE).agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
+    found = found.unionByName(traded.select(F.lit("sales").alias("table_name"), "*", (F.col("in_new") & F.col("in_old")).alias("same")))
     change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").when(~F.col("same"), "changed")
     return found.select(*key, change.alias("change")).where("change is not null")
