@@ -110,25 +110,33 @@ def avg_price_by_month(sales: DataFrame, year: int = 2022, apply_discount: bool
 
 
 # ------------------------------------------------------------------- A4
-def cars_per_customer(matched: DataFrame, customer_key: list[str]) -> DataFrame:
+def _dealt(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Rows in that many partitions by ``keys``, or wherever Spark puts them."""
+    return rows.repartition(partitions, *keys) if partitions else rows
+
+
+def cars_per_customer(matched: DataFrame, customer_key: list[str], partitions: int | None = None) -> DataFrame:
     """Cars per buying customer: '<brand> <model>' items joined by ', ', sorted by person.
 
     One row per customer key, so namesakes stay apart. Purchases are first counted per
     (customer, car) map-side, so a fleet buyer's thousands of sales reach the final
     aggregation as one row per distinct car; the list is expanded from those counts.
-    Items are listed in sorted order; repeats are kept.
+    Items are listed in sorted order; repeats are kept. ``partitions`` bounds what a task
+    holds of many sales (see ``session.enough_partitions``).
     """
     item = F.concat(F.col("brand_name"), F.lit(" "), F.col("model_name"))
-    per_car = (matched.select(*customer_key, "first_name", "last_name", item.alias("item"))
-               .groupBy(*customer_key, "first_name", "last_name", "item").count())
     keys = [c for c in customer_key if c not in ("first_name", "last_name")]
-    grouped = per_car.groupBy(*keys, "first_name", "last_name").agg(
+    bought = matched.select(*keys, "first_name", "last_name", item.alias("item"))
+    per_car = _dealt(bought, partitions, *keys, "item").groupBy(*keys, "first_name", "last_name", "item").count()
+    grouped = _dealt(per_car, partitions, *keys).groupBy(*keys, "first_name", "last_name").agg(
         F.sort_array(F.collect_list(F.when(F.col("item").isNotNull(),
                                            F.struct("item", "count")))).alias("_items"))
     expanded = F.flatten(F.transform("_items", lambda s: F.array_repeat(s["item"], s["count"].cast("int"))))
     cars = F.when(F.size("_items") > 0, F.array_join(expanded, ", "))
     person = F.concat_ws(" ", "first_name", "last_name")
-    return grouped.select(person.alias("person"), cars.alias("cars")).orderBy(F.col("person").asc_nulls_last())
+    by_person = F.col("person").asc_nulls_last()
+    listed = grouped.select(person.alias("person"), cars.alias("cars"))
+    return listed.repartitionByRange(partitions, by_person).sortWithinPartitions(by_person) if partitions else listed.orderBy(by_person)
 
 
 # ------------------------------------------------------------------- A5
@@ -234,19 +242,20 @@ def approx_list_price_quantiles_by_origin(matched: DataFrame, accuracy: int = 10
     )
 
 
-def brand_transitions(matched: DataFrame) -> DataFrame:
+def brand_transitions(matched: DataFrame, partitions: int | None = None) -> DataFrame:
     """How often customers who bought one brand bought each brand next: (from_brand, to_brand, purchases, share_pct).
 
     Equal sales are one purchase. A customer's purchases are put in order month by month, and the
     months are then linked by their first and last purchase, so that a fleet buyer's sales never
-    meet in one task.
+    meet in one task. ``partitions`` bounds what a task holds of many sales (see ``session.enough_partitions``).
     """
-    alike = ["customer_id", "model_id", "color_id", "price", "discount", "sale_date", "brand_name"]
-    bought = (matched.where(F.col("sale_date").isNotNull()).groupBy(*alike).agg(F.min("sale_id").alias("sale_id"))
-              .select("customer_id", F.trunc("sale_date", "month").alias("month"), F.struct("sale_date", "sale_id", "brand_name").alias("buy")))
+    alike = ["customer_id", "month", "model_id", "color_id", "price", "discount", "sale_date", "brand_name"]
+    dated = matched.where(F.col("sale_date").isNotNull()).select("*", F.trunc("sale_date", "month").alias("month")).select(*alike, "sale_id")
+    bought = (_dealt(dated, partitions, "customer_id", "month").groupBy(*alike).agg(F.min("sale_id").alias("sale_id"))
+              .select("customer_id", "month", F.struct("sale_date", "sale_id", "brand_name").alias("buy")))
     months = bought.groupBy("customer_id", "month").agg(F.min("buy").alias("first"), F.max("buy").alias("last"))
     pairs = bought.selectExpr("buy", "lead(buy) over (partition by customer_id, month order by buy) as next").unionAll(
-        months.selectExpr("last", "lead(first) over (partition by customer_id order by month)"))
+        _dealt(months, partitions, "customer_id").selectExpr("last", "lead(first) over (partition by customer_id order by month)"))
     counts = (pairs.where("next is not null")
               .groupBy(F.col("buy.brand_name").alias("from_brand"), F.col("next.brand_name").alias("to_brand")).agg(F.count("*").alias("purchases")))
     share = round_ratio_half_away(F.col("purchases") * 10000, F.expr("sum(purchases) over (partition by from_brand)"))

@@ -24,7 +24,7 @@ from motorlake.plans import load as L
 from motorlake.streaming import jobs as SJ
 from motorlake.streaming.sightings import cast_failures, follow_cast_failures, follow_new_customers, new_customers
 from motorlake.streaming.feed import table_stream
-from motorlake.session import new_run_id, scratch_path
+from motorlake.session import enough_partitions, new_run_id, scratch_path
 from motorlake.sources.ingest import ingest_feed
 from motorlake.sources.tables import PUBLISHED_FILES, read_published, read_staging, staging_path
 from motorlake.sources.warehouse import Warehouse
@@ -146,7 +146,7 @@ def revenue_by_origin_and_year_job(spark: SparkSession, data_dir: str) -> DataFr
 def brand_loyalty_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which brand customers buy next after each brand."""
     sales, models, brands, customers = (read_published(spark, data_dir, t) for t in ("sales", "models", "brands", "customers"))
-    return R.brand_transitions(R.matched_published(sales, models, brands, customers))
+    return R.brand_transitions(R.matched_published(sales, models, brands, customers), enough_partitions(sales))
 
 
 def approx_list_price_quantiles_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,9 @@ def avg_price_by_month_from_staging_job(spark: SparkSession, data_dir: str, year
 
 
 def cars_per_customer_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.cars_per_customer(N.natural_tables(_parsed(spark, data_dir)).sales, ["first_name", "last_name", "phone"])
+    raw = read_staging_job(spark, data_dir)
+    sales = N.natural_tables(parse_staging(raw)).sales
+    return R.cars_per_customer(sales, ["first_name", "last_name", "phone"], enough_partitions(raw))
 
 
 def list_price_range_by_origin_from_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:

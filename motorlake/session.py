@@ -86,5 +86,13 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def enough_partitions(table: DataFrame, rows_each: int = 400_000) -> int:
+    """Shuffle partitions for as many rows as ``table`` has, so that a task's share does not grow with them.
+
+    ``table`` should be read from Parquet, where counting reads the files' footers only.
+    """
+    return max(default_partitions(table.sparkSession), -(-table.count() // rows_each))
+
+
 def new_run_id() -> str:
     return os.urandom(6).hex()
