@@ -4,8 +4,11 @@ and dense ids never funnel a large table through one partition."""
 import pytest
 
 from motorlake.operators.normalize import build_all, published_columns
+from motorlake.operators import reports as R
 from motorlake.operators.parse import parse_staging
-from motorlake.plans import jobs
+from motorlake.operators.repair import judge_feed
+from motorlake.plans import jobs, upkeep
+from motorlake.session import enough_partitions, materialize
 from motorlake.sources.tables import read_staging
 from tests.conftest import sf_dir
 
@@ -53,3 +56,21 @@ def test_audit_groups_ids_without_their_rows(spark):
     plan = _plan(jobs.audit_published_tables_job(spark, sf_dir("sf0.001")))
     grouped = [line for line in plan.splitlines() if "HashAggregate(keys=[sale_id" in line or "HashAggregate(keys=[_id" in line]
     assert grouped and not any("price" in line or "length" in line for line in grouped)
+
+
+def test_only_repeated_feed_rows_are_shuffled(spark):
+    plan = _plan(judge_feed(read_staging(spark, f"{sf_dir('sf0.001')}/staging_sales.parquet")))
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "person_name" in line]
+
+
+def test_previewed_sales_are_grouped_once(spark):
+    plan = _plan(upkeep.preview_refresh_changes_job(spark, sf_dir("sf0.001")))
+    assert "HashAggregate(keys=[brand_name" in plan
+
+
+def test_partitions_grow_with_rows(spark):
+    assert enough_partitions(materialize(spark.range(1000)), rows_each=10) == 100
+    bought = spark.sql("""select id as customer_id, 1 as model_id, 1 as color_id, id as price, 0 as discount, date_add(date'2024-01-01', int(id)) as sale_date, id as sale_id,
+        'A' as brand_name, 'B' as model_name, 'C' as first_name, 'D' as last_name from range(9)""")
+    assert ", 77)" in _plan(R.brand_transitions(bought, 77))
+    assert ", 77)" in _plan(R.cars_per_customer(bought, ["customer_id"], 77))
