@@ -42,6 +42,16 @@ def _at_part(values: list[int]) -> Column:
     return F.element_at(F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>"), F.col("_part") + F.lit(1))
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows of a large table in which few rows repeat, dealt by ``_part``, their hash bucket.
+
+    ``distinct`` first compares the rows that each task reads. Where few repeat, that fills the task's
+    memory and then its disk, and saves nothing. Here rows are compared only after they were dealt out.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(BUCKETS)).cast("int")
+    return df.withColumn("_part", part).repartition("_part").dropDuplicates()
+
+
 def number_rows(df: DataFrame, id_col: str, key: list[str], start: int = 1) -> DataFrame:
     """Prepend ``id_col``, which numbers the rows from ``start`` on without gaps.
 

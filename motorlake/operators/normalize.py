@@ -1,15 +1,9 @@
 """Normalize parsed staging rows into brands, models, colors, customers and sales.
 
-One pass over the feed emits, per row, a tagged key for every table the row
-contributes to (brand, model key, color, customer, purchase); a single ``distinct``
-(partial aggregation map-side, then one shuffle) deduplicates all of them at once, and
-the result is checkpointed. Every table is then derived from that small, deduplicated
-key set instead of re-reading and re-parsing the feed once per table.
-
-Sales are deduplicated on their natural key *before* they are resolved against the
-dimensions, so repeated deliveries and identical purchases collapse map-side and the
-joins see each purchase once; the resolution joins cannot create new repeats because
-every dimension row is determined by the columns it was joined on.
+Each row of the feed gives a tagged key for every table it contributes to (brand, model key,
+color, customer, purchase). The distinct keys are stored, and every table is derived from them.
+Brands, models and colors are few, so each task that reads the feed already drops their repeats.
+Purchases hardly repeat, so they are compared only after they were shuffled.
 
 Two flavours exist. ``natural_tables`` and the ``*_rows`` functions return natural-key tables
 without ids: reports need nothing more. ``build_dimensions`` and ``build_all`` add dense ids (see
@@ -19,11 +13,12 @@ without ids: reports need nothing more. ``build_dimensions`` and ``build_all`` a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.keys import number_in_order, number_rows
+from motorlake.operators.keys import distinct_rows, number_in_order, number_rows
 from motorlake.operators.parse import (
     brand_usable, color_usable, model_usable, phone_usable, sale_usable,
 )
@@ -90,26 +85,47 @@ def normalization_keys(parsed: DataFrame, require_origin: bool = False, kinds: l
 
     Kinds: ``brand`` (brand_name, origin_country), ``model`` (brand_name, model_name,
     consumption), ``color``, ``customer`` (first_name, last_name, phone) and ``sale``
-    (the purchase columns). Each row is turned into up to five tagged rows with the
-    ``stack`` generator, and one ``distinct`` deduplicates them all. The result is
-    written once to the shared checkpoint folder (``store``), so every table built from
-    it reads a small materialized set. ``kinds`` limits the pass to some tables, ``keep_sale``
-    the purchases to those of one report.
+    (the purchase columns). The result is written once to the shared checkpoint folder
+    (``store``), so every table built from it reads a small materialized set. ``kinds``
+    limits the keys to some tables, ``keep_sale`` the purchases to those of one report.
     """
     brand_ok = brand_usable()
     if require_origin:
         brand_ok = brand_ok & F.col("brand_origin").isNotNull()
-    sale_ok = sale_usable() if keep_sale is None else sale_usable() & keep_sale
-    columns = {
+    few = {
         "brand": (brand_ok, {"brand_name": "brand_name", "origin_country": "brand_origin"}),
         "model": (brand_usable() & model_usable() & ~F.col("bad_consumption"),
                   {"brand_name": "brand_name", "model_name": "model_name",
                    "gasoline_consumption": "gasoline_consumption"}),
         "color": (color_usable(), {"color_name": "color_name"}),
-        "customer": (phone_usable(), {"first_name": "first_name", "last_name": "last_name", "phone": "phone"}),
-        "sale": (sale_ok, {c: c for c in TUPLE_COLUMNS}),
     }
-    columns = {k: v for k, v in columns.items() if kinds is None or k in kinds}
+    few = {k: v for k, v in few.items() if kinds is None or k in kinds}
+    found = [_key_rows(parsed, few).distinct()] if few else []
+    if kinds is None or "customer" in kinds:
+        found.append(_tagged("customer", customer_rows(parsed)))
+    if kinds is None or "sale" in kinds:
+        found.append(_tagged("sale", distinct_rows(purchases(parsed, keep_sale))))
+    keys = reduce(DataFrame.unionByName, found)
+    # Folders per kind: reading one table's keys prunes the others' files.
+    return materialize(keys, "normalization-keys", partition_by=["kind"]) if store else keys
+
+
+def purchases(parsed: DataFrame, keep_sale: Column | None = None) -> DataFrame:
+    """The purchase of each row that becomes a sale, repeats included."""
+    usable = sale_usable() if keep_sale is None else sale_usable() & keep_sale
+    return _key_rows(parsed, {"sale": (usable, {c: c for c in TUPLE_COLUMNS})}).select(*TUPLE_COLUMNS)
+
+
+def _tagged(kind: str, rows: DataFrame) -> DataFrame:
+    fields = [(F.col(name) if name in rows.columns else F.lit(None).cast(dtype)).alias(name) for name, dtype in KEY_FIELDS]
+    return rows.select(F.lit(kind).alias("kind"), *fields)
+
+
+def _key_rows(parsed: DataFrame, columns: dict[str, tuple[Column, dict[str, str]]]) -> DataFrame:
+    """A row for each kind of key whose condition a parsed row meets, with the columns given for that kind.
+
+    The conditions are tested after ``stack``, or Spark would parse a row once to test it and again to read it.
+    """
     flags = parsed.select("*", *[cond.alias(f"_ok_{kind}") for kind, (cond, _) in columns.items()])
     args = []
     for kind, (_, mapping) in columns.items():
@@ -119,9 +135,7 @@ def normalization_keys(parsed: DataFrame, require_origin: bool = False, kinds: l
             args.append(f"`{source}`" if source else f"CAST(NULL AS {dtype})")
     names = ", ".join(["kind", "_ok"] + [n for n, _ in KEY_FIELDS])
     stacked = flags.select(F.expr(f"stack({len(columns)}, {', '.join(args)}) AS ({names})"))
-    keys = stacked.where(F.col("_ok")).drop("_ok").dropDuplicates()  # on a stream, keys seen before are dropped too
-    # Folders per kind: reading one table's keys prunes the others' files.
-    return materialize(keys, "normalization-keys", partition_by=["kind"]) if store else keys
+    return stacked.where(F.col("_ok")).drop("_ok")
 
 
 def _of(keys: DataFrame, kind: str, cols: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from motorlake.operators.keys import number_in_order, number_rows
+from motorlake.operators.keys import distinct_rows, number_in_order, number_rows
 
 
 def _rows(spark, input_parts):
@@ -37,3 +37,8 @@ def test_start_offset_and_empty(spark):
     assert sorted(r["i"] for r in number_rows(spark.range(10).toDF("k"), "i", ["k"], start=101).collect()) == list(range(101, 111))
     assert number_rows(spark.range(0).toDF("k"), "i", ["k"]).count() == 0
     assert number_in_order(spark.range(0).toDF("k"), "i", ["k"]).count() == 0
+
+
+def test_repeated_rows_are_found_after_their_shuffle(spark):
+    rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (None, 5.0), (None, 5.0), (2, None), (2, None), (2, 1.0)], "g int, k double").repartition(5)
+    assert distinct_rows(rows).count() == 4

@@ -3,7 +3,7 @@ and dense ids never funnel a large table through one partition."""
 
 import pytest
 
-from motorlake.operators.normalize import build_all, published_columns
+from motorlake.operators.normalize import build_all, normalization_keys, published_columns
 from motorlake.operators import reports as R
 from motorlake.operators.parse import parse_staging
 from motorlake.operators.repair import judge_feed
@@ -52,6 +52,13 @@ def test_sales_are_stored_by_ids(spark):
     assert not {"brand_name", "model_name", "color_name", "last_name", "phone"} & set(stored)
 
 
+def test_purchases_are_compared_after_their_shuffle(spark):
+    raw = read_staging(spark, f"{sf_dir('sf0.001')}/staging_sales.parquet")
+    plan = _plan(normalization_keys(parse_staging(raw), kinds=["sale"], store=False))
+    assert plan.count("Exchange") == 1 and "HashAggregate" in plan[:plan.index("Exchange")]
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_audit_groups_ids_without_their_rows(spark):
     plan = _plan(jobs.audit_published_tables_job(spark, sf_dir("sf0.001")))
     grouped = [line for line in plan.splitlines() if "HashAggregate(keys=[sale_id" in line or "HashAggregate(keys=[_id" in line]
