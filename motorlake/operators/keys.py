@@ -52,15 +52,18 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("_part", part).repartition("_part").dropDuplicates()
 
 
-def number_rows(df: DataFrame, id_col: str, key: list[str], start: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, id_col: str, key: list[str], start: int = 1, repeats: bool = False) -> DataFrame:
     """Prepend ``id_col``, which numbers the rows from ``start`` on without gaps.
 
-    ``key`` must be unique. Equal rows get equal ids in every run.
+    ``key`` must be unique, unless ``repeats`` asks for distinct rows, which takes no further shuffle; ``key`` then
+    names all columns. Equal rows get equal ids in every run.
     """
+    df = df.select(*key) if repeats else df
     # The second hash settles the rare keys that share the first one. Tasks compute both anew, so only the rows are shuffled.
     first, second = F.xxhash64(*key), F.xxhash64(F.lit(1), *key)
     part = F.pmod(first, F.lit(BUCKETS)).cast("int")
-    ordered = df.repartition(part).sortWithinPartitions(part, first, second)
+    dealt = distinct_rows(df) if repeats else df.repartition(part)
+    ordered = dealt.sortWithinPartitions(part, first, second)
     stored = materialize(ordered.select(*df.columns, part.alias("_part"), _place()), "numbered-rows")
     parts = stored.groupBy("_part").agg(F.count("*").alias("n"), F.min("_place").alias("first")).collect()  # at most BUCKETS rows
     return stored.select((_shifts(parts, start) + F.col("_place")).alias(id_col), *df.columns)

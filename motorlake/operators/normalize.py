@@ -5,6 +5,9 @@ color, customer, purchase). The distinct keys are stored, and every table is der
 Brands, models and colors are few, so each task that reads the feed already drops their repeats.
 Purchases hardly repeat, so they are compared only after they were shuffled.
 
+Tables with ids look up each purchase as it is read: ids stand for its names from then on, and
+repeated purchases are dropped by the shuffle that also numbers the sales.
+
 Two flavours exist. ``natural_tables`` and the ``*_rows`` functions return natural-key tables
 without ids: reports need nothing more. ``build_dimensions`` and ``build_all`` add dense ids (see
 ``keys``): one job numbers all four dimensions, and sales are stored once, with their ids.
@@ -233,18 +236,18 @@ class BuiltTables:
 
 def build_all(parsed: DataFrame, require_origin: bool = False) -> BuiltTables:
     """Build the five tables."""
-    keys = normalization_keys(parsed, require_origin)
-    built = number_dimensions(keys, list(DIMENSIONS))
-    resolved = resolve_sales(_of(keys, "sale", TUPLE_COLUMNS), built["models"], built["customers"], built["colors"])
+    built = build_dimensions(parsed, list(DIMENSIONS), require_origin)
+    resolved = resolve_sales(purchases(parsed), built["models"], built["customers"], built["colors"])
     return with_sales(built, resolved)
 
 
 def with_sales(built: dict[str, DataFrame], resolved: DataFrame) -> BuiltTables:
-    """Add the sales, given as distinct rows with the ids of their model, customer and color."""
+    """Add the sales, given as rows with the ids of their model, customer and color, of which each counts once."""
     # Ids stand for all names while the sales are shuffled and numbered.
     key = ["model_id", "customer_id", "color_id", "price", "discount", "sale_date"]
-    facts = number_rows(resolved.select(*key), "sale_id", key)
-    sales = facts.join(built["models"].drop("brand_id"), "model_id").join(built["colors"], "color_id").join(built["customers"], "customer_id")
+    facts = number_rows(resolved, "sale_id", key, repeats=True)
+    # Customers first: theirs is the only large join, and its rows are shorter without the other names.
+    sales = facts.join(built["customers"], "customer_id").join(built["models"].drop("brand_id"), "model_id").join(built["colors"], "color_id")
     return BuiltTables(**built, sales=sales.select("sale_id", "model_id", "customer_id", "color_id", *SALE_NATURAL_KEY), facts=facts)
 
 

@@ -39,6 +39,8 @@ def test_start_offset_and_empty(spark):
     assert number_in_order(spark.range(0).toDF("k"), "i", ["k"]).count() == 0
 
 
-def test_repeated_rows_are_found_after_their_shuffle(spark):
+def test_repeated_rows_are_found_and_numbered_once(spark):
     rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (None, 5.0), (None, 5.0), (2, None), (2, None), (2, 1.0)], "g int, k double").repartition(5)
     assert distinct_rows(rows).count() == 4
+    found = number_rows(rows, "i", ["g", "k"], repeats=True)
+    assert sorted(r["i"] for r in found.collect()) == [1, 2, 3, 4] and found.columns == ["i", "g", "k"]
