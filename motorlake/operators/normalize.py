@@ -173,7 +173,8 @@ def weighted_sales(purchases: DataFrame, brands: DataFrame, customers: DataFrame
     """
     origins = brands.groupBy("brand_name").agg(F.count("*").alias("_origins"))
     names = customers.groupBy("phone").agg(F.count("*").alias("_names"))
-    rows = purchases.join(origins, "brand_name").join(names, "phone")
+    # Spark cannot know that brands are few, and would shuffle the purchases by their brand.
+    rows = purchases.join(F.broadcast(origins), "brand_name").join(names, "phone")
     return rows.withColumn("times", F.col("_origins") * F.col("_names")).drop("_origins", "_names")
 
 

@@ -3,7 +3,7 @@ and dense ids never funnel a large table through one partition."""
 
 import pytest
 
-from motorlake.operators.normalize import build_all, normalization_keys, published_columns
+from motorlake.operators.normalize import build_all, normalization_keys, published_columns, weighted_sales
 from motorlake.operators import reports as R
 from motorlake.operators.parse import parse_staging
 from motorlake.operators.repair import judge_feed
@@ -59,6 +59,18 @@ def test_purchases_are_compared_after_their_shuffle(spark):
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_purchases_are_not_shuffled_by_brand(spark):
+    purchases = spark.sql("select string(id % 3) as brand_name, string(id) as phone, id as price from range(9)")
+    brands, customers = purchases.select("brand_name").distinct(), purchases.select("phone")
+    rows = weighted_sales(purchases, brands.unionByName(brands), customers)
+    assert {r["times"] for r in rows.collect()} == {2}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin [brand_name" in _plan(weighted_sales(purchases, brands, customers))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_audit_groups_ids_without_their_rows(spark):
     plan = _plan(jobs.audit_published_tables_job(spark, sf_dir("sf0.001")))
     grouped = [line for line in plan.splitlines() if "HashAggregate(keys=[sale_id" in line or "HashAggregate(keys=[_id" in line]
